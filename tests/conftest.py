@@ -60,6 +60,8 @@ def _norm(v):
         return ("f", repr(v))
     if isinstance(v, int) and not isinstance(v, bool):
         return ("f", repr(float(v)))
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
@@ -87,4 +89,5 @@ def assert_same_rows(df, sql: str, tables_dir: str, columns: list[str] | None =
         assert df.columns == columns
     got, want = spark_rows(df), duck_rows(sql, tables_dir)
     missing, extra = want - got, got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
+    detail = f"{sum(missing.values())} missing, e.g. {list(missing)[:2]}; {sum(extra.values())} extra, e.g. {list(extra)[:2]}"
+    assert not missing and not extra, detail[:3000]
