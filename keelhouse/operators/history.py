@@ -208,6 +208,12 @@ def clean_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col(END) >= F.col(EFFECTIVE)).dropDuplicates()
 
 
+def version_order(history: DataFrame, key: str) -> list[Column]:
+    """Order of a key's versions: start, end, then the remaining columns (nulls first) to settle ties."""
+    rest = [c for c in history.columns if c not in (key, EFFECTIVE, END)]
+    return [F.col(EFFECTIVE).asc(), F.col(END).asc()] + [F.col(f"`{c}`").asc_nulls_first() for c in rest]
+
+
 def audit_history(history: DataFrame, key: str) -> DataFrame:
     """Validity faults per key: duplicate, inverted, multiple_open, overlap and gap.
 
