@@ -129,10 +129,13 @@ def day_rows_from_feed(feed: DataFrame, key: str, modified: str, landed: str | N
 def open_versions(history: DataFrame, key: str) -> DataFrame:
     """Each key's open version: the row ending 9999-12-31 with the greatest start.
 
-    Identical copies of that row count once.
+    Identical copies of that row count once. Should two different rows share
+    the greatest start, the greater by the remaining columns (in table order,
+    nulls lowest) is taken, so the choice never depends on data layout.
     """
     opened = history.where(F.col(END) == dates.open_end())
-    return latest_per_key(opened, key, [EFFECTIVE])
+    rest = [c for c in history.columns if c not in (key, EFFECTIVE, END)]
+    return latest_per_key(opened, key, [EFFECTIVE, *rest])
 
 
 def detect_changes(batch: DataFrame, history: DataFrame, key: str, tracked: tuple[str, ...]) -> DataFrame:
@@ -175,6 +178,47 @@ def close_versions(history: DataFrame, closures: DataFrame, key: str, run_date:
     return joined.select(*cols)
 
 
+def end_versions(history: DataFrame, ends: DataFrame, key: str) -> DataFrame:
+    """Set ``END_DATE`` of each key's open version starting ``_open_start`` to ``_new_end``.
+
+    ``ends`` has one row per key; every identical copy of that version changes
+    and all other rows are kept exactly.
+    """
+    e = ends.select(F.col(key).alias("_ek"), F.col("_open_start").alias("_es"), F.col("_new_end").alias("_ne"))
+    joined = history.join(e, history[key] == e["_ek"], "left")
+    hit = F.col("_ek").isNotNull() & (F.col(END) == dates.open_end()) & (F.col(EFFECTIVE) == F.col("_es"))
+    return joined.select(*[F.when(hit, F.col("_ne")).otherwise(F.col(END)).alias(END) if n == END else _q(n)
+                           for n in history.columns])
+
+
+def merge_days(history: DataFrame, day_rows: DataFrame, key: str, tracked: tuple[str, ...],
+               columns: tuple[str, ...], day: str) -> tuple[DataFrame, DataFrame]:
+    """Apply several days' batches in day order, in one pass.
+
+    ``day_rows`` holds one conformed row per key and load day. Equivalent to
+    running ``merge_day`` for each day in order, provided every day is after
+    the open versions it continues from. Returns ``(new_history, labelled)``
+    where ``labelled`` has every day row with its ``CHANGE_TYPE`` and, for new
+    and changed rows, the validity of the version it starts.
+    """
+    keys = day_rows.select(key).distinct()
+    seeds = open_versions(history.join(keys, key, "left_semi"), key)
+    rows = day_rows.select(*[_q(c) for c in columns], F.col(day).alias("_day"), F.lit(False).alias("_seed"),
+                           F.lit(None).cast("date").alias("_seed_end"))
+    starts = seeds.select(F.col(key).alias("_k"), F.col(EFFECTIVE).alias("_start"))
+    rows = rows.join(starts, rows[key] == starts["_k"], "left").where(
+        F.col("_start").isNull() | (F.col("_day") > F.col("_start"))).drop("_k", "_start")
+    seed_rows = seeds.select(*[_q(c) for c in columns], F.col(EFFECTIVE).alias("_day"), F.lit(True).alias("_seed"),
+                             F.col(END).alias("_seed_end"))
+    classified = classify_days(rows.unionByName(seed_rows), key, "_day", tracked)
+    versions = versions_from(classified, key, "_day", seed_end="_seed_end")
+    ends = versions.where(F.col(CHANGE) == "seed").where(F.col(END) != F.col("_seed_end")).select(
+        key, F.col(EFFECTIVE).alias("_open_start"), F.col(END).alias("_new_end"))
+    appended = versions.where(F.col(CHANGE) != "seed").select(*[_q(c) for c in columns], EFFECTIVE, END)
+    labelled = classified.where(~F.col("_seed")).select(key, F.col("_day").alias(day), CHANGE)
+    return end_versions(history, ends, key).unionByName(appended), labelled
+
+
 def merge_day(history: DataFrame, batch: DataFrame, key: str, tracked: tuple[str, ...],
               run_date: dt.date | str) -> tuple[DataFrame, DataFrame]:
     """The daily load: detect, close, append.

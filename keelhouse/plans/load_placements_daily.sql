@@ -43,8 +43,9 @@ WITH win AS (
 ), openv AS (
     SELECT * FROM placement_versions WHERE END_DATE = DATE '9999-12-31'
 ), cur AS (
-    SELECT DISTINCT o.* FROM openv o
-    JOIN (SELECT PLACEMENT_ID, max(EFFECTIVE_DATE) AS eff FROM openv GROUP BY PLACEMENT_ID) m ON o.PLACEMENT_ID = m.PLACEMENT_ID AND o.EFFECTIVE_DATE = m.eff
+    SELECT * EXCLUDE (rn_open) FROM (
+        SELECT *, row_number() OVER (PARTITION BY PLACEMENT_ID ORDER BY EFFECTIVE_DATE DESC, PLACEMENT DESC NULLS LAST, JOB DESC NULLS LAST, COMPANY DESC NULLS LAST, PERSON_PLACED DESC NULLS LAST, CANDIDATE_FULL_NAME DESC NULLS LAST, BILLING_TERM DESC NULLS LAST, FEE_TIER DESC NULLS LAST, FEE_AMOUNT DESC NULLS LAST, ACTUAL_FEE_PERCENTAGE DESC NULLS LAST, SALARY DESC NULLS LAST, BILL_RATE DESC NULLS LAST, PAY_RATE DESC NULLS LAST, BILLING_DATE DESC NULLS LAST, ASSIGNMENT_END_DATE DESC NULLS LAST, ASSIGNMENT_ENDED DESC NULLS LAST, FALLOFF DESC NULLS LAST, FALLOFF_REASON DESC NULLS LAST, APPROVED_FOR_BILLING DESC NULLS LAST, BILLING_NOTES DESC NULLS LAST, RECRUITER_CREDIT DESC NULLS LAST, CANDIDATE_CREDIT DESC NULLS LAST, CREATED_BY_ID DESC NULLS LAST, CREATED_DATE_DT DESC NULLS LAST, CREATED_DATE_TS DESC NULLS LAST, LAST_MODIFIED_BY_ID DESC NULLS LAST, LAST_MODIFIED_DATE_DT DESC NULLS LAST, LAST_MODIFIED_DATE_TS DESC NULLS LAST, IS_DELETED DESC NULLS LAST) AS rn_open FROM openv
+    ) WHERE rn_open = 1
 ), lab AS (
     SELECT b.*, c.EFFECTIVE_DATE AS open_start,
            CASE WHEN c.PLACEMENT_ID IS NULL THEN 'new'
