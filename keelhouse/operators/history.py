@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from keelhouse.functions import dates
 from keelhouse.operators.relational import latest_per_key
+from keelhouse.session import materialize
 
 EFFECTIVE = "EFFECTIVE_DATE"
 END = "END_DATE"
@@ -201,8 +202,9 @@ def merge_days(history: DataFrame, day_rows: DataFrame, key: str, tracked: tuple
     where ``labelled`` has every day row with its ``CHANGE_TYPE`` and, for new
     and changed rows, the validity of the version it starts.
     """
+    day_rows = materialize(day_rows)
     keys = day_rows.select(key).distinct()
-    seeds = open_versions(history.join(keys, key, "left_semi"), key)
+    seeds = materialize(open_versions(history.join(keys, key, "left_semi"), key))
     rows = day_rows.select(*[_q(c) for c in columns], F.col(day).alias("_day"), F.lit(False).alias("_seed"),
                            F.lit(None).cast("date").alias("_seed_end"))
     starts = seeds.select(F.col(key).alias("_k"), F.col(EFFECTIVE).alias("_start"))
@@ -210,7 +212,7 @@ def merge_days(history: DataFrame, day_rows: DataFrame, key: str, tracked: tuple
         F.col("_start").isNull() | (F.col("_day") > F.col("_start"))).drop("_k", "_start")
     seed_rows = seeds.select(*[_q(c) for c in columns], F.col(EFFECTIVE).alias("_day"), F.lit(True).alias("_seed"),
                              F.col(END).alias("_seed_end"))
-    classified = classify_days(rows.unionByName(seed_rows), key, "_day", tracked)
+    classified = materialize(classify_days(rows.unionByName(seed_rows), key, "_day", tracked))
     versions = versions_from(classified, key, "_day", seed_end="_seed_end")
     ends = versions.where(F.col(CHANGE) == "seed").where(F.col(END) != F.col("_seed_end")).select(
         key, F.col(EFFECTIVE).alias("_open_start"), F.col(END).alias("_new_end"))
@@ -227,7 +229,7 @@ def merge_day(history: DataFrame, batch: DataFrame, key: str, tracked: tuple[str
     appended)``, where ``appended`` is the new and changed batch rows stamped
     with the run date: the day's extract.
     """
-    labelled = detect_changes(batch, history, key, tracked)
+    labelled = materialize(detect_changes(materialize(batch), history, key, tracked))
     d = dates.as_date(run_date)
     to_write = labelled.where(F.col(CHANGE).isin("new", "changed"))
     closures = to_write.where(F.col(CHANGE) == "changed").select(key, "_open_start")

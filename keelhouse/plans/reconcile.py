@@ -26,7 +26,7 @@ from keelhouse.plans.common import DEFAULT_RUN_DATE, day, load
 from keelhouse.plans.contacts import by_created_year
 from keelhouse.plans.entities import latest_complete_submittals
 from keelhouse.plans.state import state_at
-from keelhouse.session import work_path
+from keelhouse.session import materialize, work_path
 from keelhouse.sources.sinks import sink_daily_metric
 
 LATEST = ["LastModifiedDate", "landed_at"]
@@ -35,6 +35,12 @@ CONTACTS_FROM = dt.date(2021, 1, 1)
 log = logging.getLogger(__name__)
 
 
+def _both(df: DataFrame, entity: str, source: F.Column, warehouse: F.Column) -> DataFrame:
+    """Both counts of one entity taken from the same rows in one aggregate."""
+    return df.agg(source.cast("long").alias("SOURCE_COUNT"), warehouse.cast("long").alias("WAREHOUSE_COUNT")).select(
+        F.lit(entity).alias("ENTITY"), "SOURCE_COUNT", "WAREHOUSE_COUNT")
+
+
 def _side(df: DataFrame, entity: str, side: str, count: F.Column) -> DataFrame:
     """One tagged count row: (ENTITY, SOURCE_COUNT, WAREHOUSE_COUNT) with the other side 0."""
     n = count.cast("long")
@@ -55,7 +61,7 @@ def count_checks(spark: SparkSession, tables_dir: str, run_date: dt.date, cutoff
         spark, tables_dir, "job_extracts", "job_versions", "placement_extracts", "placement_versions",
         "submittal_pages", "contact_records")
     keep = not_deleted() & retained("CLOSED_DATE", cutoff)
-    state = state_at(job_x, job_v, specs.JOBS, run_date)
+    state = materialize(state_at(job_x, job_v, specs.JOBS, run_date).select("JOB_ID", "IS_DELETED", "CLOSED_DATE"))
     warehouse_jobs = job_v.where(is_open_version() & keep)
 
     _, instant = dates.window_bounds_ms(run_date)
@@ -76,10 +82,8 @@ def count_checks(spark: SparkSession, tables_dir: str, run_date: dt.date, cutoff
         _side(warehouse_jobs, "Jobs", "warehouse", F.count(F.lit(1))),
         _side(p_src, "Placements", "source", F.countDistinct("Id")),
         _side(p_wh, "Placements", "warehouse", F.count(F.lit(1))),
-        _side(subs, "Submittals", "source", F.countDistinct("ID")),
-        _side(subs, "Submittals", "warehouse", F.count(F.lit(1))),
-        _side(reloaded, "Contacts", "source", F.countDistinct("CONTACT_ID")),
-        _side(reloaded, "Contacts", "warehouse", F.count(F.lit(1))),
+        _both(subs, "Submittals", F.countDistinct("ID"), F.count(F.lit(1))),
+        _both(reloaded, "Contacts", F.countDistinct("CONTACT_ID"), F.count(F.lit(1))),
     ]
     tagged = sides[0]
     for t in sides[1:]:

@@ -45,9 +45,11 @@ def state_at(extracts: DataFrame, versions: DataFrame, spec: specs.EntitySpec, r
     starts = stored.select(F.col(key).alias("_k"), F.col("EFFECTIVE_DATE").alias("_start"))
     candidate = newest.join(starts, newest[src_key] == starts["_k"], "left").where(
         F.col("_start").isNull() | (dates.load_day(F.col("LastModifiedDate")) > F.col("_start")))
-    from_feed = conform(candidate, spec)
-    from_history = stored.select(*spec.columns).join(from_feed.select(key), key, "left_anti")
-    return from_feed.unionByName(from_history)
+    from_feed = conform(candidate, spec).withColumn("_fed", F.lit(True))
+    held = stored.select(*[F.col(c).alias(f"_s_{c}") for c in spec.columns])
+    both = from_feed.join(held, from_feed[key] == held[f"_s_{key}"], "full_outer")
+    fed = F.col("_fed").isNotNull()
+    return both.select(*[F.when(fed, F.col(c)).otherwise(F.col(f"_s_{c}")).alias(c) for c in spec.columns])
 
 
 def _job_state(spark, tables_dir, run_date):

@@ -25,7 +25,7 @@ from keelhouse.operators.history import (
 from keelhouse.operators.metrics import agg_change_summary
 from keelhouse.operators.relational import latest_per_key
 from keelhouse.plans.common import DEFAULT_RUN_DATE, FIRST_RUN_DATE, day, load
-from keelhouse.session import work_path
+from keelhouse.session import materialize, work_path
 from keelhouse.sources.sinks import sink_create, sink_daily_extract
 from keelhouse.specs import EntitySpec
 
@@ -151,7 +151,7 @@ def load_placements_daily(spark: SparkSession, tables_dir: str, run_date: dt.dat
 
 def _job_day(spark, tables_dir, run_date):
     extracts, versions = load(spark, tables_dir, "job_extracts", "job_versions")
-    batch = day_batch(extracts, specs.JOBS, run_date)
+    batch = materialize(day_batch(extracts, specs.JOBS, run_date))
     return batch, versions
 
 
@@ -170,8 +170,9 @@ def job_change_summary(spark: SparkSession, tables_dir: str, run_date: dt.date |
 def diff_columns(batch: DataFrame, history: DataFrame, spec: EntitySpec) -> DataFrame:
     """One row per tracked column whose value differs between a changed key's batch row and open version.
 
-    Values are rendered as text (``as_text``); SEVERITY is 'possible' for
-    columns whose name holds DATE, else 'definite'.
+    Cells are exploded per value type first, so each type's text rendering
+    (``as_text``) is one expression applied to the differing cells only.
+    SEVERITY is 'possible' for columns whose name holds DATE, else 'definite'.
     """
     key = spec.key
     keys = batch.select(key).distinct()
@@ -179,20 +180,25 @@ def diff_columns(batch: DataFrame, history: DataFrame, spec: EntitySpec) -> Data
     types = {f.name: f.dataType for f in batch.schema.fields}
     old = current.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_o_{c}") for c in spec.tracked])
     joined = batch.join(old, batch[key] == old["_k"], "inner")
-    cells = F.array(*[
-        F.struct(
-            F.lit(c).alias("COLUMN_NAME"),
-            as_text(F.col(f"_o_{c}"), types[c]).alias("OLD_VALUE"),
-            as_text(F.col(c), types[c]).alias("NEW_VALUE"),
-            (~F.col(c).eqNullSafe(F.col(f"_o_{c}"))).alias("_diff"),
-        )
-        for c in spec.tracked
-    ])
-    exploded = joined.select(F.col(key), F.inline(F.filter(cells, lambda s: s["_diff"])))
-    return exploded.select(
-        key, "COLUMN_NAME", "OLD_VALUE", "NEW_VALUE",
-        F.when(F.col("COLUMN_NAME").contains("DATE"), F.lit("possible")).otherwise(F.lit("definite")).alias("SEVERITY"),
-    )
+    groups: dict[str, list[str]] = {}
+    for c in spec.tracked:
+        groups.setdefault(types[c].simpleString(), []).append(c)
+    parts = []
+    for cols in groups.values():
+        cells = F.array(*[
+            F.struct(F.lit(c).alias("COLUMN_NAME"), F.col(f"_o_{c}").alias("o"), F.col(c).alias("n"),
+                     (~F.col(c).eqNullSafe(F.col(f"_o_{c}"))).alias("d"))
+            for c in cols
+        ])
+        exploded = joined.select(F.col(key), F.inline(F.filter(cells, lambda x: x["d"])))
+        t = types[cols[0]]
+        parts.append(exploded.select(key, "COLUMN_NAME", as_text(F.col("o"), t).alias("OLD_VALUE"),
+                                     as_text(F.col("n"), t).alias("NEW_VALUE")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn(
+        "SEVERITY", F.when(F.col("COLUMN_NAME").contains("DATE"), F.lit("possible")).otherwise(F.lit("definite")))
 
 
 def diff_job_columns(spark: SparkSession, tables_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:

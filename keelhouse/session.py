@@ -41,3 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/keelhouse/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used for intermediates that several later steps read, so they are not
+    recomputed per use; never for whole stored tables.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
