@@ -39,12 +39,12 @@ def scan_logs(spark: SparkSession, log_dir: str, pattern: str = "*.log", recursi
     Each file is read whole and split into lines, so numbering follows the file
     even when files are large enough to be split for plain text scans.
     """
-    reader = spark.read.option("pathGlobFilter", pattern).option("wholetext", True)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
-    files = reader.text(log_dir).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n").alias("lines"),
+    files = reader.load(log_dir).select(
+        F.regexp_extract(F.col("path"), r"[^/]+$", 0).alias("file_name"),
+        F.split(F.regexp_replace(F.col("content").cast("string"), r"\r?\n$", ""), r"\r?\n").alias("lines"),
     )
     return files.select("file_name", F.posexplode("lines").alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
