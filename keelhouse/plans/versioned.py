@@ -26,6 +26,8 @@ from keelhouse.operators.metrics import agg_change_summary
 from keelhouse.operators.relational import latest_per_key
 from keelhouse.plans.common import DEFAULT_RUN_DATE, FIRST_RUN_DATE, day, load
 from keelhouse.session import materialize, work_path
+from keelhouse.sources import schemas
+from keelhouse.sources.history_store import HistoryStore
 from keelhouse.sources.sinks import sink_create, sink_daily_extract
 from keelhouse.specs import EntitySpec
 
@@ -121,20 +123,44 @@ def stored_history(spark: SparkSession, tables_dir: str, spec: EntitySpec, histo
 
 def daily_load(spark: SparkSession, tables_dir: str, spec: EntitySpec, run_date: dt.date | str,
                target: str | None = None, history: DataFrame | None = None) -> DataFrame:
-    """Merge one day's batch into stored history; write the new history and the day's extract.
+    """Merge one day's batch into stored history; write the open set, the day's closed rows and extract.
 
-    The new history goes to ``<target>/history`` (never over its input) and the
-    new and changed rows to ``<target>/extracts/run_date=D`` as CSV.
+    History is kept in a ``HistoryStore`` under ``<target>/history``: the load
+    reads the latest open set before D, so its cost follows the open set and
+    the day's changes rather than the whole history. The store is started from
+    the stored table (or ``history``) on first use. New and changed rows go to
+    ``<target>/extracts/run_date=D`` as CSV. Returns the whole history after D.
     """
     run_date = day(run_date)
-    extracts = load(spark, tables_dir, spec.raw_table)
-    stored = stored_history(spark, tables_dir, spec, history)
-    batch = day_batch(extracts, spec, run_date)
-    schema_guard(batch, stored.drop(*specs.VALIDITY))
-    new_history, appended = merge_day(stored, batch, spec.key, spec.tracked, run_date)
     root = target or work_path(spark, f"{spec.name}_daily")
+    store = HistoryStore(spark, f"{root}/history", history_ddl(spec))
+    if not store.initialized():
+        store.initialize(stored_history(spark, tables_dir, spec, history), run_date - dt.timedelta(days=1))
+    open_rows, _ = store.open_set(before=run_date)
+    batch = day_batch(load(spark, tables_dir, spec.raw_table), spec, run_date)
+    schema_guard(batch, open_rows.drop(*specs.VALIDITY))
+    new_part, appended = merge_day(open_rows, batch, spec.key, spec.tracked, run_date)
     sink_daily_extract(appended, f"{root}/extracts", run_date)
-    return sink_create(new_history, f"{root}/history")
+    store.commit(new_part, run_date)
+    return store.history(run_date)
+
+
+def history_ddl(spec: EntitySpec) -> str:
+    """The declared schema of an entity's history table."""
+    if spec.stored_table:
+        return schemas.ddl(spec.stored_table)
+    return ", ".join(f"{c} {t}" for c, t in _conformed_types(spec)) + ", EFFECTIVE_DATE DATE, END_DATE DATE"
+
+
+def _conformed_types(spec: EntitySpec):
+    names = {"text": "STRING", "double": "DOUBLE", "bool": "BOOLEAN", "utc_date": "DATE", "instant": "TIMESTAMP",
+             "date": "DATE", "date_iso_us": "DATE", "date_strict": "DATE"}
+    for f in spec.fields:
+        if f.rule == "local":
+            yield f"{f.target}_DT", "DATE"
+            yield f"{f.target}_TS", "TIMESTAMP_NTZ"
+        else:
+            yield f.target, names[f.rule]
 
 
 def load_jobs_daily(spark: SparkSession, tables_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE,
