@@ -105,6 +105,18 @@ def window_bounds_ms(run_date: dt.date | str) -> tuple[int, int]:
     return hi_ms - MS_PER_DAY, hi_ms
 
 
+def modified_in_load_days(ms: Column | str, first: dt.date | str, last: dt.date | str) -> Column:
+    """Whether a modification instant falls in the extract windows of run dates ``first`` to ``last``.
+
+    The same test as ``first <= load_day(ms) <= last``, stated as a range on the
+    raw epoch-ms column so that Parquet scans can skip row groups by it.
+    """
+    lo, _ = window_bounds_ms(first)
+    _, hi = window_bounds_ms(last)
+    c = _col(ms)
+    return (c >= F.lit(lo)) & (c < F.lit(hi))
+
+
 def instant_ms(value: dt.datetime | str) -> int:
     """Epoch milliseconds of an instant given as ``datetime`` (naive means UTC) or ISO text."""
     if isinstance(value, str):

@@ -41,7 +41,7 @@ def replay_history(extracts: DataFrame, spec: EntitySpec, until: dt.date | None
     """The history daily loads of every run date (up to ``until``) would build from an empty table."""
     feed = extracts
     if until is not None:
-        feed = feed.where(dates.load_day(F.col("LastModifiedDate")) <= F.lit(until))
+        feed = feed.where(F.col("LastModifiedDate") < F.lit(dates.window_bounds_ms(until)[1]))
     per_day = day_rows_from_feed(feed, spec.source_key, "LastModifiedDate", "landed_at")
     conformed = conform(per_day, spec, keep=("_load_day",))
     versions = replay(conformed, spec.key, "_load_day", spec.tracked, spec.columns)

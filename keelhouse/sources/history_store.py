@@ -1,13 +1,16 @@
 """Effective-dated history stored as closed versions and the open set.
 
-Closed versions never change again, so they are only appended, partitioned by
-the run that closed them (``closed/closed_on=D``). The open set is what a daily
-load reads and rewrites; each run writes it as a new folder
-(``open/as_of=D``). A run therefore reads and writes the open set and the
-day's changes, never the whole history, and never overwrites what it reads.
+Closed versions never change again, so they are only added, under the run
+that closed them (``kind=closed/day=D``). The open set is what a daily load
+reads and rewrites; each run writes it as a new partition (``kind=open/day=D``).
+Both come from one write of the run's result, so the merge behind it is
+computed once. A run is visible only after its date is appended to the small
+``runs`` log, which is written last: a run stopped part-way leaves partitions
+that no reader looks at and that its rerun replaces.
 
 The history after run D is every closed partition up to D plus the open set
-as of D.
+as of D. A run reads and writes the open set and the day's changes, never the
+whole history, and never overwrites what it reads.
 """
 
 from __future__ import annotations
@@ -26,52 +29,60 @@ class HistoryStore:
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
     @property
-    def closed_path(self) -> str:
-        return f"{self.root}/closed"
+    def rows_path(self) -> str:
+        return f"{self.root}/rows"
 
     @property
-    def open_path(self) -> str:
-        return f"{self.root}/open"
+    def runs_path(self) -> str:
+        return f"{self.root}/runs"
+
+    def open_location(self, run_date: dt.date) -> str:
+        """Where the open set as of a run date is stored."""
+        return f"{self.rows_path}/kind=open/day={run_date.isoformat()}"
 
     def initialized(self) -> bool:
-        return table_exists(self.spark, self.open_path)
+        return table_exists(self.spark, self.runs_path)
 
     def initialize(self, history: DataFrame, as_of: dt.date) -> None:
         """Split a whole stored history into its closed part and its open set, as of a day."""
         self.commit(history, as_of)
 
     def runs(self) -> list[dt.date]:
-        """The run dates whose open set is stored (one small listing of partition values)."""
+        """The committed run dates, read from the runs log (one row per commit)."""
         if not self.initialized():
             return []
-        found = self.spark.read.schema(f"{self.schema}, as_of DATE").parquet(self.open_path).select("as_of").distinct()
-        return sorted(r.as_of for r in found.collect())
+        found = self.spark.read.schema("RUN_DATE DATE").parquet(self.runs_path).distinct().collect()
+        return sorted(r.RUN_DATE for r in found)
+
+    def _rows(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, kind STRING, day DATE").parquet(self.rows_path)
 
     def open_set(self, before: dt.date | None = None) -> tuple[DataFrame, dt.date]:
-        """The latest stored open set (before a run date, if given) and its day."""
+        """The latest committed open set (before a run date, if given) and its day."""
         runs = [d for d in self.runs() if before is None or d < before]
         if not runs:
-            raise FileNotFoundError(f"no open set stored under {self.open_path}")
+            raise FileNotFoundError(f"no open set committed under {self.root}")
         latest = runs[-1]
-        rows = self.spark.read.schema(f"{self.schema}, as_of DATE").parquet(self.open_path).where(
-            F.col("as_of") == F.lit(latest)).drop("as_of")
+        rows = self._rows().where((F.col("kind") == "open") & (F.col("day") == F.lit(latest))).drop("kind", "day")
         return rows, latest
 
+    def run_rows(self, run_date: dt.date) -> DataFrame:
+        """Everything a committed run wrote: the versions it closed and its open set."""
+        return self._rows().where(F.col("day") == F.lit(run_date)).drop("kind", "day")
+
     def commit(self, rows: DataFrame, run_date: dt.date) -> None:
-        """Store a run's result: rows no longer open are appended as closed, the rest become the open set.
+        """Store a run's result in one write: rows no longer open as closed, the rest as the open set.
 
-        Both writes replace only the run's own partitions, so rerunning a day
-        leaves the same store.
+        The write replaces only the run's own partitions, and the run date is
+        logged after it, so rerunning a day leaves the same store.
         """
-        is_open = F.col("END_DATE") == dates.open_end()
-        (rows.where(~is_open).withColumn("closed_on", F.lit(run_date)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("closed_on").parquet(self.closed_path))
-        (rows.where(is_open).withColumn("as_of", F.lit(run_date)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(self.open_path))
+        kind = F.when(F.col("END_DATE") == dates.open_end(), F.lit("open")).otherwise(F.lit("closed"))
+        (rows.withColumn("kind", kind).withColumn("day", F.lit(run_date)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("kind", "day").parquet(self.rows_path))
+        self.spark.createDataFrame([(run_date,)], "RUN_DATE DATE").write.mode("append").parquet(self.runs_path)
 
     def history(self, as_of: dt.date | None = None) -> DataFrame:
         """The whole history after run ``as_of`` (the latest run if None)."""
         open_rows, day = self.open_set(None if as_of is None else as_of + dt.timedelta(days=1))
-        closed = self.spark.read.schema(f"{self.schema}, closed_on DATE").parquet(self.closed_path)
-        closed = closed.where(F.col("closed_on") <= F.lit(day)).drop("closed_on")
+        closed = self._rows().where((F.col("kind") == "closed") & (F.col("day") <= F.lit(day))).drop("kind", "day")
         return closed.unionByName(open_rows)
