@@ -12,7 +12,7 @@ from keelhouse import specs
 from keelhouse.operators.filters import (
     DEFAULT_OWN_NAME, RETENTION_CUTOFF, archived, is_open_version, not_deleted, open_job_test, retained,
 )
-from keelhouse.operators.history import audit_history, clean_versions, snapshot_as_of, version_order
+from keelhouse.operators.history import audit_history, clean_versions, snapshot_as_of, value_spans, version_order
 from keelhouse.operators.metrics import inventory_by_group, inventory_series
 from keelhouse.plans.common import day, load
 from keelhouse.session import work_path
@@ -66,18 +66,13 @@ def audit_placement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def job_status_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per job, the periods over which its status stayed the same (exact text; null equals null)."""
-    rows = clean_versions(load(spark, tables_dir, "job_versions"))
-    w = W.partitionBy("JOB_ID").orderBy(*version_order(rows, "JOB_ID"))
-    starts = F.when(F.lag(F.struct("STATUS")).over(w).isNull(), 1).when(
-        F.lag("STATUS").over(w).eqNullSafe(F.col("STATUS")), 0).otherwise(1)
-    spans = rows.withColumn("_start", starts).withColumn(
-        "_span", F.sum("_start").over(w.rowsBetween(W.unboundedPreceding, 0)))
-    return spans.groupBy("JOB_ID", "_span").agg(
-        F.first("STATUS", ignorenulls=False).alias("STATUS"),
-        F.min("EFFECTIVE_DATE").alias("START_DATE"),
-        F.max(F.struct("EFFECTIVE_DATE", "END_DATE")).getField("END_DATE").alias("END_DATE"),
-        F.count(F.lit(1)).alias("VERSIONS"),
-    ).drop("_span")
+    return value_spans(clean_versions(load(spark, tables_dir, "job_versions")), "JOB_ID", ["STATUS"])
+
+
+def placement_status_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per placement, the periods over which its falloff and assignment-ended flags both stayed the same."""
+    return value_spans(clean_versions(load(spark, tables_dir, "placement_versions")), "PLACEMENT_ID",
+                       ["FALLOFF", "ASSIGNMENT_ENDED"])
 
 
 def column_change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,3 +81,53 @@ def test_small_years_are_dropped_whole(spark):
     filled = base.unionByName(df.withColumn("landed_at", F.current_timestamp()), allowMissingColumns=True)
     years = {r.CREATED_YEAR for r in by_created_year(filled, (2021, 2022), min_rows=10).collect()}
     assert years == {2022}
+
+
+def _nulls_first(v):
+    return (v is not None, v or "")
+
+
+def _spans_by_hand(rows):
+    """Spans computed directly: sort each key's distinct versions, cut where the status changes."""
+    by_key = {}
+    for r in set(rows):
+        by_key.setdefault(r[0], []).append(r)
+    out = []
+    for key, versions in by_key.items():
+        versions.sort(key=lambda r: (r[2], r[3], _nulls_first(r[1]), _nulls_first(r[4])))
+        spans = []
+        for r in versions:
+            if not spans or spans[-1][1] != r[1]:
+                spans.append([key, r[1], r[2], (r[2], r[3]), 0])
+            spans[-1][3] = max(spans[-1][3], (r[2], r[3]))
+            spans[-1][4] += 1
+        out += [(k, v, start, last[1], n) for k, v, start, last, n in spans]
+    return sorted(out, key=_span_order)
+
+
+def _span_order(r):
+    return (r[0], r[2], _nulls_first(r[1]))
+
+
+def test_value_spans_cross_month_boundaries(spark):
+    from keelhouse.operators.history import value_spans
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for key in ["a", "b", "c", "d"]:
+        start = dt.date(2024, 1, 20) + dt.timedelta(days=rnd.randint(0, 20))
+        for _ in range(rnd.randint(1, 40)):
+            length = rnd.choice([1, 2, 5, 9, 20, 31, 45])
+            rows.append((key, rnd.choice(["Open", "Closed", None]), start, start + dt.timedelta(days=length - 1),
+                         rnd.choice(["x", "y", None])))
+            start = start + dt.timedelta(days=length)
+    # Two versions with the same start and end, ordered by the remaining columns (nulls first), and an exact copy.
+    rows += [("e", "Open", dt.date(2024, 3, 31), dt.date(2024, 3, 31), None),
+             ("e", "Closed", dt.date(2024, 3, 31), dt.date(2024, 3, 31), "z"),
+             ("e", "Closed", dt.date(2024, 4, 1), dt.date(9999, 12, 31), "z"),
+             ("e", "Closed", dt.date(2024, 4, 1), dt.date(9999, 12, 31), "z")]
+    df = spark.createDataFrame(rows, "K string, STATUS string, EFFECTIVE_DATE date, END_DATE date, NOTE string")
+    got = sorted((tuple(r) for r in value_spans(df.dropDuplicates(), "K", ["STATUS"]).select(
+        "K", "STATUS", "START_DATE", "END_DATE", "VERSIONS").collect()), key=_span_order)
+    assert got == _spans_by_hand(rows)
