@@ -300,6 +300,26 @@ def value_spans(history: DataFrame, key: str, values: list[str]) -> DataFrame:
     ).drop("_span")
 
 
+def consecutive_pairs(history: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``(_prev, _cur)``: structs of ``columns`` for each pair of consecutive versions of a key.
+
+    Versions follow ``version_order``. Pairs inside one (key, month of start)
+    come from a window over that month; each month's first version is paired
+    with the key's previous month's last version, one row per month, so no task
+    orders all versions of one key.
+    """
+    order = version_order(history, key)
+    rows = (history.withColumn("_chunk", F.year(EFFECTIVE) * 12 + F.month(EFFECTIVE))
+            .withColumn("_v", F.struct(*[F.col(f"`{c}`") for c in columns]))
+            .withColumn("_o", F.struct(*order_keys(history, key))))
+    inner = W.partitionBy(key, "_chunk").orderBy(*order)
+    within = rows.select(F.lag("_v").over(inner).alias("_prev"), F.col("_v").alias("_cur"))
+    chunks = rows.groupBy(key, "_chunk").agg(F.min_by("_v", "_o").alias("_first"), F.max_by("_v", "_o").alias("_last"))
+    across = W.partitionBy(key).orderBy("_chunk")
+    between = chunks.select(F.lag("_last").over(across).alias("_prev"), F.col("_first").alias("_cur"))
+    return within.unionByName(between).where(F.col("_prev").isNotNull())
+
+
 def order_keys(history: DataFrame, key: str) -> list[Column]:
     """The ``version_order`` columns as plain values, for struct comparison (struct fields order nulls lowest)."""
     rest = [c for c in history.columns if c not in (key, EFFECTIVE, END)]

@@ -5,14 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from keelhouse import specs
 from keelhouse.operators.filters import (
     DEFAULT_OWN_NAME, RETENTION_CUTOFF, archived, is_open_version, not_deleted, open_job_test, retained,
 )
-from keelhouse.operators.history import audit_history, clean_versions, snapshot_as_of, value_spans, version_order
+from keelhouse.operators.history import (
+    audit_history, clean_versions, consecutive_pairs, snapshot_as_of, value_spans,
+)
 from keelhouse.operators.metrics import inventory_by_group, inventory_series
 from keelhouse.plans.common import day, load
 from keelhouse.session import work_path
@@ -78,10 +79,7 @@ def placement_status_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def column_change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each tracked job column changes between consecutive stored versions."""
     tracked = list(specs.JOBS.tracked)
-    rows = clean_versions(load(spark, tables_dir, "job_versions"))
-    w = W.partitionBy("JOB_ID").orderBy(*version_order(rows, "JOB_ID"))
-    pairs = rows.select(F.struct(*tracked).alias("_cur"), F.lag(F.struct(*tracked)).over(w).alias("_prev")).where(
-        F.col("_prev").isNotNull())
+    pairs = consecutive_pairs(clean_versions(load(spark, tables_dir, "job_versions")), "JOB_ID", tracked)
     counts = pairs.agg(
         F.count(F.lit(1)).alias("TRANSITIONS"),
         *[F.count_if(~F.col("_cur").getField(c).eqNullSafe(F.col("_prev").getField(c))).alias(c) for c in tracked],

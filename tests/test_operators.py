@@ -131,3 +131,25 @@ def test_value_spans_cross_month_boundaries(spark):
     got = sorted((tuple(r) for r in value_spans(df.dropDuplicates(), "K", ["STATUS"]).select(
         "K", "STATUS", "START_DATE", "END_DATE", "VERSIONS").collect()), key=_span_order)
     assert got == _spans_by_hand(rows)
+
+
+def test_consecutive_pairs_match_a_sorted_walk(spark):
+    from keelhouse.operators.history import consecutive_pairs
+    import random
+
+    rnd = random.Random(11)
+    rows = []
+    for key in ["a", "b", "c"]:
+        start = dt.date(2023, 12, 1) + dt.timedelta(days=rnd.randint(0, 40))
+        for _ in range(rnd.randint(1, 30)):
+            length = rnd.choice([1, 3, 14, 30, 40, 70])
+            rows.append((key, rnd.choice(["Open", None]), start, start + dt.timedelta(days=length - 1)))
+            start = start + dt.timedelta(days=length)
+    df = spark.createDataFrame(rows, "K string, STATUS string, EFFECTIVE_DATE date, END_DATE date")
+    got = sorted(((r._prev.STATUS, r._cur.STATUS) for r in consecutive_pairs(df, "K", ["STATUS"]).collect()),
+                 key=repr)
+    want = []
+    for key in ["a", "b", "c"]:
+        versions = sorted((r for r in rows if r[0] == key), key=lambda r: r[2])
+        want += [(p[1], c[1]) for p, c in zip(versions, versions[1:])]
+    assert got == sorted(want, key=repr)
