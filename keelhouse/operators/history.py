@@ -301,7 +301,7 @@ def value_spans(history: DataFrame, key: str, values: list[str]) -> DataFrame:
 
 
 def consecutive_pairs(history: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """``(_prev, _cur)``: structs of ``columns`` for each pair of consecutive versions of a key.
+    """``(key, _prev, _cur)``: structs of ``columns`` for each pair of consecutive versions of a key.
 
     Versions follow ``version_order``. Pairs inside one (key, month of start)
     come from a window over that month; each month's first version is paired
@@ -313,10 +313,10 @@ def consecutive_pairs(history: DataFrame, key: str, columns: list[str]) -> DataF
             .withColumn("_v", F.struct(*[F.col(f"`{c}`") for c in columns]))
             .withColumn("_o", F.struct(*order_keys(history, key))))
     inner = W.partitionBy(key, "_chunk").orderBy(*order)
-    within = rows.select(F.lag("_v").over(inner).alias("_prev"), F.col("_v").alias("_cur"))
+    within = rows.select(key, F.lag("_v").over(inner).alias("_prev"), F.col("_v").alias("_cur"))
     chunks = rows.groupBy(key, "_chunk").agg(F.min_by("_v", "_o").alias("_first"), F.max_by("_v", "_o").alias("_last"))
     across = W.partitionBy(key).orderBy("_chunk")
-    between = chunks.select(F.lag("_last").over(across).alias("_prev"), F.col("_first").alias("_cur"))
+    between = chunks.select(key, F.lag("_last").over(across).alias("_prev"), F.col("_first").alias("_cur"))
     return within.unionByName(between).where(F.col("_prev").isNotNull())
 
 
@@ -340,9 +340,9 @@ def audit_history(history: DataFrame, key: str) -> DataFrame:
     multi = opened.join(per_key_open.where(F.col("_opens") > 1), key, "left_semi").select(
         key, F.lit("multiple_open").alias("FAULT"), EFFECTIVE, END)
     valid = counted.where(F.col(END) >= F.col(EFFECTIVE))
-    w = W.partitionBy(key).orderBy(F.col(EFFECTIVE), F.col(END))
-    prev_end = F.lag(END).over(w)
-    pairs = valid.withColumn("_prev_end", prev_end).where(F.col("_prev_end").isNotNull())
+    pairs = consecutive_pairs(valid, key, [EFFECTIVE, END]).select(
+        key, F.col("_cur").getField(EFFECTIVE).alias(EFFECTIVE), F.col("_cur").getField(END).alias(END),
+        F.col("_prev").getField(END).alias("_prev_end"))
     overlap = pairs.where(F.col(EFFECTIVE) <= F.col("_prev_end")).select(
         key, F.lit("overlap").alias("FAULT"), EFFECTIVE, END)
     gap = pairs.where(F.col(EFFECTIVE) > F.date_add(F.col("_prev_end"), 1)).select(
