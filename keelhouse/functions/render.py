@@ -18,12 +18,36 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def shortest_text(d: Column) -> Column:
+    """A double's text with the fewest significant digits that read back as the same double.
+
+    Spark's text form of a double is Java's, which on Java releases before 19
+    sometimes carries one digit more than needed (4.9E-324 for 5E-324). The
+    correctly rounded forms one and two digits shorter are tried, and the
+    shortest that parses back exactly is kept; otherwise Java's text is.
+    """
+    java = d.cast("string")
+    mantissa = F.regexp_replace(F.substring_index(java, "E", 1), r"[-.]", "")
+    sig = F.length(F.regexp_replace(F.regexp_replace(mantissa, "^0+", ""), "0+$", ""))
+
+    def rounded(m: Column) -> Column:
+        return F.printf(F.concat(F.lit("%."), F.greatest(m - 1, F.lit(0)).cast("string"), F.lit("E")), d)
+
+    def reads_back(text: Column, m: Column) -> Column:
+        return (m >= 1) & (text.cast("double") == d)
+
+    finite = ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))) & (d != 0)
+    two, one = rounded(sig - 2), rounded(sig - 1)
+    return (F.when(~finite, java).when(reads_back(two, sig - 2), two).when(reads_back(one, sig - 1), one)
+            .otherwise(java))
+
+
 def plain_number(d: Column) -> Column:
     """A double as its shortest round-trip digits written without an exponent.
 
-    Spark's text form of a double already has the shortest digits but may use
-    scientific notation (1.0E7, 1.0E-5); the mantissa's digits are shifted by
-    the exponent to place the decimal point, then trailing zeros are removed.
+    The shortest text (``shortest_text``) may use scientific notation (1.0E7,
+    1.0E-5); the mantissa's digits are shifted by the exponent to place the
+    decimal point, then trailing zeros are removed.
     """
 
     def split(s: Column) -> Column:
@@ -33,7 +57,7 @@ def plain_number(d: Column) -> Column:
         return F.struct(
             s.startswith("-").alias("neg"),
             F.regexp_replace(mant, r"\.", "").alias("digits"),
-            ((F.instr(mant, ".") - 1) + exp).alias("point"),
+            (F.when(F.instr(mant, ".") > 0, F.instr(mant, ".") - 1).otherwise(F.length(mant)) + exp).alias("point"),
             (F.isnan(F.lit(None).cast("double")) | a.startswith("Infinity") | a.startswith("NaN")).alias("special"),
             s.alias("s"),
         )
@@ -55,7 +79,7 @@ def plain_number(d: Column) -> Column:
         signed = F.when(p["neg"], F.concat(F.lit("-"), trimmed)).otherwise(trimmed)
         return F.when(p["special"], p["s"]).otherwise(signed)
 
-    staged = _let(_let(_let(d.cast("string"), split), place), tidy)
+    staged = _let(_let(_let(shortest_text(d), split), place), tidy)
     return F.when(d.isNull(), F.lit(None).cast("string")).otherwise(staged)
 
 
