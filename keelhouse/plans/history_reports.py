@@ -76,10 +76,9 @@ def placement_status_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
                        ["FALLOFF", "ASSIGNMENT_ENDED"])
 
 
-def column_change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often each tracked job column changes between consecutive stored versions."""
-    tracked = list(specs.JOBS.tracked)
-    pairs = consecutive_pairs(clean_versions(load(spark, tables_dir, "job_versions")), "JOB_ID", tracked)
+def change_frequency(history: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+    """How often each tracked column changes between consecutive versions (exact, null-safe)."""
+    pairs = consecutive_pairs(clean_versions(history), key, tracked)
     counts = pairs.agg(
         F.count(F.lit(1)).alias("TRANSITIONS"),
         *[F.count_if(~F.col("_cur").getField(c).eqNullSafe(F.col("_prev").getField(c))).alias(c) for c in tracked],
@@ -89,6 +88,17 @@ def column_change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
         "s.COLUMN_NAME", F.col("s.CHANGES").cast("long").alias("CHANGES"), F.col("TRANSITIONS").cast("long"))
 
 
+def column_change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each tracked job column changes between consecutive stored versions."""
+    return change_frequency(load(spark, tables_dir, "job_versions"), "JOB_ID", list(specs.JOBS.tracked))
+
+
+def placement_column_change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each tracked placement column changes between consecutive stored versions."""
+    return change_frequency(load(spark, tables_dir, "placement_versions"), "PLACEMENT_ID",
+                            list(specs.PLACEMENTS.tracked))
+
+
 def open_inventory_series(spark: SparkSession, tables_dir: str, lo: dt.date | str = SERIES_FROM,
                           hi: dt.date | str = SERIES_TO, own_name: str = DEFAULT_OWN_NAME) -> DataFrame:
     """Open-job count for every day of [lo, hi], from stored history (every row counts)."""
