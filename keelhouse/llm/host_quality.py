@@ -90,3 +90,9 @@ def judge_documents(
         id_col, *COUNTS, "base_failed", (~F.col("base_failed") & ~F.coalesce("host_rejected", F.lit(False))).alias("kept"),
         F.col("failure_rate").alias("host_failure_rate"),
     )
+
+
+def kept_documents(docs: DataFrame, judged: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without the rejected ones. Rows without an id cannot be told apart, so they stay."""
+    rejected = saved(judged.filter("NOT kept").select(id_col).distinct(), "rejected-documents")
+    return docs.join(small_side(rejected), id_col, "left_anti").select(docs.columns)

@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelhouse.llm import host_quality, ngram_join, private_data, secret_scan, sequence_packing, spans, token_counts
+from keelhouse.llm import (
+    decontamination, host_quality, language_id, ngram_join, private_data, secret_scan, sequence_packing, spans, token_counts, toxicity,
+)
+from keelhouse.llm.texts import hash_bucket
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +62,25 @@ def span_report(found: DataFrame, base_rules: tuple[spans.Rule, ...]) -> DataFra
         "doc_id", *(spans.span_count(every, k).alias(f"n_{k}") for k in kinds),
         F.sha2(spans.span_text(every, kinds).cast("binary"), 256).alias("base_sha256"), spans.span_text(every).alias("spans"),
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a third of them (by id) is held out from fitting."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = hash_bucket("doc_id", 3) == 1
+    model = language_id.fit_languages(docs.filter(~held_out))
+    return language_id.label_texts(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them (by id) is held out from fitting."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = hash_bucket("doc_id", 5) == 0
+    model = toxicity.fit_toxicity(docs, labels.filter(~held_out))
+    scored = toxicity.score_texts(docs, model)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

@@ -277,3 +277,14 @@ def link_blocks(blocks: DataFrame, profiles: DataFrame, grams: DataFrame, simila
         step += 1
         if last:
             return classes
+
+
+def one_per_class(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with the first text of each class only; of rows that share its id one stays. Rows without an id stay."""
+    ids = classes.filter(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max("class_id").alias("class_id"), F.count("*").alias("n"))
+    ids = saved(ids.filter((F.col("class_id") != F.col(id_col)) | (F.col("n") > 1)), "copies")
+    single = docs.join(small_side(ids.select(id_col)), id_col, "left_anti").select(docs.columns)
+    repeated = ids.filter(F.col("class_id") == F.col(id_col)).select(id_col)
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(small_side(repeated), id_col, "left_semi").select(docs.columns).dropDuplicates([id_col]))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelhouse.llm.spans import Rule, with_spans
+from keelhouse.llm.spans import Rule, masked, with_spans
 
 LONG_VALUE = lambda value: F.length(value) >= 12
 
@@ -108,7 +108,7 @@ def candidates(postings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "doc_id", text_col: str = "text", block_rows: int = 8192) -> DataFrame:
-    """Per row of ``docs``: its id, its text and the ``spans`` of secrets in it.
+    """Per row of ``docs``: its id, its text, the ``spans`` of secrets in it, and the whole row as a struct ``row``.
 
     A null or empty text has no spans. Rows with equal ids are searched each; a row with a null id is searched with
     every rule. ``block_rows`` bounds the length of a posting list and never changes a result.
@@ -116,6 +116,19 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "
     indexed = [r for r in rules if trigram_query(r.pattern)]
     trigrams = sorted({t for r in indexed for alternatives in trigram_query(r.pattern) for one in alternatives for t in one})
     found = candidates(trigram_postings(docs, trigrams, id_col, text_col, block_rows), indexed)
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(found, "id", "left")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.struct(*docs.columns).alias("row")).join(found, "id", "left")
     meets = {r.kind: F.col("id").isNull() | F.array_contains("kinds", r.kind) for r in indexed}
-    return with_spans(texts, rules, "text", meets).select(F.col("id").alias(id_col), F.col("text").alias(text_col), "spans")
+    return with_spans(texts, rules, "text", meets).select(F.col("id").alias(id_col), F.col("text").alias(text_col), "spans", "row")
+
+
+def without_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str | None = "n_chars") -> DataFrame:
+    """``docs`` with each secret replaced by its kind in angle brackets; ``length_col``, if present, follows the text.
+
+    Rows without a secret stay exactly as they are, a null text included.
+    """
+    found = scan_secrets(docs, id_col=id_col, text_col=text_col).withColumn("clean", masked(F.col(text_col), F.col("spans")))
+    changed = F.size("spans") > 0
+    new = {text_col: F.col("clean"), length_col: F.length("clean").cast(docs.schema[length_col].dataType) if length_col in docs.columns else None}
+    return found.select(*(
+        (F.when(changed, new[c]).otherwise(F.col("row")[c]) if new.get(c) is not None else F.col("row")[c]).alias(c) for c in docs.columns
+    ))
