@@ -31,6 +31,7 @@ from keelhouse.llm.texts import WordHashes, id_type, map_texts, mixed, saved, sm
 
 # Signatures shared by more sets than this are compared as matrix products instead of by a join.
 SHORT_LIST = 40
+PIVOT_ROUNDS = 2
 
 
 @dataclass(frozen=True)
@@ -167,22 +168,32 @@ def products_of_long_lists(rows: DataFrame, profiles: DataFrame, similarity: Sim
         row = np.repeat(np.arange(len(sets)), sets["signatures"].map(len))
         values, column, counts = np.unique(np.concatenate(sets["signatures"].to_list()), return_inverse=True, return_counts=True)
         column = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[column]
-        equal = np.zeros((len(sets), len(sets)), np.float32)
-        for start in range(0, int((counts > 1).sum()), 2048):
+        equal, before = np.zeros((2, len(sets), len(sets)), np.float32)
+        # Sets that share several long lists are compared in the one with the smallest signature.
+        this = (np.cumsum(counts > 1) - 1)[np.searchsorted(values, sets["signature"].iloc[0])]
+        n_columns = int((counts > 1).sum())
+        for start in range(0, n_columns, 2048):
             inside = (column >= start) & (column < start + 2048)
-            block = np.zeros((len(sets), 2048), np.float32)
+            block = np.zeros((len(sets), min(2048, n_columns - start)), np.float32)
             block[row[inside], column[inside] - start] = 1
             equal += block @ block.T
+            if start < this:
+                block[:, max(0, this - start) :] = 0
+                before += block @ block.T
         differing = (sizes[:, None] + sizes) * (100 - p) // (100 + p)
         enough = (equal >= np.maximum(full[:, None], full) - differing) & (classes[:, None] < classes)
         enough &= 100 * np.minimum(sizes[:, None], sizes) >= p * np.maximum(sizes[:, None], sizes)
+        enough &= before == 0
+        if sets["tile_a"].iloc[0] != sets["tile_b"].iloc[0]:
+            part = sets["part"].to_numpy()
+            enough &= part[:, None] != part
         a, b = np.nonzero(enough)
         ids = sets["id"].to_numpy()
         return pd.DataFrame({"a": ids[a], "b": ids[b]})
 
     kind = rows.schema["id"].dataType
-    tiles = members.groupBy("signature", F.least("part", "other").alias("tile_a"), F.greatest("part", "other").alias("tile_b"))
-    return tiles.applyInPandas(product, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+    tiles = members.withColumn("tile_a", F.least("part", "other")).withColumn("tile_b", F.greatest("part", "other"))
+    return tiles.groupBy("signature", "tile_a", "tile_b").applyInPandas(product, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
 def linked(likely: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
@@ -201,7 +212,6 @@ def classes_of(links: DataFrame) -> DataFrame:
     row per link and its edges are saved, so a lost executor costs one round at most.
     """
     edges = saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u != v").distinct(), "links")
-    state = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
@@ -209,10 +219,10 @@ def classes_of(links: DataFrame) -> DataFrame:
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
         edges = saved(small.select("e.*").filter("u != v").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
+        # Done when every linked id has one edge, and it leads to an id that has none itself.
+        several = edges.groupBy("u").count().filter("count > 1").select("u")
+        if several.union(edges.join(edges.select(F.col("u").alias("v")), "v", "left_semi").select("u")).isEmpty():
             return edges.select(F.col("u").alias("id"), F.col("v").alias("class_id"))
-        state = now
 
 
 def link_texts(docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -226,7 +236,8 @@ def link_texts(docs: DataFrame, similarity: Similarity = Similarity(), id_col: s
     profiles = saved(profiles_of(docs, similarity, id_col, text_col), "gram-profiles")
     sets = profiles.filter("own AND n_grams > 0 AND id IS NOT NULL")
     copies = saved(sets.groupBy("set_key").agg(F.min("id").alias("id"), F.count("*").alias("n")), "distinct-sets")
-    different = profiles.filter("size_class >= 0").join(copies.select("id"), "id", "left_semi").dropDuplicates(["id", "size_class"])
+    later = saved(sets.select("id", "set_key").join(copies.select("set_key", F.col("id").alias("first")), "set_key").filter("id != first").select("id").distinct(), "later-copies")
+    different = profiles.filter("size_class >= 0 AND id IS NOT NULL").join(small_side(later), "id", "left_anti")
     rows = different.select("id", "size_class", "n_grams", "least_equal", F.explode("signatures").alias("signature"))
     blocks = saved(contested(rows, "id"), "shared-blocks")
     members = small_side(saved(blocks.select("id").distinct(), "block-members"))
@@ -245,38 +256,31 @@ def link_texts(docs: DataFrame, similarity: Similarity = Similarity(), id_col: s
 def link_blocks(blocks: DataFrame, profiles: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
     """Classes of the sets whose blocks are given: per linked id its class.
 
-    Each round compares every set with one member of each block it shares, another member each time, which joins most
-    of a large group at little cost. Once few pairs are left for the number of sets, or a round links little, all
-    remaining pairs of different classes are compared.
+    Two rounds compare every set with one member of each block it shares, another member each time, which joins most
+    of a large group at little cost. Then all remaining pairs of different classes are compared.
     """
-    links, classes, step, n_links = None, blocks.select("id", F.col("id").alias("class_id")).limit(0), 0, 0
+    classes, links = blocks.select("id", F.col("id").alias("class_id")).distinct(), None
     same = W.partitionBy("signature")
-    while True:
-        rows = blocks.join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id"))
-        open_rows = saved(contested(rows, "class_id"), "open-blocks")
-        by_class = open_rows.groupBy("signature", "class_id").count().groupBy("signature").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("own"))
-        n_rows, n_pairs = by_class.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2), F.lit(0.0))).first()
-        if not n_rows:
-            return classes
-        last = n_pairs <= 4 * n_rows or step > 0 and 50 * n_links < blocks.select("id").distinct().count()
+    for step in range(PIVOT_ROUNDS + 1):
+        last = step == PIVOT_ROUNDS
+        blocks = saved(contested(blocks.drop("class_id").join(classes, "id"), "class_id"), "open-blocks")
+        if blocks.isEmpty():
+            break
         if last:
-            counted = open_rows.withColumn("n", F.count("*").over(same))
+            counted = blocks.withColumn("n", F.count("*").over(same))
             short = counted.filter(F.col("n") <= SHORT_LIST)
             other = short.select("signature", F.col("id").alias("b"), F.col("class_id").alias("class_b"))
             pairs = short.join(other, "signature").filter("class_id < class_b").select(F.col("id").alias("a"), "b", "size_class").distinct()
             likely = likely_pairs(pairs, profiles, similarity).union(products_of_long_lists(counted.filter(F.col("n") > SHORT_LIST), profiles, similarity))
         else:
             order = F.struct(F.xxhash64("id", F.lit(step)), "id", "class_id")
-            pairs = open_rows.withColumn("pivot", F.min(order).over(same)).filter("pivot.class_id != class_id")
+            pairs = blocks.withColumn("pivot", F.min(order).over(same)).filter("pivot.class_id != class_id")
             likely = likely_pairs(pairs.select(F.col("id").alias("a"), F.col("pivot.id").alias("b"), "size_class").distinct(), profiles, similarity)
         new = saved(linked(likely, grams, similarity), "links")
-        n_links = new.count()
         links = new if links is None else links.union(new)
-        if n_links:
-            classes = classes_of(links)
-        step += 1
-        if last:
-            return classes
+        found = classes_of(links)
+        classes = blocks.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
+    return found if links is not None else classes.limit(0)
 
 
 def one_per_class(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
