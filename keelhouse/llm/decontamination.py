@@ -32,9 +32,18 @@ class Alignment:
     least: float = 0.5
 
 
-def plain_hashes(text: bytes | None, hashes: WordHashes) -> np.ndarray:
-    """Hashes of a text's words in lower case, without punctuation around them."""
-    return hashes.of([w.strip(EDGES) for w in (text or b"").lower().split()])
+class PlainHashes(WordHashes):
+    """Hashes of words without the punctuation around them."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = super().__missing__(word.strip(EDGES))
+        self[word] = value
+        return value
+
+
+def plain_hashes(text: bytes | None, hashes: PlainHashes) -> np.ndarray:
+    """Hashes of a text's words in lower case."""
+    return hashes.of((text or b"").lower().split())
 
 
 def best_alignment(item: np.ndarray, passage: np.ndarray, scores: Alignment) -> tuple[int, int]:
@@ -71,7 +80,7 @@ def find_leaks(
 
 def leaks_of(items: list[tuple], docs: DataFrame, scores: Alignment, id_col: str, text_col: str, item_type: T.DataType, item_col: str) -> DataFrame:
     width, context = scores.seed_words, docs.sparkSession.sparkContext
-    words = [plain_hashes(text, WordHashes()) for _, text in items]
+    words = [plain_hashes(text, PlainHashes()) for _, text in items]
     grams = [window_hashes(w, width) for w in words]
     every = context.broadcast(np.unique(np.concatenate([np.zeros(0, np.uint64), *grams])))
     short = context.broadcast(sorted({len(w) for w in words if 0 < len(w) < width}))
@@ -80,12 +89,13 @@ def leaks_of(items: list[tuple], docs: DataFrame, scores: Alignment, id_col: str
         return window_hashes(found, width) if len(found) >= width else found[:0]
 
     def count(texts: Iterator[tuple]) -> Iterator[tuple]:
-        hashes, known = WordHashes(), every.value
+        hashes, known = PlainHashes(), every.value
         seen = np.zeros(len(known) + 1, np.int64)
         for _, text in texts:
-            grams = np.unique(text_grams(plain_hashes(text, hashes)))
-            places = np.searchsorted(known, grams)
-            seen[places[known[np.minimum(places, len(known) - 1)] == grams] if len(known) else []] += 1
+            grams = text_grams(plain_hashes(text, hashes))
+            if len(known) and len(grams):
+                places = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+                seen[np.unique(places[known[places] == grams])] += 1
         yield from ((int(i), int(seen[i])) for i in np.nonzero(seen)[0])
 
     counted = map_texts(docs, id_col, text_col, T.StructType([T.StructField("gram", T.LongType()), T.StructField("n", T.LongType())]), count)
@@ -102,7 +112,7 @@ def leaks_of(items: list[tuple], docs: DataFrame, scores: Alignment, id_col: str
     shared = context.broadcast(([item for item, _ in items], words, names, [seeds[int(s)] for s in names]))
 
     def align(texts: Iterator[tuple]) -> Iterator[tuple]:
-        hashes = WordHashes()
+        hashes = PlainHashes()
         ids, words, names, places = shared.value
         for key, text in texts:
             own = plain_hashes(text, hashes)
