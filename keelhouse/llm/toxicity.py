@@ -73,13 +73,14 @@ class Closeness:
 
     def of_new(self, words: list[bytes]) -> np.ndarray:
         out = np.zeros((len(words), len(self.landmarks)), np.float32)
-        # The parts of a long word follow each other, so those of one length can be taken together.
+        # Parts of like length are compared together, then those of one word are brought together again.
         parts = sorted((len(w[i : i + PART]), k, w[i : i + PART]) for k, w in enumerate(words) for i in range(0, max(1, len(w) - PART // 2), PART // 2))
         for start in range(0, len(parts), 2048):
             _, owners, some = zip(*parts[start : start + 2048])
             close = np.minimum(string_kernel([p or b"\0" for p in some], self.landmarks) / self.self_kernel, 1) ** POWER
-            owners, first = np.unique(owners, return_index=True)
-            out[owners] = np.maximum(out[owners], np.maximum.reduceat(close, first))
+            order = np.argsort(owners, kind="stable")
+            owners, first = np.unique(np.array(owners)[order], return_index=True)
+            out[owners] = np.maximum(out[owners], np.maximum.reduceat(close[order], first))
         return out
 
     def of_texts(self, texts: list[list[bytes]]) -> np.ndarray:
@@ -118,6 +119,22 @@ def pick_landmarks(texts: Sequence[list[bytes]], toxic: np.ndarray, telling: int
     return sorted(set(sorted(weight, key=lambda w: (-weight[w], w))[:telling] + usual)) or [b"\1\1\1"]
 
 
+def logistic_scale(margin: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and offset that turn margins into probabilities. Targets just short of 0 and 1 keep them finite."""
+    target = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
+    inputs, scale = np.stack([margin, np.ones(len(margin))]), np.zeros(2)
+    loss = lambda scale: np.sum(np.logaddexp(0, scale @ inputs) - target * (scale @ inputs))
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(scale @ inputs, -30, 30)))
+        step = np.linalg.solve((inputs * (p * (1 - p))) @ inputs.T + 1e-6 * np.eye(2), inputs @ (target - p))
+        while loss(scale + step) > loss(scale) and np.abs(step).max() > 1e-9:
+            step /= 2
+        scale = scale + step
+        if np.abs(step).max() < 1e-7:
+            break
+    return float(scale[0]), float(scale[1])
+
+
 def fit(texts: Sequence[tuple[bytes | None, int]], passes: int = 400) -> Model:
     """Fit landmarks, the Nyström map, a linear SVM and a logistic scale for its margin to (text, 0 or 1) pairs."""
     toxic = np.array([bool(label) for _, label in texts])
@@ -138,13 +155,7 @@ def fit(texts: Sequence[tuple[bytes | None, int]], passes: int = 400) -> Model:
         weights += 2 / np.sqrt(step) * (wrong @ x - 1e-3 * weights)
         bias += 2 / np.sqrt(step) * wrong.sum()
     margin = x @ weights + bias
-    slope, offset = 1.0, 0.0
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(slope * margin + offset, -30, 30)))
-        inputs = np.stack([margin, np.ones(len(margin))])
-        curve = (inputs * (p * (1 - p))) @ inputs.T + 1e-3 * np.eye(2)
-        change = np.linalg.solve(curve, inputs @ (toxic - p) - 1e-3 * np.array([slope, offset]))
-        slope, offset = slope + np.clip(change[0], -1, 1), offset + np.clip(change[1], -1, 1)
+    slope, offset = logistic_scale(margin, toxic)
     return Model(landmarks, own, whitening, weights, float(bias), float(max(slope, 0)), float(offset))
 
 
