@@ -9,6 +9,7 @@ names none, as in tests on one machine.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -24,8 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. Only
-    when neither is set (a local session) is a new temporary folder made and
-    registered as the checkpoint folder.
+    when neither is set in a local session is a new temporary folder made and
+    registered as the checkpoint folder; on a cluster that is an error, as
+    executors do not share local folders.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -33,6 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="keelhouse-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -84,5 +84,7 @@ class HistoryStore:
     def history(self, as_of: dt.date | None = None) -> DataFrame:
         """The whole history after run ``as_of`` (the latest run if None)."""
         open_rows, day = self.open_set(None if as_of is None else as_of + dt.timedelta(days=1))
-        closed = self._rows().where((F.col("kind") == "closed") & (F.col("day") <= F.lit(day))).drop("kind", "day")
+        # Rows of a run that stopped before it was logged do not count; the run will be repeated.
+        committed = [d for d in self.runs() if d <= day]
+        closed = self._rows().where((F.col("kind") == "closed") & F.col("day").isin(committed)).drop("kind", "day")
         return closed.unionByName(open_rows)

@@ -76,7 +76,8 @@ def sink_truncate_reload(df: DataFrame, path: str, partition_by: list[str] | Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.schema(schema).parquet(path) if not partition_by else spark.read.parquet(path)
+    # With a declared schema a load without rows reads back as an empty table.
+    return spark.read.schema(schema).parquet(path)
 
 
 def sink_daily_metric(df: DataFrame, path: str, date_col: str = "EFFECTIVE_DATE") -> DataFrame:
@@ -98,9 +99,20 @@ def sink_daily_extract(df: DataFrame, folder: str, run_date: dt.date | str) -> s
 
 def write_csv_lossless(df: DataFrame, path: str) -> None:
     """One CSV folder with header; fails if it exists, so an earlier backup is never overwritten."""
-    df.write.mode("errorifexists").options(**LOSSLESS_CSV).csv(path)
+    texts = {f.name: _marked(F.col(f"`{f.name}`")) for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    df.withColumns(texts).write.mode("errorifexists").options(**LOSSLESS_CSV).csv(path)
+
+
+def _marked(text):
+    """Text that looks like the null marker gets one more backslash, so that it is not read back as null."""
+    return F.when(text.rlike(r"^\\+N$"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unmarked(text):
+    return F.when(text.rlike(r"^\\{2,}N$"), F.substring(text, 2, 2**31 - 1)).otherwise(text)
 
 
 def read_csv_lossless(spark, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a CSV folder written by ``write_csv_lossless`` with a declared schema."""
-    return spark.read.schema(schema).options(**LOSSLESS_CSV).csv(path)
+    df = spark.read.schema(schema).options(**LOSSLESS_CSV).csv(path)
+    return df.withColumns({f.name: _unmarked(F.col(f"`{f.name}`")) for f in df.schema.fields if isinstance(f.dataType, T.StringType)})

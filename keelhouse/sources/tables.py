@@ -52,8 +52,13 @@ def scan_logs(spark: SparkSession, log_dir: str, pattern: str = "*.log", recursi
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A streaming scan of a landed table folder: files matching ``name`` are read once each."""
-    reader = spark.readStream.schema(schemas.ddl(name)).option("pathGlobFilter", f"{name}*.parquet")
+    """A streaming scan of a landed table: its file, files named after it, or the part files in its folder, once each."""
+    pattern = f"{tables_dir.rstrip('/')}/{name}*.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
+        raise FileNotFoundError(f"no table {name} in {tables_dir}")
+    reader = spark.readStream.schema(schemas.ddl(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    return reader.parquet(pattern)
