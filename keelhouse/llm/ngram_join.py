@@ -3,34 +3,35 @@
 The join is a blocked product of the sparse document by n-gram matrix with itself:
 
 1. Texts with the same n-gram set are one row of the matrix from the start.
-2. The n-gram axis is cut into blocks by hash, more blocks than two linked sets can have differing n-grams (a bound
-   that follows from their sizes). So linked sets agree on a whole block. A block's content is one number, its
-   signature, and equal signatures are the product's non-zero entries.
-3. For the pairs compared, equal blocks are counted; pairs whose count is below the bound their sizes give are
-   discarded, and the others get their exact overlap from the n-gram sets.
+2. All sets list their n-grams in one order, those that many texts share last. Two linked sets differ in so few n-grams
+   that the first ones of each, as many as its size tells, must meet. Only these columns of a row are multiplied.
+3. A column with many rows is dealt into blocks. The product counts the n-grams that two rows share; pairs whose count
+   is below the bound their sizes give are discarded, and the others get their exact overlap from the whole sets.
 
 A group of near copies is compared with a few of its members first, not pair by pair. What remains are pairs of
-different classes that agree on a block; all of those are compared too, so no link between classes is missed.
+different classes that share one of the n-grams; all of those are compared too, so no link between classes is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql import Window as W
 
-from keelhouse.llm.texts import WordHashes, id_type, map_texts, mixed, saved, small_side, window_hashes
+from keelhouse.llm.texts import WordHashes, id_type, map_texts, saved, small_side, window_hashes
 
-# Signatures shared by more sets than this are compared as matrix products instead of by a join.
-SHORT_LIST = 40
+# An n-gram that so many texts share goes to the end of the order. The order decides the cost of the join, never its
+# result, so only the most frequent of them are looked up.
+COMMON = 5
+MOST_COMMON = 500_000
+# N-grams that a task counts at a time, and rows of a column that one block of the product takes.
+COUNTED_AT_ONCE = 4_000_000
+BLOCK_ROWS = 200
 PIVOT_ROUNDS = 2
 
 
@@ -41,80 +42,77 @@ class Similarity:
     words: int = 5
     percent: int = 80
 
-    @cached_property
-    def largest(self) -> np.ndarray:
-        """Largest set size of each size class; classes grow by a factor of 1.6."""
-        sizes = [4]
-        while sizes[-1] < 1 << 40:
-            sizes.append(int(sizes[-1] * 1.6))
-        return np.array(sizes)
-
-    def differing(self, total: int) -> int:
-        """Most n-grams that are in one of two linked sets only, given the sum of their sizes."""
-        return total * (100 - self.percent) // (100 + self.percent)
-
-    def classes(self, size: int) -> range:
-        """Size classes in which a set can meet a linked set of at least its own size."""
-        first, last = np.searchsorted(self.largest, [size, size * 100 // self.percent])
-        return range(int(first), int(last) + 1)
-
-    def blocks(self, size_class: int) -> tuple[int, int]:
-        """Blocks of a size class, and how many may be empty before a set needs the spare signature.
-
-        Each differing n-gram changes one block at most, so with more blocks than differing n-grams some stay equal.
-        """
-        differing = self.differing(2 * int(self.largest[size_class]))
-        spare = 3 + differing // 8
-        return (differing + 1 + spare, spare) if differing else (0, 0)
-
-    def signatures(self, grams: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
-        """Per size class of a sorted set of n-gram hashes: the class, its blocks that hold an n-gram, how many of them
-        are equal in any linked set at least, and their signatures."""
-        size = len(grams)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)])
-        for c in self.classes(size):
-            n, spare = self.blocks(c)
-            if not n:
-                continue
-            edges = np.arange(n, dtype=np.uint64) * np.uint64((1 << 64) // n)
-            at = np.append(np.searchsorted(grams, edges), size)
-            full = at[1:] > at[:-1]
-            names = np.arange(n, dtype=np.uint64) + np.uint64(c << 40)
-            found = mixed(mixed(names) + (sums[at[1:]] - sums[at[:-1]]))[full]
-            partner = min(int(self.largest[c]), size * 100 // self.percent)
-            equal = len(found) - self.differing(size + partner)
-            if n - len(found) > spare:
-                # So many empty blocks are rare; such sets also meet each other under one name.
-                found, equal = np.append(found, mixed(np.array([(c << 40) + (1 << 39)], np.uint64))), 1
-            yield c, len(found), max(1, equal), found
+    def unseen(self, size):
+        """How many n-grams of a set (its size a number or column) are left out of the product."""
+        return (size * self.percent + 99) // 100 - 1 if isinstance(size, int) else F.ceil(size * self.percent / 100) - 1
+
+    def sizes_fit(self, a: Column, b: Column) -> Column:
+        return 100 * F.least(a, b) >= self.percent * F.greatest(a, b)
+
+    def enough(self, overlap: Column, a: Column, b: Column) -> Column:
+        """Whether sets of sizes ``a`` and ``b`` with this overlap link."""
+        return 100 * overlap >= self.percent * (a + b - overlap)
+
+
+def text_grams(text: bytes | None, hashes: WordHashes, words: int) -> np.ndarray:
+    """The sorted set of a text's n-gram hashes."""
+    grams = np.sort(window_hashes(hashes.of((text or b"").lower().split()), words))
+    return grams[np.append(True, grams[1:] != grams[:-1])] if len(grams) else grams
+
+
+def common_grams(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that many texts share, sorted, and the magnitude (log2) of each one's count.
+
+    Tasks leave out what only one of their texts holds, so little is shuffled and counts are lower bounds.
+    """
+
+    def repeated(sets: list[np.ndarray]) -> Iterator[tuple]:
+        grams = np.sort(np.concatenate(sets))
+        first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        n = np.diff(np.append(first, len(grams)))
+        yield from zip(grams[first[n > 1]].view(np.int64).tolist(), n[n > 1].tolist())
+
+    def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
+        hashes, held, size = WordHashes(), [], 0
+        for _, text in texts:
+            held.append(text_grams(text, hashes, similarity.words))
+            size += len(held[-1])
+            if size > COUNTED_AT_ONCE:
+                yield from repeated(held)
+                held, size = [], 0
+        if size:
+            yield from repeated(held)
+
+    schema = T.StructType([T.StructField("gram", T.LongType()), T.StructField("n", T.LongType())])
+    counts = map_texts(docs, id_col, text_col, schema, rows).groupBy("gram").agg(F.sum("n").alias("n"))
+    most = counts.filter(F.col("n") >= COMMON).orderBy(F.desc("n"), "gram").limit(MOST_COMMON).toArrow()
+    grams, n = most["gram"].to_numpy().view(np.uint64), most["n"].to_numpy()
+    order = np.argsort(grams)
+    return grams[order], np.log2(n[order]).astype(np.int8)
 
 
 def profiles_of(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """Per text and size class: set size, a 128-bit key of the set, and the signatures of its blocks."""
+    """Per text: set size, a 128-bit key of the set, and the n-grams that the product takes."""
+    shared = docs.sparkSession.sparkContext.broadcast(common_grams(docs, similarity, id_col, text_col))
 
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
         hashes = WordHashes()
+        common, magnitude = shared.value
         for key, text in texts:
             grams = text_grams(text, hashes, similarity.words)
-            name = xxhash.xxh3_128_digest(grams.tobytes())
-            classes = list(similarity.signatures(grams)) or [(-1, 0, 0, grams[:0])]
-            for i, (c, full, equal, found) in enumerate(classes):
-                yield key, len(grams), name, i == 0, c, full, equal, found.view(np.int64)
+            name, size, first = xxhash.xxh3_128_digest(grams.tobytes()), len(grams), grams
+            if size and len(common):
+                at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+                first = grams[np.argsort(np.where(common[at] == grams, magnitude[at], 0), kind="stable")]
+            yield key, size, name, first[: size - similarity.unseen(size)].view(np.int64) if size else first.view(np.int64)
 
-    long = T.LongType()
     schema = T.StructType([
-        T.StructField("id", id_type(docs, id_col)), T.StructField("n_grams", long), T.StructField("set_key", T.BinaryType()),
-        T.StructField("own", T.BooleanType()), T.StructField("size_class", long), T.StructField("full_blocks", long),
-        T.StructField("least_equal", long), T.StructField("signatures", T.ArrayType(long)),
+        T.StructField("id", id_type(docs, id_col)), T.StructField("n_grams", T.LongType()), T.StructField("set_key", T.BinaryType()),
+        T.StructField("first_grams", T.ArrayType(T.LongType())),
     ])
     return map_texts(docs, id_col, text_col, schema, rows)
 
 
-def text_grams(text: bytes | None, hashes: WordHashes, words: int) -> np.ndarray:
-    """The sorted set of a text's n-gram hashes."""
-    return np.unique(window_hashes(hashes.of((text or b"").lower().split()), words))
-
-
 def gram_sets(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
     """Per text its n-gram hashes."""
 
@@ -127,82 +125,34 @@ def gram_sets(docs: DataFrame, similarity: Similarity, id_col: str, text_col: st
     return map_texts(docs, id_col, text_col, schema, rows)
 
 
-def contested(rows: DataFrame, owner: str) -> DataFrame:
-    """The rows whose signature different owners share, of sets that still have enough of them for a link."""
-    same, mine = W.partitionBy("signature"), W.partitionBy("id", "size_class")
-    rows = rows.withColumn("low", F.min(owner).over(same)).withColumn("high", F.max(owner).over(same)).filter("low != high")
-    return rows.withColumn("equal", F.count("*").over(mine)).filter("equal >= least_equal").drop("low", "high", "equal")
-
-
-def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
-    """A table's columns as those of one side of a pair; the size class is common to both."""
-    return table.select(F.col("id").alias(name), *(F.col(c).alias(c if c == "size_class" else f"{c}_{name}") for c in columns))
-
-
-def likely_pairs(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Of the pairs (a, b, size_class) those with enough equal blocks for their sizes."""
-    p = similarity.percent
-    cols = ("size_class", "n_grams", "full_blocks", "signatures")
-    sized = pairs.join(side(profiles, "a", *cols), ["a", "size_class"]).join(side(profiles, "b", *cols), ["b", "size_class"])
-    differing = F.floor((F.col("n_grams_a") + F.col("n_grams_b")) * (100 - p) / (100 + p))
-    equal = F.size(F.array_intersect("signatures_a", "signatures_b"))
-    return sized.filter(
-        (100 * F.least("n_grams_a", "n_grams_b") >= p * F.greatest("n_grams_a", "n_grams_b"))
-        & (equal >= F.greatest("full_blocks_a", "full_blocks_b") - differing)
-    ).select("a", "b")
+def contested(rows: DataFrame, owner: str, step: int = 0) -> DataFrame:
+    """The matrix entries of columns that different owners share, with the column's length and one of its rows (pivot).
 
+    Columns are summed up before they are shuffled, and a long one may be split among tasks when it is joined back.
+    """
+    columns = rows.groupBy("gram").agg(
+        F.min(owner).alias("low"), F.max(owner).alias("high"), F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", F.lit(step))).alias("pivot"),
+    )
+    return rows.join(small_side(saved(columns.filter("low != high").drop("low", "high"), "shared-columns")), "gram")
 
-def products_of_long_lists(rows: DataFrame, profiles: DataFrame, similarity: Similarity, tile: int = 1500) -> DataFrame:
-    """The pairs of different classes with enough equal blocks, for signatures that many sets share.
 
-    The rows of one signature are dealt into tiles of about ``tile`` sets, and each pair of tiles is one product of
-    sparse incidence matrices, so no task holds a whole list and no pair is written before its count is known.
-    """
-    p = similarity.percent
-    parts = F.ceil(F.col("n") / tile)
-    members = rows.join(profiles.select("id", "size_class", "full_blocks", "signatures"), ["id", "size_class"])
-    members = members.withColumn("part", F.pmod(F.xxhash64("id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
-
-    def product(sets: pd.DataFrame) -> pd.DataFrame:
-        sizes, full, classes = (sets[c].to_numpy() for c in ("n_grams", "full_blocks", "class_id"))
-        row = np.repeat(np.arange(len(sets)), sets["signatures"].map(len))
-        values, column, counts = np.unique(np.concatenate(sets["signatures"].to_list()), return_inverse=True, return_counts=True)
-        column = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[column]
-        equal, before = np.zeros((2, len(sets), len(sets)), np.float32)
-        # Sets that share several long lists are compared in the one with the smallest signature.
-        this = (np.cumsum(counts > 1) - 1)[np.searchsorted(values, sets["signature"].iloc[0])]
-        n_columns = int((counts > 1).sum())
-        for start in range(0, n_columns, 2048):
-            inside = (column >= start) & (column < start + 2048)
-            block = np.zeros((len(sets), min(2048, n_columns - start)), np.float32)
-            block[row[inside], column[inside] - start] = 1
-            equal += block @ block.T
-            if start < this:
-                block[:, max(0, this - start) :] = 0
-                before += block @ block.T
-        differing = (sizes[:, None] + sizes) * (100 - p) // (100 + p)
-        enough = (equal >= np.maximum(full[:, None], full) - differing) & (classes[:, None] < classes)
-        enough &= 100 * np.minimum(sizes[:, None], sizes) >= p * np.maximum(sizes[:, None], sizes)
-        enough &= before == 0
-        if sets["tile_a"].iloc[0] != sets["tile_b"].iloc[0]:
-            part = sets["part"].to_numpy()
-            enough &= part[:, None] != part
-        a, b = np.nonzero(enough)
-        ids = sets["id"].to_numpy()
-        return pd.DataFrame({"a": ids[a], "b": ids[b]})
-
-    kind = rows.schema["id"].dataType
-    tiles = members.withColumn("tile_a", F.least("part", "other")).withColumn("tile_b", F.greatest("part", "other"))
-    return tiles.groupBy("signature", "tile_a", "tile_b").applyInPandas(product, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+def product(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (a, b) of different classes that share enough of the multiplied n-grams for their sizes."""
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    left = entries.select("gram", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), F.col("id").alias("a"), F.col("n_grams").alias("size_a"), F.col("class_id").alias("class_a"))
+    right = entries.select("gram", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("id").alias("b"), F.col("n_grams").alias("size_b"), F.col("class_id").alias("class_b"))
+    met = left.join(right, ["gram", "block"]).filter((F.col("class_a") < F.col("class_b")) & similarity.sizes_fit(F.col("size_a"), F.col("size_b")))
+    counted = met.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("equal"))
+    most = F.col("equal") + F.greatest(similarity.unseen(F.col("size_a")), similarity.unseen(F.col("size_b")))
+    return counted.filter(similarity.enough(most, F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
 def linked(likely: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose exact overlap links them."""
-    p = similarity.percent
-    likely = likely.distinct()
-    both = likely.join(side(grams, "a", "grams"), "a").join(side(grams, "b", "grams"), "b")
-    overlap = F.size(F.array_intersect("grams_a", "grams_b"))
-    return both.filter(100 * overlap >= p * (F.size("grams_a") + F.size("grams_b") - overlap)).select("a", "b")
+    sets = [grams.select(F.col("id").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab"]
+    size_a, size_b = F.size("grams_a"), F.size("grams_b")
+    both = likely.join(sets[0], "a").join(sets[1], "b").filter(similarity.sizes_fit(size_a, size_b))
+    return both.filter(similarity.enough(F.size(F.array_intersect("grams_a", "grams_b")), size_a, size_b)).select("a", "b")
 
 
 def classes_of(links: DataFrame) -> DataFrame:
@@ -234,53 +184,45 @@ def link_texts(docs: DataFrame, similarity: Similarity = Similarity(), id_col: s
     """
     texts = docs.filter(F.col(id_col).isNotNull())
     profiles = saved(profiles_of(docs, similarity, id_col, text_col), "gram-profiles")
-    sets = profiles.filter("own AND n_grams > 0 AND id IS NOT NULL")
+    sets = profiles.filter("n_grams > 0 AND id IS NOT NULL")
     copies = saved(sets.groupBy("set_key").agg(F.min("id").alias("id"), F.count("*").alias("n")), "distinct-sets")
-    later = saved(sets.select("id", "set_key").join(copies.select("set_key", F.col("id").alias("first")), "set_key").filter("id != first").select("id").distinct(), "later-copies")
-    different = profiles.filter("size_class >= 0 AND id IS NOT NULL").join(small_side(later), "id", "left_anti")
-    rows = different.select("id", "size_class", "n_grams", "least_equal", F.explode("signatures").alias("signature"))
-    blocks = saved(contested(rows, "id"), "shared-blocks")
-    members = small_side(saved(blocks.select("id").distinct(), "block-members"))
-    compared = saved(profiles.join(members, "id", "left_semi").drop("set_key", "own").dropDuplicates(["id", "size_class"]), "member-profiles")
-    ids = members.withColumnRenamed("id", id_col)
-    grams = saved(gram_sets(texts.select(id_col, text_col).join(ids, id_col, "left_semi"), similarity, id_col, text_col).dropDuplicates(["id"]), "member-grams")
-    classes = link_blocks(blocks, compared, grams, similarity)
+    repeated = small_side(saved(copies.filter("n > 1").select("set_key", F.col("id").alias("first")), "repeated-sets"))
+    # One row per set; rows that repeat an id and its text are one entry of the matrix too.
+    different = sets.join(repeated, "set_key", "left").filter("first IS NULL OR first = id")
+    entries = different.select("id", "n_grams", F.explode("first_grams").alias("gram"))
+    entries = saved(contested(entries, "id").drop("n", "pivot").distinct(), "shared-entries")
+    members = small_side(saved(entries.select(F.col("id").alias(id_col)).distinct(), "entry-members"))
+    grams = saved(gram_sets(texts.select(id_col, text_col).join(members, id_col, "left_semi"), similarity, id_col, text_col).dropDuplicates(["id"]), "member-grams")
+    classes = link_entries(entries, grams, similarity)
 
     # From sets back to texts: every copy of a set takes the class of the set's first text.
-    of_set = copies.join(classes, "id", "left").select("set_key", F.coalesce("class_id", "id").alias("class_id"))
-    several = saved(of_set.join(copies.select("set_key", "id", "n"), "set_key").filter("n > 1 OR class_id != id").select("set_key", "class_id"), "set-classes")
-    out = profiles.filter("own").select("id", "n_grams", "set_key").join(small_side(several), "set_key", "left")
+    of_set = copies.join(classes, "id", "left").select("set_key", "id", "n", F.coalesce("class_id", "id").alias("class_id"))
+    several = saved(of_set.filter("n > 1 OR class_id != id").select("set_key", "class_id"), "set-classes")
+    out = profiles.select("id", "n_grams", "set_key").join(small_side(several), "set_key", "left")
     return out.select(F.col("id").alias(id_col), "n_grams", F.when(F.col("id").isNotNull(), F.coalesce("class_id", "id")).alias("class_id"))
 
 
-def link_blocks(blocks: DataFrame, profiles: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
-    """Classes of the sets whose blocks are given: per linked id its class.
+def link_entries(entries: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
+    """Classes of the sets whose matrix entries (id, n_grams, gram) are given: per linked id its class.
 
-    Two rounds compare every set with one member of each block it shares, another member each time, which joins most
-    of a large group at little cost. Then all remaining pairs of different classes are compared.
+    The first rounds compare every set with one member of each column it shares, another member each time, which joins
+    most of a large group at little cost. Then all remaining pairs of different classes are compared.
     """
-    classes, links = blocks.select("id", F.col("id").alias("class_id")).distinct(), None
-    same = W.partitionBy("signature")
+    entries, links = entries.withColumn("class_id", F.col("id")), None
     for step in range(PIVOT_ROUNDS + 1):
-        last = step == PIVOT_ROUNDS
-        blocks = saved(contested(blocks.drop("class_id").join(classes, "id"), "class_id"), "open-blocks")
-        if blocks.isEmpty():
+        entries = saved(contested(entries, "class_id", step), "open-entries")
+        if entries.isEmpty():
             break
-        if last:
-            counted = blocks.withColumn("n", F.count("*").over(same))
-            short = counted.filter(F.col("n") <= SHORT_LIST)
-            other = short.select("signature", F.col("id").alias("b"), F.col("class_id").alias("class_b"))
-            pairs = short.join(other, "signature").filter("class_id < class_b").select(F.col("id").alias("a"), "b", "size_class").distinct()
-            likely = likely_pairs(pairs, profiles, similarity).union(products_of_long_lists(counted.filter(F.col("n") > SHORT_LIST), profiles, similarity))
+        if step == PIVOT_ROUNDS:
+            likely = product(entries, similarity)
         else:
-            order = F.struct(F.xxhash64("id", F.lit(step)), "id", "class_id")
-            pairs = blocks.withColumn("pivot", F.min(order).over(same)).filter("pivot.class_id != class_id")
-            likely = likely_pairs(pairs.select(F.col("id").alias("a"), F.col("pivot.id").alias("b"), "size_class").distinct(), profiles, similarity)
+            likely = entries.filter("pivot != id").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
         new = saved(linked(likely, grams, similarity), "links")
         links = new if links is None else links.union(new)
-        found = classes_of(links)
-        classes = blocks.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("class_id", "id").alias("class_id"))
-    return found if links is not None else classes.limit(0)
+        classes = classes_of(links)
+        found = small_side(classes.withColumnRenamed("class_id", "found"))
+        entries = entries.join(found, "id", "left").select("id", "n_grams", "gram", F.coalesce("found", "id").alias("class_id"))
+    return classes if links is not None else entries.select("id", "class_id").limit(0)
 
 
 def one_per_class(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -67,7 +67,7 @@ def test_packing_covers_every_id_once(docs, texts):
 @pytest.mark.parametrize("tile", [False, True])
 def test_similarity_classes_equal_brute_force(docs, texts, tile, monkeypatch):
     if tile:
-        monkeypatch.setattr(ngram_join, "SHORT_LIST", 1)
+        monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 1)
         monkeypatch.setattr(ngram_join, "PIVOT_ROUNDS", 0)
     sets = []
     for t in texts:
