@@ -32,6 +32,8 @@ MOST_COMMON = 500_000
 # N-grams that a task counts at a time, and rows of a column that one block of the product takes.
 COUNTED_AT_ONCE = 4_000_000
 BLOCK_ROWS = 200
+# N-grams taken beyond those that must meet once. Linked sets then meet so many times more, and chance repeats rarely do.
+EXTRA_GRAMS = 4
 PIVOT_ROUNDS = 2
 
 
@@ -44,7 +46,13 @@ class Similarity:
 
     def unseen(self, size):
         """How many n-grams of a set (its size a number or column) are left out of the product."""
-        return (size * self.percent + 99) // 100 - 1 if isinstance(size, int) else F.ceil(size * self.percent / 100) - 1
+        if isinstance(size, int):
+            return max(0, (size * self.percent + 99) // 100 - 1 - EXTRA_GRAMS)
+        return F.greatest(F.lit(0), F.ceil(size * self.percent / 100) - 1 - EXTRA_GRAMS)
+
+    def fewest_met(self, size: Column) -> Column:
+        """How many of its multiplied n-grams a set shares with any set it links with, at least."""
+        return F.greatest(F.lit(1), F.least(F.lit(1 + EXTRA_GRAMS), F.floor(size * self.percent * self.percent / 10_000)))
 
     def sizes_fit(self, a: Column, b: Column) -> Column:
         return 100 * F.least(a, b) >= self.percent * F.greatest(a, b)
@@ -125,15 +133,15 @@ def gram_sets(docs: DataFrame, similarity: Similarity, id_col: str, text_col: st
     return map_texts(docs, id_col, text_col, schema, rows)
 
 
-def contested(rows: DataFrame, owner: str, step: int = 0) -> DataFrame:
-    """The matrix entries of columns that different owners share, with the column's length and one of its rows (pivot).
+def contested(rows: DataFrame, owner: str, similarity: Similarity) -> DataFrame:
+    """The matrix entries of columns that different owners share, of the sets that have enough of them for a link.
 
     Columns are summed up before they are shuffled, and a long one may be split among tasks when it is joined back.
     """
-    columns = rows.groupBy("gram").agg(
-        F.min(owner).alias("low"), F.max(owner).alias("high"), F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", F.lit(step))).alias("pivot"),
-    )
-    return rows.join(small_side(saved(columns.filter("low != high").drop("low", "high"), "shared-columns")), "gram")
+    columns = rows.groupBy("gram").agg(F.min(owner).alias("low"), F.max(owner).alias("high")).filter("low != high").select("gram")
+    shared = rows.join(small_side(saved(columns, "shared-columns")), "gram")
+    met = shared.groupBy("id", "n_grams").agg(F.count("*").alias("met")).filter(F.col("met") >= similarity.fewest_met(F.col("n_grams")))
+    return shared.join(small_side(saved(met.select("id").distinct(), "open-sets")), "id", "left_semi")
 
 
 def product(entries: DataFrame, similarity: Similarity) -> DataFrame:
@@ -187,10 +195,10 @@ def link_texts(docs: DataFrame, similarity: Similarity = Similarity(), id_col: s
     sets = profiles.filter("n_grams > 0 AND id IS NOT NULL")
     copies = saved(sets.groupBy("set_key").agg(F.min("id").alias("id"), F.count("*").alias("n")), "distinct-sets")
     repeated = small_side(saved(copies.filter("n > 1").select("set_key", F.col("id").alias("first")), "repeated-sets"))
-    # One row per set; rows that repeat an id and its text are one entry of the matrix too.
+    # Copies are left out; rows that repeat an id and its text only raise the counts that bound its pairs.
     different = sets.join(repeated, "set_key", "left").filter("first IS NULL OR first = id")
     entries = different.select("id", "n_grams", F.explode("first_grams").alias("gram"))
-    entries = saved(contested(entries, "id").drop("n", "pivot").distinct(), "shared-entries")
+    entries = saved(contested(entries, "id", similarity), "shared-entries")
     members = small_side(saved(entries.select(F.col("id").alias(id_col)).distinct(), "entry-members"))
     grams = saved(gram_sets(texts.select(id_col, text_col).join(members, id_col, "left_semi"), similarity, id_col, text_col).dropDuplicates(["id"]), "member-grams")
     classes = link_entries(entries, grams, similarity)
@@ -210,13 +218,16 @@ def link_entries(entries: DataFrame, grams: DataFrame, similarity: Similarity) -
     """
     entries, links = entries.withColumn("class_id", F.col("id")), None
     for step in range(PIVOT_ROUNDS + 1):
-        entries = saved(contested(entries, "class_id", step), "open-entries")
+        if step:
+            entries = saved(contested(entries, "class_id", similarity), "open-entries")
         if entries.isEmpty():
             break
+        columns = entries.groupBy("gram").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", F.lit(step))).alias("pivot"))
+        sized = entries.join(small_side(saved(columns, "columns")), "gram")
         if step == PIVOT_ROUNDS:
-            likely = product(entries, similarity)
+            likely = product(sized, similarity)
         else:
-            likely = entries.filter("pivot != id").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+            likely = sized.filter("pivot != id").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
         new = saved(linked(likely, grams, similarity), "links")
         links = new if links is None else links.union(new)
         classes = classes_of(links)
