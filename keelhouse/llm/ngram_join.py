@@ -156,8 +156,12 @@ def product(entries: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def linked(likely: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose exact overlap links them."""
-    sets = [grams.select(F.col("id").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab"]
+    """The pairs whose exact overlap links them. Only the sets of these pairs are moved."""
+    likely = small_side(saved(likely, "likely-pairs"))
+    sets = [
+        grams.join(small_side(saved(likely.select(F.col(x).alias("id")).distinct(), "paired-sets")), "id", "left_semi")
+        .select(F.col("id").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab"
+    ]
     size_a, size_b = F.size("grams_a"), F.size("grams_b")
     both = likely.join(sets[0], "a").join(sets[1], "b").filter(similarity.sizes_fit(size_a, size_b))
     return both.filter(similarity.enough(F.size(F.array_intersect("grams_a", "grams_b")), size_a, size_b)).select("a", "b")
@@ -213,8 +217,9 @@ def link_texts(docs: DataFrame, similarity: Similarity = Similarity(), id_col: s
 def link_entries(entries: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
     """Classes of the sets whose matrix entries (id, n_grams, gram) are given: per linked id its class.
 
-    The first rounds compare every set with one member of each column it shares, another member each time, which joins
-    most of a large group at little cost. Then all remaining pairs of different classes are compared.
+    Each column names one of its sets as pivot, another one each round. The first rounds compare every set with the pivot
+    it meets most often, which joins most of a large group at little cost. Then all remaining pairs of different classes
+    are compared.
     """
     entries, links = entries.withColumn("class_id", F.col("id")), None
     for step in range(PIVOT_ROUNDS + 1):
@@ -227,7 +232,9 @@ def link_entries(entries: DataFrame, grams: DataFrame, similarity: Similarity) -
         if step == PIVOT_ROUNDS:
             likely = product(sized, similarity)
         else:
-            likely = sized.filter("pivot != id").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+            met = sized.filter("pivot != id").groupBy("id", "n_grams", "pivot").agg(F.count("*").alias("met"))
+            best = met.filter(F.col("met") >= similarity.fewest_met(F.col("n_grams"))).groupBy("id").agg(F.max_by("pivot", "met").alias("b"))
+            likely = best.select(F.col("id").alias("a"), "b")
         new = saved(linked(likely, grams, similarity), "links")
         links = new if links is None else links.union(new)
         classes = classes_of(links)
