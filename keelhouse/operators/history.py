@@ -142,36 +142,41 @@ def open_versions(history: DataFrame, key: str) -> DataFrame:
 def detect_changes(batch: DataFrame, history: DataFrame, key: str, tracked: tuple[str, ...]) -> DataFrame:
     """Label each batch key 'new', 'changed' or 'unchanged' against its open version.
 
-    Returns the batch columns plus ``CHANGE_TYPE`` and ``_open_start`` (the open
-    version's start, null for new keys). Only open versions of batch keys are
-    read from history.
+    Returns the batch columns plus ``CHANGE_TYPE`` and ``_open`` (the whole open
+    version, null for new keys). Only open versions of batch keys are read from
+    history.
     """
     keys = batch.select(key).distinct()
     current = open_versions(history.join(keys, key, "left_semi"), key)
-    old = current.select(F.col(key).alias("_k"), F.struct(*[_q(c) for c in tracked]).alias("_old"),
-                         F.col(EFFECTIVE).alias("_open_start"))
+    old = current.select(F.col(key).alias("_k"), whole_row(history).alias("_open"))
     joined = batch.join(old, batch[key] == old["_k"], "left").withColumn(
         "_new", F.struct(*[_q(c) for c in tracked])
     )
     return joined.withColumn(
         CHANGE,
         F.when(F.col("_k").isNull(), F.lit("new"))
-        .when(tracked_equal("_old", "_new", tracked), F.lit("unchanged"))
+        .when(tracked_equal("_open", "_new", tracked), F.lit("unchanged"))
         .otherwise(F.lit("changed")),
-    ).drop("_k", "_old", "_new")
+    ).drop("_k", "_new")
+
+
+def whole_row(history: DataFrame) -> Column:
+    """All columns of a stored row as one value, to find that very row (and its identical copies) again."""
+    return F.struct(*[_q(c) for c in history.columns])
 
 
 def close_versions(history: DataFrame, closures: DataFrame, key: str, run_date: dt.date | str,
                    drop_same_day: bool = True) -> DataFrame:
-    """End on D-1 the open version of each key in ``closures`` (``key``, ``_open_start``).
+    """End on D-1 the open version of each key in ``closures`` (``key``, ``_open``).
 
-    Every identical copy of that version changes; other rows are kept exactly.
+    Every identical copy of that version changes; other rows are kept exactly,
+    also another open row with the same start.
     A version that began on D itself is removed when ``drop_same_day``.
     """
     d = dates.as_date(run_date)
-    c = closures.select(F.col(key).alias("_ck"), F.col("_open_start").alias("_cs"))
+    c = closures.select(F.col(key).alias("_ck"), "_open")
     joined = history.join(c, history[key] == c["_ck"], "left")
-    hit = F.col("_ck").isNotNull() & (F.col(END) == dates.open_end()) & (F.col(EFFECTIVE) == F.col("_cs"))
+    hit = whole_row(history).eqNullSafe(F.col("_open"))
     if drop_same_day:
         joined = joined.where(~(hit & (F.col(EFFECTIVE) == d)))
     cols = [F.when(hit, F.date_sub(d, 1)).otherwise(F.col(END)).alias(END) if n == END else _q(n)
@@ -180,14 +185,14 @@ def close_versions(history: DataFrame, closures: DataFrame, key: str, run_date:
 
 
 def end_versions(history: DataFrame, ends: DataFrame, key: str) -> DataFrame:
-    """Set ``END_DATE`` of each key's open version starting ``_open_start`` to ``_new_end``.
+    """Set ``END_DATE`` of each key's open version ``_open`` to ``_new_end``.
 
     ``ends`` has one row per key; every identical copy of that version changes
     and all other rows are kept exactly.
     """
-    e = ends.select(F.col(key).alias("_ek"), F.col("_open_start").alias("_es"), F.col("_new_end").alias("_ne"))
+    e = ends.select(F.col(key).alias("_ek"), "_open", F.col("_new_end").alias("_ne"))
     joined = history.join(e, history[key] == e["_ek"], "left")
-    hit = F.col("_ek").isNotNull() & (F.col(END) == dates.open_end()) & (F.col(EFFECTIVE) == F.col("_es"))
+    hit = whole_row(history).eqNullSafe(F.col("_open"))
     return joined.select(*[F.when(hit, F.col("_ne")).otherwise(F.col(END)).alias(END) if n == END else _q(n)
                            for n in history.columns])
 
@@ -215,7 +220,7 @@ def merge_days(history: DataFrame, day_rows: DataFrame, key: str, tracked: tuple
     classified = materialize(classify_days(rows.unionByName(seed_rows), key, "_day", tracked))
     versions = versions_from(classified, key, "_day", seed_end="_seed_end")
     ends = versions.where(F.col(CHANGE) == "seed").where(F.col(END) != F.col("_seed_end")).select(
-        key, F.col(EFFECTIVE).alias("_open_start"), F.col(END).alias("_new_end"))
+        key, F.col(END).alias("_new_end")).join(seeds.select(key, whole_row(history).alias("_open")), key)
     appended = versions.where(F.col(CHANGE) != "seed").select(*[_q(c) for c in columns], EFFECTIVE, END)
     labelled = classified.where(~F.col("_seed")).select(key, F.col("_day").alias(day), CHANGE)
     return end_versions(history, ends, key).unionByName(appended), labelled
@@ -232,7 +237,7 @@ def merge_day(history: DataFrame, batch: DataFrame, key: str, tracked: tuple[str
     labelled = materialize(detect_changes(materialize(batch), history, key, tracked))
     d = dates.as_date(run_date)
     to_write = labelled.where(F.col(CHANGE).isin("new", "changed"))
-    closures = to_write.where(F.col(CHANGE) == "changed").select(key, "_open_start")
+    closures = to_write.where(F.col(CHANGE) == "changed").select(key, "_open")
     closed = close_versions(history, closures, key, run_date)
     appended = to_write.select(*[_q(c) for c in batch.columns], d.alias(EFFECTIVE), dates.open_end().alias(END))
     return closed.unionByName(appended), appended

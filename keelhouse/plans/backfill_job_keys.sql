@@ -59,7 +59,7 @@ WITH chosen AS (
     SELECT v.*, firsts.f FROM job_versions v JOIN firsts USING (JOB_ID) WHERE v.EFFECTIVE_DATE < firsts.f
 ), seed AS (
     SELECT * EXCLUDE (rn, f) FROM (
-        SELECT *, row_number() OVER (PARTITION BY JOB_ID ORDER BY EFFECTIVE_DATE DESC, END_DATE DESC) AS rn
+        SELECT *, row_number() OVER (PARTITION BY JOB_ID ORDER BY EFFECTIVE_DATE DESC, NAME DESC NULLS LAST, JOB_NUMBER DESC NULLS LAST, STATUS DESC NULLS LAST, COMPANY DESC NULLS LAST, COMPANY_NAME DESC NULLS LAST, RECORD_TYPE_NAME DESC NULLS LAST, OPEN_DATE DESC NULLS LAST, CLOSED_DATE DESC NULLS LAST, TARGETED_BILLING_DATE DESC NULLS LAST, BUDGETED_START_DATE DESC NULLS LAST, INTAKE_COMPLETED DESC NULLS LAST, INTAKE_COMPLETED_DATE DESC NULLS LAST, INVOICE_PAID_DATE DESC NULLS LAST, FEE_AMOUNT DESC NULLS LAST, FEE_TIER DESC NULLS LAST, SALARY_LOW DESC NULLS LAST, SALARY_MID DESC NULLS LAST, MINIMUM_PAY_RATE DESC NULLS LAST, MAXIMUM_PAY_RATE DESC NULLS LAST, FTE DESC NULLS LAST, DAYS_OPEN DESC NULLS LAST, COUNT_TOTAL_SUBMITTALS DESC NULLS LAST, COUNT_TOTAL_OFFERS DESC NULLS LAST, CITY DESC NULLS LAST, STATE_AREA DESC NULLS LAST, REGIONAL_AREA DESC NULLS LAST, INDUSTRY DESC NULLS LAST, JOB_OWNER DESC NULLS LAST, OWNER_ID DESC NULLS LAST, HIRING_MANAGER DESC NULLS LAST, CONTACT DESC NULLS LAST, COMPENSATION_COMMENTS DESC NULLS LAST, EXTERNAL_CHALLENGES DESC NULLS LAST, CREATED_BY_ID DESC NULLS LAST, CREATED_DATE_DT DESC NULLS LAST, CREATED_DATE_TS DESC NULLS LAST, LAST_MODIFIED_BY_ID DESC NULLS LAST, LAST_MODIFIED_DATE_DT DESC NULLS LAST, LAST_MODIFIED_DATE_TS DESC NULLS LAST, IS_DELETED DESC NULLS LAST, END_DATE DESC) AS rn
         FROM before WHERE END_DATE >= f - 1) WHERE rn = 1
 ), seq AS (
     SELECT JOB_ID, NAME, JOB_NUMBER, STATUS, COMPANY, COMPANY_NAME, RECORD_TYPE_NAME, OPEN_DATE, CLOSED_DATE, TARGETED_BILLING_DATE, BUDGETED_START_DATE, INTAKE_COMPLETED, INTAKE_COMPLETED_DATE, INVOICE_PAID_DATE, FEE_AMOUNT, FEE_TIER, SALARY_LOW, SALARY_MID, MINIMUM_PAY_RATE, MAXIMUM_PAY_RATE, FTE, DAYS_OPEN, COUNT_TOTAL_SUBMITTALS, COUNT_TOTAL_OFFERS, CITY, STATE_AREA, REGIONAL_AREA, INDUSTRY, JOB_OWNER, OWNER_ID, HIRING_MANAGER, CONTACT, COMPENSATION_COMMENTS, EXTERNAL_CHALLENGES, CREATED_BY_ID, CREATED_DATE_DT, CREATED_DATE_TS, LAST_MODIFIED_BY_ID, LAST_MODIFIED_DATE_DT, LAST_MODIFIED_DATE_TS, IS_DELETED, EFFECTIVE_DATE AS d, true AS is_seed FROM seed

@@ -78,7 +78,7 @@ WITH openv AS (
 , ends AS (
     SELECT JOB_ID, d AS s, new_end FROM ver WHERE CHANGE_TYPE = 'seed'
 )
-SELECT v.* REPLACE (CASE WHEN e.JOB_ID IS NOT NULL AND v.END_DATE = DATE '9999-12-31' AND v.EFFECTIVE_DATE = e.s
+SELECT v.* REPLACE (CASE WHEN e.JOB_ID IS NOT NULL AND v.END_DATE = DATE '9999-12-31' AND EXISTS (SELECT 1 FROM cur c WHERE c.JOB_ID = v.JOB_ID AND c IS NOT DISTINCT FROM v)
                          THEN e.new_end ELSE v.END_DATE END AS END_DATE)
 FROM job_versions v LEFT JOIN ends e ON v.JOB_ID = e.JOB_ID
 UNION ALL

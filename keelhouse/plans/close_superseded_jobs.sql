@@ -65,7 +65,7 @@ WITH win AS (
                 ELSE 'changed' END AS CHANGE_TYPE
     FROM batch b LEFT JOIN cur c ON b.JOB_ID = c.JOB_ID
 ), marked AS (
-    SELECT v.*, (l.JOB_ID IS NOT NULL AND v.END_DATE = DATE '9999-12-31' AND v.EFFECTIVE_DATE = l.open_start) AS hit
+    SELECT v.*, (l.JOB_ID IS NOT NULL AND v.END_DATE = DATE '9999-12-31' AND EXISTS (SELECT 1 FROM cur c WHERE c.JOB_ID = v.JOB_ID AND c IS NOT DISTINCT FROM v)) AS hit
     FROM job_versions v LEFT JOIN (SELECT JOB_ID, open_start FROM lab WHERE CHANGE_TYPE = 'changed') l ON v.JOB_ID = l.JOB_ID
 )
 SELECT * EXCLUDE (hit) REPLACE (CASE WHEN hit THEN DATE '2025-03-03' ELSE END_DATE END AS END_DATE) FROM marked

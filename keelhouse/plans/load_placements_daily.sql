@@ -53,7 +53,7 @@ WITH win AS (
                 ELSE 'changed' END AS CHANGE_TYPE
     FROM batch b LEFT JOIN cur c ON b.PLACEMENT_ID = c.PLACEMENT_ID
 ), marked AS (
-    SELECT v.*, (l.PLACEMENT_ID IS NOT NULL AND v.END_DATE = DATE '9999-12-31' AND v.EFFECTIVE_DATE = l.open_start) AS hit
+    SELECT v.*, (l.PLACEMENT_ID IS NOT NULL AND v.END_DATE = DATE '9999-12-31' AND EXISTS (SELECT 1 FROM cur c WHERE c.PLACEMENT_ID = v.PLACEMENT_ID AND c IS NOT DISTINCT FROM v)) AS hit
     FROM placement_versions v LEFT JOIN (SELECT PLACEMENT_ID, open_start FROM lab WHERE CHANGE_TYPE = 'changed') l ON v.PLACEMENT_ID = l.PLACEMENT_ID
 )
 SELECT * EXCLUDE (hit) REPLACE (CASE WHEN hit THEN DATE '2025-03-03' ELSE END_DATE END AS END_DATE)

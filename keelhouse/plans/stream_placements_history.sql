@@ -73,7 +73,7 @@ WITH lx AS (
 , ends AS (
     SELECT PLACEMENT_ID, d AS s, new_end FROM ver WHERE CHANGE_TYPE = 'seed'
 )
-SELECT v.* REPLACE (CASE WHEN e.PLACEMENT_ID IS NOT NULL AND v.END_DATE = DATE '9999-12-31' AND v.EFFECTIVE_DATE = e.s
+SELECT v.* REPLACE (CASE WHEN e.PLACEMENT_ID IS NOT NULL AND v.END_DATE = DATE '9999-12-31' AND EXISTS (SELECT 1 FROM cur c WHERE c.PLACEMENT_ID = v.PLACEMENT_ID AND c IS NOT DISTINCT FROM v)
                          THEN e.new_end ELSE v.END_DATE END AS END_DATE)
 FROM placement_versions v LEFT JOIN ends e ON v.PLACEMENT_ID = e.PLACEMENT_ID
 UNION ALL

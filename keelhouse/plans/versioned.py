@@ -29,6 +29,7 @@ from keelhouse.session import materialize, work_path
 from keelhouse.sources import schemas
 from keelhouse.sources.history_store import HistoryStore
 from keelhouse.sources.sinks import sink_create, sink_daily_extract
+from keelhouse.sources.tables import as_stored
 from keelhouse.specs import EntitySpec
 
 LATEST = ["LastModifiedDate", "landed_at"]
@@ -65,13 +66,12 @@ def replay_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_users_daily(spark: SparkSession, tables_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE,
                      target: str | None = None) -> DataFrame:
-    """Users history after the daily loads of every run date up to D, written as a new table.
+    """The daily users load for run date D: the day's window compared with the open versions only.
 
-    Any modification makes a new version: nothing is volatile, and each day's
-    latest record is compared with the key's open version only.
+    Any modification makes a new version, as nothing is volatile. A new
+    ``target`` starts from the history that the feed gives up to the day before.
     """
-    history = replay_history(load(spark, tables_dir, "user_extracts"), specs.USERS, until=day(run_date))
-    return sink_create(history, target or work_path(spark, "users_history"))
+    return daily_load(spark, tables_dir, specs.USERS, run_date, target)
 
 
 # ----------------------------------------------------------------------------- bootstrap
@@ -117,8 +117,15 @@ def day_batch(extracts: DataFrame, spec: EntitySpec, run_date: dt.date | str) ->
     return latest_per_key(conformed, spec.key, LATEST).drop(*LATEST)
 
 
-def stored_history(spark: SparkSession, tables_dir: str, spec: EntitySpec, history: DataFrame | None) -> DataFrame:
-    return history if history is not None else load(spark, tables_dir, spec.stored_table)
+def history_before(spark: SparkSession, tables_dir: str, spec: EntitySpec, run_date: dt.date, batch: DataFrame) -> DataFrame:
+    """The history a first daily load starts from: the stored table, or the feed replayed where none is stored.
+
+    Stops the load if the stored table's own columns or types are not those of ``batch``.
+    """
+    if spec.stored_table is None:
+        return replay_history(load(spark, tables_dir, spec.raw_table), spec, until=run_date - dt.timedelta(days=1))
+    schema_guard(batch, as_stored(spark, tables_dir, spec.stored_table), specs.VALIDITY)
+    return load(spark, tables_dir, spec.stored_table)
 
 
 def daily_load(spark: SparkSession, tables_dir: str, spec: EntitySpec, run_date: dt.date | str,
@@ -128,17 +135,18 @@ def daily_load(spark: SparkSession, tables_dir: str, spec: EntitySpec, run_date:
     History is kept in a ``HistoryStore`` under ``<target>/history``: the load
     reads the latest open set before D, so its cost follows the open set and
     the day's changes rather than the whole history. The store is started from
-    the stored table (or ``history``) on first use. New and changed rows go to
+    ``history``, or else ``history_before``, on first use. New and changed rows go to
     ``<target>/extracts/run_date=D`` as CSV. Returns the whole history after D.
     """
     run_date = day(run_date)
     root = target or work_path(spark, f"{spec.name}_daily")
     store = HistoryStore(spark, f"{root}/history", history_ddl(spec))
+    batch = day_batch(load(spark, tables_dir, spec.raw_table), spec, run_date)
     if not store.initialized():
-        store.initialize(stored_history(spark, tables_dir, spec, history), run_date - dt.timedelta(days=1))
+        if history is None:
+            history = history_before(spark, tables_dir, spec, run_date, batch)
+        store.initialize(history, run_date - dt.timedelta(days=1))
     open_rows, _ = store.open_set(before=run_date)
-    batch = day_batch(load(spark, tables_dir, spec.raw_table), spec, run_date)
-    schema_guard(batch, open_rows.drop(*specs.VALIDITY))
     new_part, appended = merge_day(open_rows, batch, spec.key, spec.tracked, run_date)
     sink_daily_extract(appended, f"{root}/extracts", run_date)
     store.commit(new_part, run_date)
@@ -205,7 +213,8 @@ def diff_columns(batch: DataFrame, history: DataFrame, spec: EntitySpec) -> Data
     current = open_versions(history.join(keys, key, "left_semi"), key)
     types = {f.name: f.dataType for f in batch.schema.fields}
     old = current.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_o_{c}") for c in spec.tracked])
-    joined = batch.join(old, batch[key] == old["_k"], "inner")
+    # Each value type reads this once more, so it is computed once.
+    joined = materialize(batch.join(old, batch[key] == old["_k"], "inner"))
     groups: dict[str, list[str]] = {}
     for c in spec.tracked:
         groups.setdefault(types[c].simpleString(), []).append(c)
@@ -237,19 +246,19 @@ def close_superseded_jobs(spark: SparkSession, tables_dir: str, run_date: dt.dat
     """Stored jobs history with the open version of each changed job ended on D-1; nothing appended."""
     batch, versions = _job_day(spark, tables_dir, run_date)
     labelled = detect_changes(batch, versions, "JOB_ID", specs.JOBS.tracked)
-    closures = labelled.where(F.col("CHANGE_TYPE") == "changed").select("JOB_ID", "_open_start")
+    closures = labelled.where(F.col("CHANGE_TYPE") == "changed").select("JOB_ID", "_open")
     return close_versions(versions, closures, "JOB_ID", run_date, drop_same_day=False)
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns the conformed batch and the stored history do not share (or type differently), per entity.
 
-    Only schemas are compared; no rows are read.
+    The stored side is what the table's files hold. Only schemas are compared; no rows are read.
     """
     rows = []
     for spec in (specs.JOBS, specs.PLACEMENTS):
         batch = conform(load(spark, tables_dir, spec.raw_table), spec)
-        stored = load(spark, tables_dir, spec.stored_table)
+        stored = as_stored(spark, tables_dir, spec.stored_table)
         rows += [(spec.name, c, side) for c, side in schema_differences(batch.schema, stored.schema, specs.VALIDITY)]
     return spark.createDataFrame(rows, "ENTITY string, COLUMN_NAME string, SIDE string")
 

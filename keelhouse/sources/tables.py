@@ -17,6 +17,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(name)).parquet(table_path(tables_dir, name))
 
 
+def as_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table with the columns and types that its files have, to compare them with the declared ones."""
+    return spark.read.parquet(table_path(tables_dir, name))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table written by this library, with a declared schema."""
     return spark.read.schema(schema).parquet(path)
