@@ -53,30 +53,6 @@ def byte_ranks(tokenizer_json: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return {bytes(byte_of[c] for c in k): v for k, v in vocab.items()}, special
 
 
-class TokenBytes(dict):
-    """Ids (little-endian 32-bit) of text parts that start at a space or line break, remembered up to ``limit``."""
-
-    def __init__(self, encoding: tiktoken.Encoding, limit: int = 300_000):
-        super().__init__()
-        self.encoding, self.limit = encoding, limit
-
-    def encode(self, text: str) -> bytes:
-        return np.asarray(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        ids = self[part] = self.encode(part if part[0] == "\n" else " " + part)
-        return ids
-
-    def of(self, text: str) -> bytes:
-        """Ids of a whole text. Texts of words with single spaces or line breaks between them come from the cache."""
-        if " ".join(text.split()) != text.replace("\n", " ") or not text:
-            return self.encode(text)
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return self["\n" + first][4:] + b"".join(map(self.__getitem__, rest))
-
-
 class Packer:
     """Places pieces (owner, start, ids, loss tokens) into sequences and yields them placed."""
 
@@ -143,10 +119,11 @@ def pack_documents(
 
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
         ranks, special = shared.value
-        ids_of = TokenBytes(tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special))
+        encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         packer = Packer(limits, TaskContext.get().partitionId() << 36)
         for key, text, *prompt in texts:
-            ids = ids_of.of((text or b"").decode("utf-8", "replace")) + end
+            found = encoding.encode_to_numpy((text or b"").decode("utf-8", "replace"), allowed_special="all")
+            ids = found.astype("<u4").tobytes() + end
             n = len(ids) // 4
             yield from packer.add((key, n), ids, n - (prompt[0] or 0 if prompt else 0))
         yield from packer.place()
