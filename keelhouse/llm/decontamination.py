@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelhouse.llm.texts import WordHashes, id_type, map_texts, saved, small_side, window_hashes
+from keelhouse.llm.texts import id_type, map_texts, saved, small_side, window_hashes, word_hashes
 
+# Punctuation that is no part of the word it stands next to.
 EDGES = b".,;:!?\"'()[]"
 
 
@@ -32,20 +33,6 @@ class Alignment:
     least: float = 0.5
 
 
-class PlainHashes(WordHashes):
-    """Hashes of words without the punctuation around them."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = super().__missing__(word.strip(EDGES))
-        self[word] = value
-        return value
-
-
-def plain_hashes(text: bytes | None, hashes: PlainHashes) -> np.ndarray:
-    """Hashes of a text's words in lower case."""
-    return hashes.of((text or b"").lower().split())
-
-
 def best_alignment(item: np.ndarray, passage: np.ndarray, scores: Alignment) -> tuple[int, int]:
     """The best local alignment's score and the position in the passage at which it ends."""
     slope = np.arange(len(passage) + 1) * scores.gap
@@ -80,7 +67,7 @@ def find_leaks(
 
 def leaks_of(items: list[tuple], docs: DataFrame, scores: Alignment, id_col: str, text_col: str, item_type: T.DataType, item_col: str) -> DataFrame:
     width, context = scores.seed_words, docs.sparkSession.sparkContext
-    words = [plain_hashes(text, PlainHashes()) for _, text in items]
+    words = [word_hashes(text, EDGES) for _, text in items]
     grams = [window_hashes(w, width) for w in words]
     every = context.broadcast(np.unique(np.concatenate([np.zeros(0, np.uint64), *grams])))
     short = context.broadcast(sorted({len(w) for w in words if 0 < len(w) < width}))
@@ -89,10 +76,10 @@ def leaks_of(items: list[tuple], docs: DataFrame, scores: Alignment, id_col: str
         return window_hashes(found, width) if len(found) >= width else found[:0]
 
     def count(texts: Iterator[tuple]) -> Iterator[tuple]:
-        hashes, known = PlainHashes(), every.value
+        known = every.value
         seen = np.zeros(len(known) + 1, np.int64)
         for _, text in texts:
-            grams = text_grams(plain_hashes(text, hashes))
+            grams = text_grams(word_hashes(text, EDGES))
             if len(known) and len(grams):
                 places = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                 seen[np.unique(places[known[places] == grams])] += 1
@@ -112,10 +99,9 @@ def leaks_of(items: list[tuple], docs: DataFrame, scores: Alignment, id_col: str
     shared = context.broadcast(([item for item, _ in items], words, names, [seeds[int(s)] for s in names]))
 
     def align(texts: Iterator[tuple]) -> Iterator[tuple]:
-        hashes = PlainHashes()
         ids, words, names, places = shared.value
         for key, text in texts:
-            own = plain_hashes(text, hashes)
+            own = word_hashes(text, EDGES)
             starts = defaultdict(set)
             for w in (width, *short.value):
                 own_grams = window_hashes(own, w) if len(own) >= w else own[:0]

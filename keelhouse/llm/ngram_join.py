@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelhouse.llm.texts import WordHashes, id_type, map_texts, saved, small_side, window_hashes
+from keelhouse.llm.texts import id_type, map_texts, saved, small_side, window_hashes, word_hashes
 
 # An n-gram that so many texts share goes to the end of the order. The order decides the cost of the join, never its
 # result, so only the most frequent of them are looked up.
@@ -62,9 +62,9 @@ class Similarity:
         return 100 * overlap >= self.percent * (a + b - overlap)
 
 
-def text_grams(text: bytes | None, hashes: WordHashes, words: int) -> np.ndarray:
+def text_grams(text: bytes | None, words: int) -> np.ndarray:
     """The sorted set of a text's n-gram hashes."""
-    grams = np.sort(window_hashes(hashes.of((text or b"").lower().split()), words))
+    grams = np.sort(window_hashes(word_hashes(text), words))
     return grams[np.append(True, grams[1:] != grams[:-1])] if len(grams) else grams
 
 
@@ -81,9 +81,9 @@ def common_grams(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
         yield from zip(grams[first[n > 1]].view(np.int64).tolist(), n[n > 1].tolist())
 
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
-        hashes, held, size = WordHashes(), [], 0
+        held, size = [], 0
         for _, text in texts:
-            held.append(text_grams(text, hashes, similarity.words))
+            held.append(text_grams(text, similarity.words))
             size += len(held[-1])
             if size > COUNTED_AT_ONCE:
                 yield from repeated(held)
@@ -104,10 +104,9 @@ def profiles_of(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
     shared = docs.sparkSession.sparkContext.broadcast(common_grams(docs, similarity, id_col, text_col))
 
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
-        hashes = WordHashes()
         common, magnitude = shared.value
         for key, text in texts:
-            grams = text_grams(text, hashes, similarity.words)
+            grams = text_grams(text, similarity.words)
             name, size, first = xxhash.xxh3_128_digest(grams.tobytes()), len(grams), grams
             if size and len(common):
                 at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
@@ -125,9 +124,8 @@ def gram_sets(docs: DataFrame, similarity: Similarity, id_col: str, text_col: st
     """Per text its n-gram hashes."""
 
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
-        hashes = WordHashes()
         for key, text in texts:
-            yield key, text_grams(text, hashes, similarity.words).view(np.int64)
+            yield key, text_grams(text, similarity.words).view(np.int64)
 
     schema = T.StructType([T.StructField("id", id_type(docs, id_col)), T.StructField("grams", T.ArrayType(T.LongType()))])
     return map_texts(docs, id_col, text_col, schema, rows)

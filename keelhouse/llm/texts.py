@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +95,63 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+# Random 64-bit values of the bytes, one for both cases of a letter, and the powers of an odd number that place them.
+BYTE_VALUES = np.random.default_rng(1).integers(1, 2**64, 256, np.uint64)
+BYTE_VALUES[ord("A") : ord("Z") + 1] = BYTE_VALUES[ord("a") : ord("z") + 1]
+WHITE_SPACE = b" \t\n\v\f\r"
+BASE = 0x9E3779B97F4A7C15 | 3
+BLOCK_BYTES = 1 << 20
+
+
+@lru_cache(8)
+def powers(base: int, count: int) -> np.ndarray:
+    """base**0 .. base**(count - 1), modulo 2**64."""
+    out = np.full(count, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+@lru_cache
+def is_one_of(chars: bytes) -> np.ndarray:
+    """Per byte whether it is in ``chars``."""
+    return np.isin(np.arange(256), list(chars))
+
+
+def word_hashes(text: bytes | None, edges: bytes = b"") -> np.ndarray:
+    """One 64-bit hash per word of a text: a run without ASCII white space, with A-Z in lower case.
+
+    Characters in ``edges`` are left out at both ends of a word. All words of a block of text are hashed together, as
+    differences of one running sum; a long text is cut into blocks at white space.
+    """
+    text = text or b""
+    if len(text) <= BLOCK_BYTES:
+        return _block_hashes(text, edges)
+    starts, gap = [0], re.compile(b"[ \t-\r]")
+    while cut := gap.search(text, starts[-1] + BLOCK_BYTES):
+        starts.append(cut.start())
+    return np.concatenate([_block_hashes(text[a:b], edges) for a, b in zip(starts, [*starts[1:], len(text)])])
+
+
+def _block_hashes(text: bytes, edges: bytes) -> np.ndarray:
+    codes = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(codes) + 2, bool)
+    np.logical_not(is_one_of(WHITE_SPACE)[codes], out=inside[1:-1])
+    bounds = np.flatnonzero(inside[1:] != inside[:-1])
+    first, last = bounds[::2], bounds[1::2]
+    if edges and len(first):
+        # Words that begin or end with an edge shrink to what lies between; a word of edges only becomes empty.
+        at_edge = is_one_of(edges)[codes]
+        cut = np.flatnonzero(at_edge[first] | at_edge[last - 1])
+        kept = np.concatenate([[-1], np.flatnonzero(~at_edge), [len(codes)]])
+        start = np.minimum(kept[np.searchsorted(kept, first[cut])], last[cut])
+        last[cut] = np.maximum(kept[np.searchsorted(kept, last[cut]) - 1] + 1, start)
+        first[cut] = start
+    size = 1 << max(12, len(codes).bit_length())
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[codes] * powers(BASE, size)[: len(codes)], out=sums[1:])
+    return mixed((sums[last] - sums[first]) * powers(pow(BASE, -1, 1 << 64), size)[first])
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """One 64-bit hash per window of ``width`` consecutive words; a shorter text is one window."""
     if not len(words):

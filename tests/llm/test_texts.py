@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from keelhouse.llm import texts as text_tools
 from keelhouse.llm import (
     decontamination, host_quality, language_id, ngram_join, private_data, quotation_linking, secret_scan, sequence_packing, token_counts, toxicity,
 )
@@ -147,3 +148,15 @@ def test_empty_table(spark, docs):
     none = docs.limit(0)
     assert ngram_join.link_texts(none).isEmpty() and secret_scan.scan_secrets(none).isEmpty() and private_data.find_private_data(none).isEmpty()
     assert host_quality.judge_documents(none).isEmpty() and decontamination.find_leaks(none, none.withColumnRenamed("doc_id", "item_id")).isEmpty()
+
+
+def test_word_hashes_tell_words_apart_as_splitting_does():
+    # Made-up words and odd white space.
+    text = b" One ONE, two\x0btwo... 'two' \xc3\x9f\x85 ... \"\" don't dont.\n" * 50
+    for edges in (b"", b".,'\""):
+        words = [w.strip(edges) if edges else w for w in text.lower().split()]
+        hashes = text_tools.word_hashes(text, edges).tolist()
+        assert len(hashes) == len(words) and len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+    assert len(text_tools.word_hashes(None)) == len(text_tools.word_hashes(b" \n")) == 0
+    long = text * (text_tools.BLOCK_BYTES // len(text) + 2)
+    assert (text_tools.word_hashes(long) == np.tile(text_tools.word_hashes(text), len(long) // len(text))).all()
