@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from keelhouse.llm.texts import id_type, map_texts
 
 WORD_MARK = "▁"
-PRE_TOKENS = re.compile(r" *[^ \n]+|\n| +")
+PRE_TOKENS = re.compile(r" *[^ \n]+|\n[^ \n]*| +")
 
 
 class Lengths(dict):
@@ -65,7 +65,7 @@ def text_length(text: str, lengths: Lengths) -> int:
     parts = text.replace("\n", " \n").split(" ")
     if "" not in parts:
         return sum(map(lengths.__getitem__, parts))
-    # Runs of spaces form pre-tokens of their own or with the next word.
+    # Runs of spaces form pre-tokens of their own or with the next word; a word after a line break keeps it.
     return sum(lengths[p[1:] if p[0] == " " and p[1:2] not in ("", " ") else p] for p in PRE_TOKENS.findall(" " + text))
 
 

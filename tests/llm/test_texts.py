@@ -51,6 +51,19 @@ def test_token_counts_equal_the_tokenizer(docs, texts):
     assert {g for g in got if g[0] is not None} == {(i, len((t or "").encode()), len(model.encode(t or ""))) for i, t in enumerate(texts)}
 
 
+def test_words_after_line_breaks_count_as_in_the_tokenizer():
+    """Made-up texts in which a word follows a line break, next to runs of spaces."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
+    lengths = token_counts.Lengths(model, token_counts.frequent_lengths(model), 100)
+    parts = ["hello", "x", "world", "\n", "\n\n", " ", "  ", " \n", "\nhello", "été"]
+    random = np.random.default_rng(5)
+    mixed = ["".join(parts[i] for i in random.integers(0, len(parts), 12)) for _ in range(500)]
+    for text in ["a \nhello", "hello x\n\nhello  world\nhello", " a\nhello", "a\nhello ", *mixed]:
+        assert token_counts.text_length(text, lengths) == len(model.encode(text)), repr(text)
+
+
 def test_packing_covers_every_id_once(docs, texts):
     import tokenizers
 
