@@ -1,13 +1,14 @@
 """Benchmark passages in training texts, also paraphrased or edited ones.
 
-Short word n-grams of the benchmark that are rare in the corpus are seeds: where a text holds one, the passage around
-it is aligned with the benchmark item (Smith-Waterman over words), and the alignment's score decides. Corpus counts
-cover all texts. The benchmark is broadcast in blocks of bounded size.
+A text is aligned with a benchmark item (Smith-Waterman over words) wherever it shares enough pairs of neighbouring words
+with it, and the alignment's score decides. How many pairs are enough follows from the scores: every passage that reaches
+the least score has them, however its edits are spread, so the search for pairs only saves work. The benchmark is
+broadcast in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelhouse.llm.texts import id_type, map_texts, saved, small_side, window_hashes, word_hashes
+from keelhouse.llm.texts import id_type, map_texts, mixed, saved, small_side, window_hashes, word_hashes
 
 # Punctuation that is no part of the word it stands next to.
 EDGES = b".,;:!?\"'()[]"
@@ -24,9 +25,12 @@ EDGES = b".,;:!?\"'()[]"
 
 @dataclass(frozen=True)
 class Alignment:
-    """Seed length, the scores of the alignment, and the least share of an item's best possible score."""
+    """The scores of the alignment, and the least share of an item's best possible score.
 
-    seed_words: int = 4
+    Items of fewer than ``whole_below`` words must occur whole.
+    """
+
+    whole_below: int = 4
     match: int = 2
     mismatch: int = -1
     gap: int = 1
@@ -46,6 +50,75 @@ def best_alignment(item: np.ndarray, passage: np.ndarray, scores: Alignment) ->
     return best, end
 
 
+def pair_hashes(words: np.ndarray, apart: int = 1) -> np.ndarray:
+    """One hash per two words that stand ``apart`` places from each other."""
+    return mixed(mixed(words[:-apart]) + words[apart:])
+
+
+def least_shared(words: int, scores: Alignment) -> tuple[int, int]:
+    """What every passage that reaches the least score has: pairs shared with an item of so many words, and its length.
+
+    A pair is two neighbouring words of the item that stand next to each other in the passage or around one more word.
+    Between two matched words without such a pair lies a lost word of the item, or two errors at least.
+    """
+    cost, shared, longest = min(-scores.mismatch, scores.gap), words, words
+    for matched in range(max(1, math.ceil(scores.least * words - 1e-9)), words + 1):
+        errors = math.floor(scores.match * (matched - scores.least * words) / cost + 1e-9)
+        lost = min(errors, words - matched)
+        shared = min(shared, matched - 1 - lost - (errors - lost) // 2)
+        longest = max(longest, matched + errors)
+    return max(1, shared), longest
+
+
+class Index:
+    """The pairs of the items' words, and where texts may hold an item."""
+
+    def __init__(self, words: list[np.ndarray], scores: Alignment):
+        long = [i for i, w in enumerate(words) if len(w) >= scores.whole_below]
+        pairs = [np.unique(pair_hashes(words[i]), return_counts=True) for i in long]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(p for p, _ in pairs)])
+        order = np.argsort(hashes, kind="stable")
+        self.names, self.first, self.held = np.unique(hashes[order], return_index=True, return_counts=True)
+        self.items = np.repeat(np.array(long, np.int64), [len(p) for p, _ in pairs])[order]
+        self.times = np.concatenate([np.zeros(0, np.int64), *(n for _, n in pairs)])[order]
+        self.needed, self.longest = np.array([least_shared(len(w), scores) for w in words], np.int64).reshape(-1, 2).T
+        self.whole: dict[int, dict[int, list[int]]] = {}
+        for i, w in enumerate(words):
+            if 0 < len(w) < scores.whole_below:
+                self.whole.setdefault(len(w), {}).setdefault(int(window_hashes(w, len(w))[0]), []).append(i)
+
+    def passages(self, text: np.ndarray) -> Iterator[tuple[int, list[list[int]]]]:
+        """Items and the passages (first word, end) of a text that may hold them."""
+        for width, known in self.whole.items():
+            grams = window_hashes(text, width) if len(text) >= width else text[:0]
+            for name in known.keys() & set(grams.tolist()):
+                at = int(np.argmax(grams == np.uint64(name)))
+                yield from ((item, [[at, at + width]]) for item in known[name])
+        if not len(self.names):
+            return
+        grams = np.concatenate([pair_hashes(text), pair_hashes(text, 2)])
+        names = np.minimum(np.searchsorted(self.names, grams), len(self.names) - 1)
+        hits = np.flatnonzero(self.names[names] == grams)
+        names = names[hits]
+        # One entry per shared pair and item that has it.
+        held = self.held[names]
+        entries = np.repeat(self.first[names] - np.cumsum(held) + held, held) + np.arange(held.sum())
+        items, times = self.items[entries], self.times[entries]
+        places = np.repeat(np.where(hits < len(text) - 1, hits, hits - len(text) + 1), held)
+        for item in np.flatnonzero(np.bincount(items, times, len(self.needed)) >= self.needed):
+            own, needed, longest = items == item, self.needed[item], self.longest[item]
+            at = np.sort(np.repeat(places[own], times[own]))
+            near = np.flatnonzero(at[needed - 1 :] - at[: len(at) - needed + 1] <= longest)
+            found: list[list[int]] = []
+            for first, last in zip(at[near].tolist(), at[near + needed - 1].tolist()):
+                if found and last - longest <= found[-1][1]:
+                    found[-1][1] = first + int(longest)
+                else:
+                    found.append([max(0, last - int(longest)), first + int(longest)])
+            if found:
+                yield int(item), found
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, scores: Alignment = Alignment(), id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", block_items: int = 20_000,
@@ -53,7 +126,7 @@ def find_leaks(
     """One row per text and benchmark item found in it: ids, score (1: a full copy), first_word and end_word.
 
     Items without a text or words match nothing, and neither do null or empty texts. Repeated rows repeat their
-    findings. Items shorter than a seed are one seed themselves.
+    findings. Items of a few words must occur whole.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("binary").alias("text")).filter("item IS NOT NULL AND text IS NOT NULL").distinct()
     blocks = max(1, -(-items.count() // block_items))
@@ -66,51 +139,15 @@ def find_leaks(
 
 
 def leaks_of(items: list[tuple], docs: DataFrame, scores: Alignment, id_col: str, text_col: str, item_type: T.DataType, item_col: str) -> DataFrame:
-    width, context = scores.seed_words, docs.sparkSession.sparkContext
     words = [word_hashes(text, EDGES) for _, text in items]
-    grams = [window_hashes(w, width) for w in words]
-    every = context.broadcast(np.unique(np.concatenate([np.zeros(0, np.uint64), *grams])))
-    short = context.broadcast(sorted({len(w) for w in words if 0 < len(w) < width}))
-
-    def text_grams(found: np.ndarray) -> np.ndarray:
-        return window_hashes(found, width) if len(found) >= width else found[:0]
-
-    def count(texts: Iterator[tuple]) -> Iterator[tuple]:
-        known = every.value
-        seen = np.zeros(len(known) + 1, np.int64)
-        for _, text in texts:
-            grams = text_grams(word_hashes(text, EDGES))
-            if len(known) and len(grams):
-                places = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-                seen[np.unique(places[known[places] == grams])] += 1
-        yield from ((int(i), int(seen[i])) for i in np.nonzero(seen)[0])
-
-    counted = map_texts(docs, id_col, text_col, T.StructType([T.StructField("gram", T.LongType()), T.StructField("n", T.LongType())]), count)
-    # One row per benchmark n-gram at most, in a block of bounded size.
-    frequency = np.zeros(len(every.value), np.int64)
-    for row in counted.groupBy("gram").agg(F.sum("n").alias("n")).collect():
-        frequency[row.gram] = row.n
-    seeds = defaultdict(list)
-    for i, own in enumerate(grams):
-        often = frequency[np.searchsorted(every.value, own)]
-        for place in np.nonzero(often <= np.median(often))[0] if len(own) else []:
-            seeds[int(own[place])].append((i, int(place)))
-    names = np.array(sorted(seeds), np.uint64)
-    shared = context.broadcast(([item for item, _ in items], words, names, [seeds[int(s)] for s in names]))
+    shared = docs.sparkSession.sparkContext.broadcast(([item for item, _ in items], words, Index(words, scores)))
 
     def align(texts: Iterator[tuple]) -> Iterator[tuple]:
-        ids, words, names, places = shared.value
+        ids, words, index = shared.value
         for key, text in texts:
             own = word_hashes(text, EDGES)
-            starts = defaultdict(set)
-            for w in (width, *short.value):
-                own_grams = window_hashes(own, w) if len(own) >= w else own[:0]
-                at = np.minimum(np.searchsorted(names, own_grams), max(0, len(names) - 1))
-                for p in np.nonzero(names[at] == own_grams)[0] if len(names) else []:
-                    for item, place in places[at[p]]:
-                        starts[item].add(int(p) - place)
-            for item, found in starts.items():
-                yield from ((key, ids[item], *leak) for leak in aligned(words[item], own, sorted(found), scores))
+            for item, passages in index.passages(own):
+                yield from ((key, ids[item], *leak) for leak in aligned(words[item], own, passages, scores))
 
     schema = T.StructType([
         T.StructField(id_col, id_type(docs, id_col)), T.StructField(item_col, item_type), T.StructField("score", T.DoubleType()),
@@ -119,15 +156,9 @@ def leaks_of(items: list[tuple], docs: DataFrame, scores: Alignment, id_col: str
     return map_texts(docs, id_col, text_col, schema, align)
 
 
-def aligned(item: np.ndarray, text: np.ndarray, starts: list[int], scores: Alignment) -> Iterator[tuple[float, int, int]]:
-    """The best alignment of an item among the passages of a text in which it may start, if its score is enough."""
-    slack, best = len(item) // 2 + 4, (0, 0, 0)
-    passages: list[list[int]] = []
-    for start in starts:
-        if passages and start - slack <= passages[-1][1]:
-            passages[-1][1] = start + len(item) + slack
-        else:
-            passages.append([max(0, start - slack), start + len(item) + slack])
+def aligned(item: np.ndarray, text: np.ndarray, passages: list[list[int]], scores: Alignment) -> Iterator[tuple[float, int, int]]:
+    """The best alignment of an item among some passages of a text, if its score is enough."""
+    best = 0, 0, 0
     for first, last in passages:
         score, end = best_alignment(item, text[first:last], scores)
         if score > best[0]:

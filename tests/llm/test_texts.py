@@ -137,6 +137,37 @@ def test_edited_benchmark_passage_is_found(spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.end_word) for r in leaks.collect()} == {(1, 7, 2, 42), (2, 7, 2, 42)}
 
 
+def test_heavily_edited_benchmark_passages_are_found(spark):
+    """Made-up copies with every 4th to 8th word replaced or a word put in, next to none or several exact copies."""
+    item = [f"q{i}" for i in range(40)]
+    edited = [" ".join(["lead", *("new" if i % n == n - 1 else w for i, w in enumerate(item))]) for n in range(4, 9)]
+    edited += [" ".join(f"{w} new" if i % n == n - 1 else w for i, w in enumerate(item)) for n in (2, 3)]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id LONG, text STRING")
+    for copies in (0, 5):
+        rows = list(enumerate([*edited, *[" ".join(item)] * copies, "q1 q2 q3 q4 q5 and nothing else"]))
+        leaks = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id LONG, text STRING"), benchmark)
+        assert sorted(r.doc_id for r in leaks.collect()) == list(range(len(edited) + copies))
+
+
+def test_no_passage_with_enough_score_is_passed_over():
+    """Random edits of random made-up items, against an alignment with every text."""
+    random, scores, found = np.random.default_rng(11), decontamination.Alignment(), 0
+    items = [random.integers(0, 60, n).astype(np.uint64) for n in random.integers(4, 45, 40)]
+    index = decontamination.Index(items, scores)
+    for _ in range(400):
+        text = random.integers(0, 60, 30).tolist()
+        rate = random.uniform(0, 0.7)
+        for word in items[random.integers(len(items))].tolist():
+            edit = random.integers(3) if random.random() < rate else 3
+            text += [[1000], [], [word, 1000], [word]][edit]
+        text = np.array(text, np.uint64)
+        got = {i for i, passages in index.passages(text) for _ in decontamination.aligned(items[i], text, passages, scores)}
+        want = {i for i, w in enumerate(items) if decontamination.best_alignment(w, text, scores)[0] >= scores.least * scores.match * len(w)}
+        assert got == want
+        found += len(want)
+    assert found > 200
+
+
 def test_learned_models_on_odd_texts(docs):
     languages = language_id.fit([("the cat and the dog " * 5, "en"), ("le chat et le chien " * 5, "fr")] * 5)
     labelled = {r.doc_id: r.lang_pred for r in language_id.label_texts(docs, languages).collect()}
