@@ -24,28 +24,35 @@ LENGTH, DECAY = 3, 0.6
 POWER = 4
 # Longer words are compared in overlapping parts of this many bytes.
 PART = 32
+# Kernel values that a worker remembers.
+REMEMBERED = 30_000_000
 EDGES = b".,;:!?\"'()[]{}<>|#*$%&"
 
 
 def string_kernel(words: Sequence[bytes], landmarks: Sequence[bytes]) -> np.ndarray:
     """Gap-weighted common subsequences of LENGTH letters, for each word and landmark."""
     width, most = max(map(len, words)), max(map(len, landmarks))
-    s = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(len(words), width)
-    t = np.frombuffer(b"".join(w.ljust(most, b"\1") for w in landmarks), np.uint8).reshape(len(landmarks), most)
-    shape = (len(words), len(landmarks))
-    total = np.zeros(shape, np.float32)
+    # Longest landmarks first: those that reach letter j are the first reach[j].
+    order = sorted(range(len(landmarks)), key=lambda k: -len(landmarks[k]))
+    reach = [sum(len(t) > j for t in landmarks) for j in range(most)]
+    s = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(len(words), width).T
+    t = np.frombuffer(b"".join(landmarks[k].ljust(most, b"\1") for k in order), np.uint8).reshape(len(landmarks), most)
+    total = np.zeros((len(landmarks), len(words)), np.float32)
     # part[i][j]: weighted common subsequences of i letters in the word so far and the landmark's first j letters.
-    part = [[np.ones(shape, np.float32) if i == 0 else np.zeros(shape, np.float32) for _ in range(most + 1)] for i in range(LENGTH)]
+    rows = [len(landmarks), *reach]
+    part = [[np.full((n, len(words)), i == 0, np.float32) for n in rows] for i in range(LENGTH)]
     for a in range(width):
-        same = [(s[:, a, None] == t[:, j]).astype(np.float32) * np.float32(DECAY**2) for j in range(most)]
-        for j in range(most):
-            total += same[j] * part[LENGTH - 1][j]
+        same = [(t[:n, j, None] == s[a]).astype(np.float32) * np.float32(DECAY**2) for j, n in enumerate(reach)]
+        for j, n in enumerate(reach):
+            total[:n] += same[j] * part[LENGTH - 1][j][:n]
         for i in range(LENGTH - 1, 0, -1):
-            run = np.zeros(shape, np.float32)
-            for j in range(most):
-                run = run * np.float32(DECAY) + same[j] * part[i - 1][j]
+            run = np.zeros(total.shape, np.float32)
+            for j, n in enumerate(reach):
+                run = run[:n] * np.float32(DECAY) + same[j] * part[i - 1][j][:n]
                 part[i][j + 1] = part[i][j + 1] * np.float32(DECAY) + run
-    return total
+    out = np.empty((len(words), len(landmarks)), np.float32)
+    out[:, order] = total.T
+    return out
 
 
 @dataclass
@@ -64,19 +71,23 @@ class Model:
 
 
 class Closeness:
-    """How close words are to the landmarks (1: the landmark itself), remembered for up to ``limit`` words."""
+    """How close words are to the landmarks (1: the landmark itself), remembered for up to ``limit`` words.
+
+    With many landmarks fewer words are remembered, so that memory stays bounded.
+    """
 
     def __init__(self, landmarks: list[bytes], self_kernel: np.ndarray, limit: int = 300_000):
-        self.landmarks, self.self_kernel, self.limit = landmarks, self_kernel, limit
+        self.landmarks, self.self_kernel, self.limit = landmarks, self_kernel, min(limit, REMEMBERED // len(landmarks) + 1)
         self.rows: dict[bytes, int] = {}
-        self.values = np.zeros((limit, len(landmarks)), np.float32)
+        self.values = np.zeros((self.limit, len(landmarks)), np.float32)
 
     def of_new(self, words: list[bytes]) -> np.ndarray:
         out = np.zeros((len(words), len(self.landmarks)), np.float32)
         # Parts of like length are compared together, then those of one word are brought together again.
         parts = sorted((len(w[i : i + PART]), k, w[i : i + PART]) for k, w in enumerate(words) for i in range(0, max(1, len(w) - PART // 2), PART // 2))
-        for start in range(0, len(parts), 2048):
-            _, owners, some = zip(*parts[start : start + 2048])
+        block = max(64, 40_000 // len(self.landmarks))
+        for start in range(0, len(parts), block):
+            _, owners, some = zip(*parts[start : start + block])
             close = np.minimum(string_kernel([p or b"\0" for p in some], self.landmarks) / self.self_kernel, 1) ** POWER
             order = np.argsort(owners, kind="stable")
             owners, first = np.unique(np.array(owners)[order], return_index=True)
@@ -108,15 +119,49 @@ def plain_words(text: bytes | None) -> list[bytes]:
     return list({w.strip(EDGES) for w in set((text or b"").lower().split())} - {b""})
 
 
-def pick_landmarks(texts: Sequence[list[bytes]], toxic: np.ndarray, telling: int = 16, common: int = 4) -> list[bytes]:
-    """Words that mark toxic texts and occur in a twentieth of them at least, and some of the most common words."""
-    inside, outside = Counter(), Counter()
+def telling_words(texts: Sequence[list[bytes]], toxic: np.ndarray, least: int = 3, chance: float = 0.1) -> list[bytes]:
+    """Words found in toxic texts more often than chance explains, the most telling first.
+
+    Copies of a text count once. ``chance`` is the share of the words returned that may be there by chance; the more
+    telling words a sample has, the less often each of them must occur, down to ``least`` texts.
+    """
+    distinct: dict[frozenset[bytes], bool] = {}
     for words, label in zip(texts, toxic):
+        key = frozenset(words)
+        distinct[key] = distinct.get(key, False) or bool(label)
+    inside, outside = Counter(), Counter()
+    for words, label in distinct.items():
         (inside if label else outside).update(words)
-    n_in, n_out = max(1, toxic.sum()), max(1, (~toxic).sum())
-    weight = {w: n * np.log((n / n_in) / ((outside[w] + 1) / n_out)) for w, n in inside.items() if n >= max(3, n_in / 20) and len(w) >= LENGTH}
-    usual = [w for w, _ in outside.most_common() if len(w) >= LENGTH][:common]
-    return sorted(set(sorted(weight, key=lambda w: (-weight[w], w))[:telling] + usual)) or [b"\1\1\1"]
+    usual = sum(distinct.values()) / max(1, len(distinct))
+    tried = [w for w, n in inside.items() if n >= least and len(w) >= LENGTH]
+    if not tried or usual == 1:
+        return sorted(tried, key=lambda w: (-inside[w], w))
+    n_in, n_out = (np.array([count[w] for w in tried], float) for count in (inside, outside))
+    share = n_in / (n_in + n_out)
+    # Chernoff's bound on the chance of so many toxic texts among those with the word, as a negative logarithm.
+    evidence = n_in * np.log(share / usual) + n_out * np.log(np.maximum(1 - share, 1e-300) / (1 - usual))
+    evidence[share <= usual] = 0
+    order = sorted(range(len(tried)), key=lambda k: (-evidence[k], tried[k]))
+    enough = np.flatnonzero(evidence[order] >= np.log(len(tried) / (chance * np.arange(1, len(tried) + 1))))
+    return [tried[k] for k in order[: enough[-1] + 1 if len(enough) else 0]]
+
+
+def pick_landmarks(texts: Sequence[list[bytes]], toxic: np.ndarray, common: int = 4, near: float = 0.3) -> list[bytes]:
+    """Words that cover all telling words of the texts, and some of the most common words.
+
+    A telling word is covered by a landmark that it is closer to than ``near``, as forms of one word are.
+    """
+    telling = list(dict.fromkeys(w[:PART] for w in telling_words(texts, toxic)))
+    chosen: list[bytes] = []
+    if telling:
+        own = np.array([string_kernel([w], [w])[0, 0] for w in telling])
+        covered = np.zeros(len(telling), bool)
+        for k, word in enumerate(telling):
+            if not covered[k]:
+                chosen.append(word)
+                covered |= (string_kernel(telling, [word])[:, 0] / np.sqrt(own * own[k])) ** POWER > near
+    outside = Counter(w for words, label in zip(texts, toxic) if not label for w in words if len(w) >= LENGTH)
+    return sorted({*chosen, *(w[:PART] for w, _ in outside.most_common(common))}) or [b"\1\1\1"]
 
 
 def logistic_scale(margin: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

@@ -180,6 +180,20 @@ def test_learned_models_on_odd_texts(docs):
     assert toxicity.score_texts(docs, model).count() == docs.count()
 
 
+def test_every_insult_stays_a_landmark():
+    """Made-up insults: forty different ones, each in a fortieth of the toxic texts, next to many copies of one toxic text."""
+    random = np.random.default_rng(2)
+    insults = ["".join(map(chr, random.integers(97, 123, 8))).encode() for _ in range(40)]
+    plain = [b"w%d" % i for i in range(100, 400)]
+    some = lambda: [plain[i] for i in random.choice(300, 12, replace=False)]
+    toxic = [[*some(), insults[i % 40]] for i in range(400)]
+    clean = [some() for _ in range(1600)]
+    for copies in (0, 250):
+        texts = [*toxic, *[toxic[0]] * copies, *clean]
+        landmarks = toxicity.pick_landmarks(texts, np.arange(len(texts)) < 400 + copies)
+        assert set(insults) <= set(landmarks) and len(landmarks) < 60
+
+
 def test_replies_follow_their_quotes(spark):
     """A made-up conversation: the last message answers the first."""
     rows = [(1, 0, "Hello  there"), (1, 1, "> hello there\nHi"), (1, 2, "> > Hello there\n> Hi\nFine"), (1, 3, "> Hello\n> there\nLate"), (1, 4, None)]
