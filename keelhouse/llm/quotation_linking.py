@@ -1,15 +1,16 @@
 """Reply order of messages from what they quote.
 
-A message's quoted lines start with one mark per level. Runs of lines of one level are passages; the outermost quoted
-passage repeats the message that was answered. Its normalised text is hashed and joined to the messages of the same
-conversation by the hash of their own, unquoted text. Following these links gives each message its place in the reply
-order. Everything runs as built-in functions, and a conversation is never gathered in one place.
+A message's quoted lines start with one mark per level. Runs of lines of one level are passages. Each passage, its
+paragraphs and its lines are hashed and joined to the same parts of what earlier messages of the conversation say
+themselves, so partial quotes and answers between quoted lines are linked too. Following these links gives each message
+its place in the reply order. Everything runs as built-in functions, and a conversation is never gathered in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelhouse.llm.texts import saved
 
@@ -30,17 +31,53 @@ def passage(lines: Column, level: int) -> Column:
     return F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["content"]), "\n")
 
 
-def passage_key(text: Column) -> Column:
-    """A hash of the words of a passage in lower case, so that wrapping and spacing do not matter; null without words."""
-    words = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-    return F.when(F.length(words) > 0, F.sha2(words.cast("binary"), 256))
+def run_starts(lines: Column) -> Column:
+    """Positions at which the quote level changes."""
+    return F.filter(F.transform(lines, lambda x, i: F.when((i == 0) | (x["level"] != F.get(lines, i - 1)["level"]), i)), lambda i: i.isNotNull())
+
+
+def parts(lines: Column, starts: Column) -> Column:
+    """Level, key and length of every run of lines, of its paragraphs and lines, and of all lines of level 0 and 1.
+
+    The key is a hash of the words in lower case, so that wrapping and spacing do not matter. Parts without words are left out.
+    """
+    def units(start: Column, k: Column) -> Column:
+        run = F.slice(lines, start + 1, F.coalesce(F.get(starts, k + 1), F.size(lines)) - start)
+        text = F.array_join(F.transform(run, lambda x: x["content"]), "\n")
+        every = F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.transform(run, lambda x: x["content"]))
+        return F.transform(every, lambda t: F.struct(F.get(lines, start)["level"].alias("level"), t.alias("text")))
+
+    whole = F.array(*(F.struct(F.lit(n).alias("level"), passage(lines, n).alias("text")) for n in (0, 1)))
+    plain = F.transform(F.concat(whole, F.flatten(F.transform(starts, units))), lambda u: F.struct(u["level"].alias("level"), F.trim(F.regexp_replace(F.lower(u["text"]), r"\s+", " ")).alias("words")))
+    worded = F.filter(F.array_distinct(plain), lambda u: F.length(u["words"]) > 0)
+    return F.transform(worded, lambda u: F.struct(u["level"].alias("level"), F.xxhash64(u["words"]).alias("key"), F.length(u["words"]).alias("size")))
+
+
+def latest_writers(found: DataFrame) -> DataFrame:
+    """Per quoted part the latest earlier message that wrote it.
+
+    Messages are ordered within short stretches of a conversation, then the stretches, so that a part that occurs in
+    very many messages is neither paired with each of them nor ordered in one task.
+    """
+    numbered = isinstance(found.schema["place"].dataType, (T.NumericType, T.TimestampType))
+    found = found.withColumn("stretch", F.coalesce(F.floor(F.col("place").cast("double") / 64), F.lit(0)) if numbered else F.lit(0))
+    group = ["conversation", "key"]
+    # One row per message and part: its own row is left out by looking one row back.
+    rows = found.groupBy(*group, "stretch", "place").agg(F.max(F.when(F.col("level") == 0, F.col("place"))).alias("wrote"), F.min(F.when(F.col("level") > 0, F.col("level"))).alias("level"), F.max("size").alias("size"))
+    before = Window.partitionBy(*group, "stretch").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    near = rows.withColumn("near", F.last("wrote", ignorenulls=True).over(before))
+    earlier = Window.partitionBy(*group).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    far = rows.groupBy(*group, "stretch").agg(F.max("wrote").alias("last")).withColumn("far", F.last("last", ignorenulls=True).over(earlier)).filter("far IS NOT NULL")
+    quoted = near.filter("level IS NOT NULL").join(far.drop("last"), [*group, "stretch"], "left")
+    return quoted.select("conversation", "place", "level", "size", F.coalesce("near", "far").alias("parent")).filter("parent IS NOT NULL")
 
 
 def link_quotes(messages: DataFrame, conversation_col: str = "conv_id", order_col: str = "turn", text_col: str = "text") -> DataFrame:
     """Each row of ``messages`` with its text free of quotes, and parent, root and depth in the reply order.
 
-    parent is the order value of the message answered: the latest earlier message of the conversation whose own text
-    was quoted at the first level. Messages that quote nothing known start a thread of their own (parent null,
+    parent is the order value of the message answered: the earlier message of the conversation from which the longest
+    part was quoted at the first level, the latest one if several wrote it. Deeper levels count where no message quoted
+    at a lower one is known. Messages that quote nothing known start a thread of their own (parent null,
     depth 0). Sorting by conversation, root, depth and order gives the reply order. A null text stays null; repeated
     rows get the same place.
     """
@@ -48,12 +85,11 @@ def link_quotes(messages: DataFrame, conversation_col: str = "conv_id", order_co
     parsed = messages.select(
         F.col(conversation_col).alias("conversation"), F.col(order_col).alias("place"), F.struct(F.lit(True), *others).alias("rest"), quote_lines(F.col(text_col)).alias("lines"),
     )
-    own = parsed.select("conversation", "place", "rest", passage(F.col("lines"), 0).alias("own"), passage_key(passage(F.col("lines"), 1)).alias("quoted"))
-    own = own.withColumn("key", passage_key(F.col("own")))
-    quotes = own.filter("quoted IS NOT NULL").select("conversation", "place", F.col("quoted").alias("key")).distinct()
-    written = own.filter("key IS NOT NULL").select("conversation", "key", F.col("place").alias("parent")).distinct()
-    # A text written several times in a conversation: the latest one before the reply was meant.
-    links = quotes.join(written, ["conversation", "key"]).filter("parent < place").groupBy("conversation", "place").agg(F.max("parent").alias("parent"))
+    own = parsed.select("conversation", "place", "rest", passage(F.col("lines"), 0).alias("own"))
+    cut = parsed.select("conversation", "place", "lines", run_starts(F.col("lines")).alias("starts"))
+    found = cut.select("conversation", "place", F.inline(parts(F.col("lines"), F.col("starts"))))
+    best = F.max(F.struct(-F.col("level"), "size", "parent"))["parent"]
+    links = latest_writers(found).groupBy("conversation", "place").agg(best.alias("parent"))
     placed = reply_places(saved(links, "quote-links"))
     out = own.join(placed, ["conversation", "place"], "left")
     return out.select(

@@ -202,6 +202,17 @@ def test_replies_follow_their_quotes(spark):
         (0, None, 0, 0, "Hello  there"), (1, 0, 0, 1, "Hi"), (2, 1, 0, 2, "Fine"), (3, 0, 0, 1, "Late"), (4, None, 4, 0, None)}
 
 
+def test_partial_and_interleaved_quotes_are_linked(spark):
+    """A made-up conversation: parts of messages are quoted, with answers between them; message 5 answers a lost one."""
+    rows = [
+        (0, "First point\nmore of it\n\nSecond point"), (1, "Another matter altogether"), (2, "> second point\nAgreed"),
+        (3, "> First point\n> more of it\nYes\n> Second point\nNo"), (4, "> Another matter altogether\nOne\n> Agreed\nTwo"),
+        (5, "> > Another matter altogether\n> a lost answer\nThree"), (200, "> First point more of it\nLate"), (201, "> never said\nFour"),
+    ]
+    out = quotation_linking.link_quotes(spark.createDataFrame([(1, *r) for r in rows], "conv_id LONG, turn LONG, text STRING")).collect()
+    assert {r.turn: r.parent for r in out} == {0: None, 1: None, 2: 0, 3: 0, 4: 1, 5: 1, 200: 0, 201: None}
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     assert ngram_join.link_texts(none).isEmpty() and secret_scan.scan_secrets(none).isEmpty() and private_data.find_private_data(none).isEmpty()
