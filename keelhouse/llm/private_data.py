@@ -1,8 +1,8 @@
 """Personal data in texts, and the words that give it away.
 
-Addresses and numbers are found by pattern. Words near them can reveal them too: the corpus tells how strongly. A
-word's disclosure of an entity is the pointwise information between the two, in bits, and the share of the word's
-documents in which it stands near that entity. Words that reach both thresholds are treated as personal data wherever
+Addresses and numbers are found by pattern. Words in the same texts can reveal them too: the corpus tells how strongly.
+A word's disclosure of an entity is the pointwise information between the two, in bits, and the share of the word's
+texts that hold that entity. Words that reach both thresholds are treated as personal data wherever
 they occur. Everything runs as built-in functions.
 """
 
@@ -49,33 +49,32 @@ TERM = r"[^\p{L}\p{N}]+"
 
 @dataclass(frozen=True)
 class Disclosure:
-    """When a word gives an entity away, and how far from an entity words count as near it."""
+    """When a word gives an entity away, and in how many texts both must occur."""
 
     bits: float = 4.0
     share: float = 0.5
     contexts: int = 3
-    characters: int = 60
 
 
 def revealing_terms(found: DataFrame, limits: Disclosure) -> DataFrame:
-    """Words (lower case, four letters or digits and more) that disclose an entity, with their bits.
+    """Words (lower case) that disclose an entity, with their bits.
 
-    ``found`` has id, text and spans. Equal surroundings count once, so copies of a text are no evidence. A word's
-    documents are counted over the whole corpus, for the words that stand near an entity often enough.
+    ``found`` has text and spans. Equal texts count once, so copies are no evidence, and words inside an entity are no
+    words of the text. Pairs are counted only for entities that occur in enough texts to be disclosed.
     """
-    near = found.filter(F.size("spans") > 0).select("text", F.explode("spans").alias("span"))
-    at, width = F.col("span.start"), limits.characters
-    before = F.substring("text", F.greatest(at - width + 1, F.lit(1)).cast("int"), F.least(at, F.lit(width)).cast("int"))
-    after = F.substring("text", (F.col("span.end") + 1).cast("int"), F.lit(width))
-    around = near.select(F.xxhash64("span.kind", "span.value").alias("entity"), F.lower(F.concat_ws(" ", before, after)).alias("around")).distinct()
-    terms = around.select("entity", F.explode(F.array_distinct(F.split("around", TERM))).alias("term")).filter(F.length("term") >= 4)
-    together = saved(terms.groupBy("term", "entity").agg(F.count("*").alias("together")).filter(F.col("together") >= limits.contexts), "terms-near-entities")
+    words = F.array_remove(F.array_distinct(F.split(F.lower(masked(F.col("text"), F.col("spans"), lambda kind: F.lit(" "))), TERM)), "")
+    found = found.select("spans", F.xxhash64("text").alias("copy"), words.alias("words"))
+    entities = F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["kind"], s["value"])))
+    holders = found.filter(F.size("spans") > 0).select("copy", F.explode(entities).alias("entity")).distinct()
+    seen = small_side(saved(holders.groupBy("entity").agg(F.count("*").alias("seen")).filter(F.col("seen") >= limits.contexts), "repeated-entities"))
+    near = found.filter(F.size("spans") > 0).select("copy", "words", F.explode(entities).alias("entity")).join(seen.select("entity"), "entity", "left_semi")
+    texts = near.groupBy("copy").agg(F.first("words").alias("words"), F.collect_set("entity").alias("entities"))
+    pairs = texts.select("words", F.explode("entities").alias("entity")).select("entity", F.explode("words").alias("term"))
+    together = saved(pairs.groupBy("term", "entity").agg(F.count("*").alias("together")).filter(F.col("together") >= limits.contexts), "terms-with-entities")
     wanted = small_side(saved(together.select("term").distinct(), "terms-to-count"))
-    words = found.select(F.explode(F.array_distinct(F.split(F.lower("text"), TERM))).alias("term"))
-    documents = words.join(wanted, "term", "left_semi").groupBy("term").agg(F.count("*").alias("documents"))
-    seen = around.groupBy("entity").agg(F.count("*").alias("seen"))
-    all_texts = found.agg(F.count("*").alias("texts"))
-    share = F.col("together") / F.greatest("documents", "together")
+    documents = found.select("copy", F.explode("words").alias("term")).join(wanted, "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("documents"))
+    all_texts = found.select("copy").distinct().agg(F.count("*").alias("texts"))
+    share = F.col("together") / F.col("documents")
     scored = together.join(documents, "term").join(seen, "entity").join(F.broadcast(all_texts))
     scored = scored.withColumn("share", share).withColumn("bits", F.log2(share * F.col("texts") / F.col("seen")))
     return scored.filter((F.col("share") >= limits.share) & (F.col("bits") >= limits.bits)).groupBy("term").agg(F.max("bits").alias("bits"))

@@ -74,13 +74,13 @@ def span_text(spans: Column, kinds: Sequence[str] | None = None) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets; a span inside an earlier one goes with it."""
+def masked(text: Column, spans: Column, mark: Callable[[Column], Column] = lambda kind: F.concat(F.lit("<"), F.upper(kind), F.lit(">"))) -> Column:
+    """The text with each span replaced by a mark, its kind in angle brackets; a span inside an earlier one goes with it."""
     begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
 
     def step(done: Column, span: Column) -> Column:
         before = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        new = F.struct(span["end"].alias("at"), F.concat(done["out"], before, F.lit("<"), F.upper(span["kind"]), F.lit(">")).alias("out"))
+        new = F.struct(span["end"].alias("at"), F.concat(done["out"], before, mark(span["kind"])).alias("out"))
         return F.when(span["start"] < done["at"], F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["out"].alias("out"))).otherwise(new)
 
     rest = lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))

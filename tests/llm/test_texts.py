@@ -129,6 +129,16 @@ def test_words_that_reveal_an_entity_are_found(spark):
     assert private_data.sanitised(found).filter("text LIKE '%zebulon%' OR text LIKE '%z@example%'").isEmpty()
 
 
+def test_short_names_far_from_an_address_are_found(spark):
+    """Made-up messages: a three-letter name in the greeting, its address in the signature; copies are no evidence."""
+    filler = " ".join(["plain words"] * 20)
+    rows = [(i, f"Dear Kim, note{i} {filler} about item{i} k@example.com") for i in range(6)] + [(6, f"Dear Bob {filler} b@example.com")] * 9
+    rows += [(i, f"Dear all, {filler} about item{i}") for i in range(7, 200)]
+    found = private_data.find_private_data(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
+    terms = [s.value for r in found.collect() for s in r.spans if s.kind == "term"]
+    assert terms == ["Kim"] * 6
+
+
 def test_edited_benchmark_passage_is_found(spark):
     item = " ".join(f"q{i}" for i in range(40))
     edited = " ".join("new" if i % 9 == 4 else f"q{i}" for i in range(40))
