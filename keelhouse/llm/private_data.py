@@ -94,11 +94,12 @@ def find_private_data(docs: DataFrame, limits: Disclosure = Disclosure(), id_col
 
 
 def with_terms(found: DataFrame, terms: DataFrame) -> DataFrame:
-    """Adds the spans of the given terms to the texts that hold one."""
-    words = found.select("id", F.explode(F.array_distinct(F.split(F.lower("text"), TERM))).alias("term"))
-    held = words.join(terms, "term").groupBy("id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    """Adds the spans of the given terms to the texts that hold one. Terms return to texts by a hash of the text."""
+    found = found.withColumn("copy", F.xxhash64("text"))
+    words = found.select("copy", F.explode(F.array_distinct(F.split(F.lower("text"), TERM))).alias("term"))
+    held = words.join(terms, "term").groupBy("copy").agg(F.array_sort(F.collect_set("term")).alias("terms"))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    joined = found.join(small_side(saved(held, "texts-with-terms")), "id", "left")
+    joined = found.join(small_side(saved(held, "texts-with-terms")), "copy", "left")
     matches = F.regexp_extract_all("text", pattern, F.lit(0))
     parts = F.arrays_zip(F.split("text", pattern, -1).alias("before"), matches.alias("match"))
     begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
@@ -110,7 +111,7 @@ def with_terms(found: DataFrame, terms: DataFrame) -> DataFrame:
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     more = F.aggregate(F.filter(parts, lambda x: x["match"].isNotNull()), begin, step)["spans"]
-    return joined.withColumn("spans", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", more)))).drop("terms")
+    return joined.withColumn("spans", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", more)))).drop("terms", "copy")
 
 
 def sanitised(found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -129,6 +129,13 @@ def test_words_that_reveal_an_entity_are_found(spark):
     assert private_data.sanitised(found).filter("text LIKE '%zebulon%' OR text LIKE '%z@example%'").isEmpty()
 
 
+def test_revealing_words_are_found_without_an_id(spark):
+    """Made-up messages, none with an id."""
+    rows = [(None, f"note{i} from zebulon <z@example.com>") for i in range(6)] + [(None, f"plain text {i}") for i in range(200)]
+    found = private_data.find_private_data(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
+    assert found.count() == 206 and found.filter("exists(spans, s -> s.value = 'zebulon')").count() == 6
+
+
 def test_short_names_far_from_an_address_are_found(spark):
     """Made-up messages: a three-letter name in the greeting, its address in the signature; copies are no evidence."""
     filler = " ".join(["plain words"] * 20)
