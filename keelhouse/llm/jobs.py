@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelhouse.llm import (
-    decontamination, host_quality, language_id, ngram_join, private_data, secret_scan, sequence_packing, spans, token_counts, toxicity,
+    decontamination, host_quality, language_id, ngram_join, private_data, secret_scan, sequence_packing, sharding, spans, token_counts,
+    toxicity,
 )
 from keelhouse.llm.texts import hash_bucket
 
@@ -84,3 +85,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal bytes."""
+    placed = sharding.shard_documents(table(spark, tables_dir, "documents"), shards=40)
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    return placed.select("doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
