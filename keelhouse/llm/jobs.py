@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelhouse.llm import (
-    decontamination, host_quality, language_id, ngram_join, private_data, secret_scan, sequence_packing, sharding, spans, token_counts,
-    toxicity,
+    decontamination, host_quality, language_id, ngram_join, private_data, secret_scan, sequence_packing, sharding, spans, token_alignment,
+    token_counts, toxicity,
 )
 from keelhouse.llm.texts import hash_bucket
 
@@ -92,3 +92,10 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = sharding.shard_documents(table(spark, tables_dir, "documents"), shards=40)
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     return placed.select("doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how usual these links are."""
+    aligned = token_alignment.align_documents(table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")

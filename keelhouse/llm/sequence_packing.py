@@ -10,6 +10,7 @@ Each task packs the texts it reads, so nothing is shuffled; a task leaves one pa
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from keelhouse.llm.texts import id_type, map_texts
 
 # How the byte-level tokenizer cuts a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the pattern means it, in runs that are too long for its look-ahead.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,26 @@ def byte_ranks(tokenizer_json: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return {bytes(byte_of[c] for c in k): v for k, v in vocab.items()}, special
 
 
+def byte_encoding(ranks: dict[bytes, int], special: dict[str, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str, special: bool = False) -> np.ndarray:
+    """Ids of a whole text; ``special`` tells whether special strings in it become their own ids.
+
+    The split pattern looks ahead of a run of white space and gives up on a very long one, so such runs are cut by hand:
+    all but the last character of a run before a word is one part, as in the pattern.
+    """
+    allowed, found, start = "all" if special else set(), [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        found.append(encoding.encode_to_numpy(text[start : run.start()], allowed_special=allowed, disallowed_special=()))
+        found.append(np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32))
+        start = end
+    last = encoding.encode_to_numpy(text[start:], allowed_special=allowed, disallowed_special=())
+    return np.concatenate([*found, last]) if found else last
+
+
 class Packer:
     """Places pieces (owner, start, ids, loss tokens) into sequences and yields them placed."""
 
@@ -119,10 +142,10 @@ def pack_documents(
 
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
         ranks, special = shared.value
-        encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        encoding = byte_encoding(ranks, special)
         packer = Packer(limits, TaskContext.get().partitionId() << 36)
         for key, text, *prompt in texts:
-            found = encoding.encode_to_numpy((text or b"").decode("utf-8", "replace"), allowed_special="all")
+            found = encode_text(encoding, (text or b"").decode("utf-8", "replace"), special=True)
             ids = found.astype("<u4").tobytes() + end
             n = len(ids) // 4
             yield from packer.add((key, n), ids, n - (prompt[0] or 0 if prompt else 0))

@@ -51,6 +51,17 @@ def test_token_counts_equal_the_tokenizer(docs, texts):
     assert {g for g in got if g[0] is not None} == {(i, len((t or "").encode()), len(model.encode(t or ""))) for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("text", [" " * 1_200_000 + "x", "a" + "\n" * 300_000 + " b" + " " * 100_001, "." * 1_000_000, "a" * 1_000_000])
+def test_very_long_runs_are_encoded_as_by_the_tokenizer(text):
+    """Made-up texts that are one long run of a character."""
+    from tokenizers import Tokenizer
+
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoding = sequence_packing.byte_encoding(*sequence_packing.byte_ranks(file.read()))
+    expected = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert sequence_packing.encode_text(encoding, text, special=True).tolist() == expected
+
+
 def test_words_after_line_breaks_count_as_in_the_tokenizer():
     """Made-up texts in which a word follows a line break, next to runs of spaces."""
     import sentencepiece
