@@ -353,3 +353,51 @@ def audit_history(history: DataFrame, key: str) -> DataFrame:
     gap = pairs.where(F.col(EFFECTIVE) > F.date_add(F.col("_prev_end"), 1)).select(
         key, F.lit("gap").alias("FAULT"), EFFECTIVE, END)
     return dup.unionByName(inverted).unionByName(multi).unionByName(overlap).unionByName(gap).distinct()
+
+
+# ---------------------------------------------------------------------------
+# History from full snapshots, and repairs
+# ---------------------------------------------------------------------------
+
+
+def history_from_snapshots(rows: DataFrame, key: str, tracked: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
+    """Effective-dated history from successive full snapshots.
+
+    ``rows`` holds ``columns``, at most one row per key and snapshot, with the snapshot's number ``_no`` (counting all
+    snapshots from 1), its date ``_date`` and the date of the next one ``_next`` (null for the last). A version starts
+    where a key appears, returns or differs in a tracked column, and ends the day before the first snapshot that no
+    longer shows it; versions that the last snapshot shows stay open.
+    """
+    by_key = W.partitionBy(key)
+    in_order = by_key.orderBy("_no")
+    with_before = rows.select(
+        *columns, "_no", "_date", F.struct(*[_q(c) for c in tracked]).alias("_cur"), F.lag(F.struct(*[_q(c) for c in tracked])).over(in_order).alias("_prev"),
+        F.lag("_no").over(in_order).alias("_prev_no"), F.lag("_next").over(in_order).alias("_prev_until"),
+        F.last("_next").over(in_order.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)).alias("_until"))
+    same = (F.col("_prev_no") == F.col("_no") - 1) & tracked_equal("_prev", "_cur", tracked)
+    starts = with_before.where(~F.coalesce(same, F.lit(False)))
+    # A version lasts until the row before the next one was superseded or went missing.
+    until = F.when(F.lead("_no").over(in_order).isNotNull(), F.lead("_prev_until").over(in_order)).otherwise(F.col("_until"))
+    return starts.select(*columns, F.col("_date").alias(EFFECTIVE), F.coalesce(F.date_sub(until, 1), dates.open_end()).alias(END))
+
+
+def _until_next(key: str) -> Column:
+    """The day before the key's next version begins, or the open end."""
+    return F.coalesce(F.date_sub(F.lead(EFFECTIVE).over(W.partitionBy(key).orderBy(EFFECTIVE)), 1), dates.open_end())
+
+
+def repair_dates(history: DataFrame, key: str) -> DataFrame:
+    """One unbroken chain of versions per key, the last one open.
+
+    Of the rows with the same key and start, the one with the greatest end stays (ties: the greater by the remaining
+    columns in table order, nulls lowest). Every version then lasts until the next begins.
+    """
+    rest = [c for c in history.columns if c not in (key, EFFECTIVE, END)]
+    kept = latest_per_key(history, [key, EFFECTIVE], [END, *rest])
+    return kept.select(*[_until_next(key).alias(END) if c == END else _q(c) for c in history.columns])
+
+
+def date_repairs(history: DataFrame, key: str) -> DataFrame:
+    """What ``repair_dates`` does to each version: its stored end, its new end, and how many stored rows it stands for."""
+    versions = history.groupBy(key, EFFECTIVE).agg(F.max(END).alias("STORED_END_DATE"), F.count(F.lit(1)).alias("STORED_ROWS"))
+    return versions.withColumn(END, _until_next(key))

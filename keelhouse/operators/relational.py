@@ -65,3 +65,13 @@ def union_feeds(*dfs: DataFrame) -> DataFrame:
 def limit_preview(df: DataFrame, key: str, n: int = 2) -> DataFrame:
     """The first ``n`` rows by key, for a deterministic preview."""
     return df.orderBy(F.col(key).asc()).limit(n)
+
+
+def distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of each distinct row of ``df``: rows that differ in another column only stay apart.
+
+    Only ``columns`` and a hash of the whole row are shuffled.
+    """
+    nulls = F.concat(*[F.col(f"`{c}`").isNull().cast("int").cast("string") for c in df.columns])
+    rows = df.select(*columns, F.xxhash64(nulls, *[F.col(f"`{c}`") for c in df.columns]).alias("_row"))
+    return rows.dropDuplicates().drop("_row")

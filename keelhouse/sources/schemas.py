@@ -109,6 +109,8 @@ Id STRING, attributes {ATTRIBUTES}, Name STRING, CreatedDate BIGINT, Active__c B
 
 RUN_LOGS = "file_name STRING, line_no BIGINT, line STRING"
 
+JOB_RESPONSES = "response_id BIGINT, landed_at TIMESTAMP, body STRING"
+
 EVENTS = """
 event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING
 """
@@ -125,6 +127,7 @@ TABLES = {
     "fee_tiers": FEE_TIERS,
     "billing_terms": BILLING_TERMS,
     "run_logs": RUN_LOGS,
+    "job_responses": JOB_RESPONSES,
     "events": EVENTS,
 }
 
