@@ -148,8 +148,9 @@ def daily_load(spark: SparkSession, tables_dir: str, spec: EntitySpec, run_date:
         store.initialize(history, run_date - dt.timedelta(days=1))
     open_rows, _ = store.open_set(before=run_date)
     new_part, appended = merge_day(open_rows, batch, spec.key, spec.tracked, run_date)
+    run = store.write(new_part)
     sink_daily_extract(appended, f"{root}/extracts", run_date)
-    store.commit(new_part, run_date)
+    store.commit(run, run_date, run_date)
     return store.history(run_date)
 
 

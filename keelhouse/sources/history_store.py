@@ -1,21 +1,20 @@
 """Effective-dated history stored as closed versions and the open set.
 
-Closed versions never change again, so they are only added, under the run
-that closed them (``kind=closed/day=D``). The open set is what a daily load
-reads and rewrites; each run writes it as a new partition (``kind=open/day=D``).
-Both come from one write of the run's result, so the merge behind it is
-computed once. A run is visible only after its date is appended to the small
-``runs`` log, which is written last: a run stopped part-way leaves partitions
-that no reader looks at and that its rerun replaces.
-
-The history after run D is every closed partition up to D plus the open set
-as of D. A run reads and writes the open set and the day's changes, never the
-whole history, and never overwrites what it reads.
+Closed versions never change again, so each run only adds those it closed (``kind=closed/run=R``). The open set is what
+a load reads and rewrites; each run writes it anew (``kind=open/run=R``). Nothing stored is ever overwritten: every
+attempt has a folder of its own, and it counts only once its run dates are in the small ``runs`` log, which is written
+last and in one file. A run that stopped part-way is invisible, and of several runs of a date the last one counts, with
+all its rows and none of those that it replaces.
+
+A run may cover several dates. The table as of any of them can still be read, since a version closed by the run was open
+until the day on which the next one began.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,17 @@ from pyspark.sql import functions as F
 from keelhouse.functions import dates
 from keelhouse.sources.sinks import table_exists
 
+LOG = "RUN_DATE DATE, LAST_DATE DATE, RUN STRING, RUN_NO INT"
+
+
+@dataclass(frozen=True)
+class Run:
+    """A committed run: its folder name and the first and last date it covers."""
+
+    name: str
+    first: dt.date
+    last: dt.date
+
 
 class HistoryStore:
     def __init__(self, spark: SparkSession, root: str, schema: str):
@@ -36,55 +46,65 @@ class HistoryStore:
     def runs_path(self) -> str:
         return f"{self.root}/runs"
 
-    def open_location(self, run_date: dt.date) -> str:
-        """Where the open set as of a run date is stored."""
-        return f"{self.rows_path}/kind=open/day={run_date.isoformat()}"
-
     def initialized(self) -> bool:
-        return table_exists(self.spark, self.runs_path)
+        return bool(self.runs())
 
     def initialize(self, history: DataFrame, as_of: dt.date) -> None:
         """Split a whole stored history into its closed part and its open set, as of a day."""
-        self.commit(history, as_of)
+        self.commit(self.write(history), as_of, as_of)
 
-    def runs(self) -> list[dt.date]:
-        """The committed run dates, read from the runs log (one row per commit)."""
-        if not self.initialized():
+    def _log(self) -> list:
+        if not table_exists(self.spark, self.runs_path):
             return []
-        found = self.spark.read.schema("RUN_DATE DATE").parquet(self.runs_path).distinct().collect()
-        return sorted(r.RUN_DATE for r in found)
+        return self.spark.read.schema(LOG).parquet(self.runs_path).collect()
 
-    def _rows(self) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, kind STRING, day DATE").parquet(self.rows_path)
+    def runs(self) -> list[Run]:
+        """The runs that count, in date order. The log holds one row per run date."""
+        log = self._log()
+        latest = {r.RUN_DATE: r for r in sorted(log, key=lambda r: r.RUN_NO)}
+        firsts = {}
+        for r in log:
+            firsts[r.RUN] = min(r.RUN_DATE, firsts.get(r.RUN, r.RUN_DATE))
+        return [Run(r.RUN, firsts[r.RUN], d) for d, r in sorted(latest.items()) if d == r.LAST_DATE]
+
+    def _rows(self, kind: str, runs: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.schema}, kind STRING, run STRING").parquet(self.rows_path)
+        return rows.where((F.col("kind") == kind) & F.col("run").isin(runs)).drop("kind", "run")
 
     def open_set(self, before: dt.date | None = None) -> tuple[DataFrame, dt.date]:
         """The latest committed open set (before a run date, if given) and its day."""
-        runs = [d for d in self.runs() if before is None or d < before]
+        runs = [r for r in self.runs() if before is None or r.last < before]
         if not runs:
             raise FileNotFoundError(f"no open set committed under {self.root}")
-        latest = runs[-1]
-        rows = self._rows().where((F.col("kind") == "open") & (F.col("day") == F.lit(latest))).drop("kind", "day")
-        return rows, latest
+        return self._rows("open", [runs[-1].name]), runs[-1].last
 
-    def run_rows(self, run_date: dt.date) -> DataFrame:
-        """Everything a committed run wrote: the versions it closed and its open set."""
-        return self._rows().where(F.col("day") == F.lit(run_date)).drop("kind", "day")
+    def write(self, rows: DataFrame) -> str:
+        """Store a run's result in one write, not yet visible: rows no longer open as closed, the rest as the open set."""
+        run = uuid.uuid4().hex
+        kind = F.when(F.col("END_DATE") == dates.open_end(), F.lit("open")).otherwise(F.lit("closed"))
+        rows.withColumn("kind", kind).withColumn("run", F.lit(run)).write.mode("append").partitionBy("kind", "run").parquet(self.rows_path)
+        return run
 
-    def commit(self, rows: DataFrame, run_date: dt.date) -> None:
-        """Store a run's result in one write: rows no longer open as closed, the rest as the open set.
+    def written(self, run: str) -> DataFrame:
+        """Everything a run wrote: the versions it closed and its open set."""
+        return self._rows("closed", [run]).unionByName(self._rows("open", [run]))
 
-        The write replaces only the run's own partitions, and the run date is
-        logged after it, so rerunning a day leaves the same store.
-        """
-        kind = F.when(F.col("END_DATE") == dates.open_end(), F.lit("open")).otherwise(F.lit("closed"))
-        (rows.withColumn("kind", kind).withColumn("day", F.lit(run_date)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("kind", "day").parquet(self.rows_path))
-        self.spark.createDataFrame([(run_date,)], "RUN_DATE DATE").write.mode("append").parquet(self.runs_path)
+    def commit(self, run: str, first: dt.date, last: dt.date) -> None:
+        """Make a written run count for all dates from ``first`` to ``last``."""
+        number = max((r.RUN_NO for r in self._log()), default=0) + 1
+        days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        log = self.spark.createDataFrame([(d, last, run, number) for d in days], LOG)
+        log.coalesce(1).write.mode("append").parquet(self.runs_path)
 
     def history(self, as_of: dt.date | None = None) -> DataFrame:
-        """The whole history after run ``as_of`` (the latest run if None)."""
-        open_rows, day = self.open_set(None if as_of is None else as_of + dt.timedelta(days=1))
-        # Rows of a run that stopped before it was logged do not count; the run will be repeated.
-        committed = [d for d in self.runs() if d <= day]
-        closed = self._rows().where((F.col("kind") == "closed") & F.col("day").isin(committed)).drop("kind", "day")
-        return closed.unionByName(open_rows)
+        """The whole history after the run of a date (the latest run if None)."""
+        runs = [r for r in self.runs() if as_of is None or r.first <= as_of]
+        if not runs:
+            raise FileNotFoundError(f"no run committed under {self.root}")
+        *earlier, latest = runs
+        rows = self.written(latest.name)
+        if as_of is not None and as_of < latest.last:
+            # Versions that the run closed later than this day were still open.
+            end = F.when(F.col("END_DATE") >= F.lit(as_of), dates.open_end()).otherwise(F.col("END_DATE"))
+            rows = rows.where(F.col("EFFECTIVE_DATE") <= F.lit(as_of)).withColumn("END_DATE", end)
+        return self._rows("closed", [r.name for r in earlier]).unionByName(rows) if earlier else rows

@@ -40,7 +40,7 @@ def test_catch_up_resumes_without_repeating_days(spark):
     maintenance.catch_up_job_loads(spark, tables, last="2025-01-20", days_per_step=7, target=root)
     resumed = maintenance.catch_up_job_loads(spark, tables, last="2025-02-10", days_per_step=7, target=root)
     assert spark_rows(resumed) == spark_rows(whole)
-    days = spark.read.parquet(f"{root}/progress").select("RUN_DATE").collect()
+    days = spark.read.parquet(f"{root}/history/runs").where("RUN_DATE >= '2025-01-02'").select("RUN_DATE").collect()
     assert len(days) == len({r.RUN_DATE for r in days}) == (dt.date(2025, 2, 10) - dt.date(2025, 1, 2)).days + 1
 
 

@@ -1,13 +1,19 @@
 """Folder tables, restarts and edge cases of the sinks, on small tables that the tests build."""
 
 import datetime as dt
+import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from keelhouse.plans import maintenance, versioned
+from keelhouse.sources import schemas
+from keelhouse.sources.history_store import HistoryStore
 from keelhouse.sources.sinks import read_csv_lossless, sink_truncate_reload, write_csv_lossless
 from keelhouse.sources.tables import read_table
 from keelhouse.streaming import jobs
+from tests.conftest import spark_rows
 
 
 def test_streams_read_a_table_stored_as_a_folder(spark, small, tmp_path):
@@ -36,3 +42,58 @@ def test_null_marker_text_survives_a_backup(spark, tmp_path):
 def test_an_empty_partitioned_load_gives_an_empty_table(spark, tmp_path):
     df = spark.range(3).select("id", F.lit(2020).alias("year"))
     assert sink_truncate_reload(df.limit(0), f"{tmp_path}/t", ["year"]).count() == 0
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@pytest.mark.parametrize("where", ["before write", "after write", "after extracts", "after commit"])
+def test_catch_up_stopped_between_writes_adds_nothing_twice(spark, small, tmp_path, monkeypatch, where):
+    """The first step is stopped; the job then resumes with a later last date, so that its steps fall differently."""
+    whole = maintenance.catch_up_job_loads(spark, small, last="2025-01-20", days_per_step=30, target=f"{tmp_path}/whole")
+    step, kind = where.split()
+    owner, name = {"write": (HistoryStore, "write"), "extracts": (maintenance, "write_day_extracts"), "commit": (HistoryStore, "commit")}[kind]
+    call, calls = getattr(owner, name), []
+
+    def stopping(*args):
+        # The store's own first commit passes.
+        calls.append(args)
+        if len(calls) <= (owner is HistoryStore):
+            return call(*args)
+        if step == "after":
+            call(*args)
+        raise Stopped
+
+    monkeypatch.setattr(owner, name, stopping)
+    with pytest.raises(Stopped):
+        maintenance.catch_up_job_loads(spark, small, last="2025-01-10", days_per_step=5, target=f"{tmp_path}/stopped")
+    monkeypatch.undo()
+    resumed = maintenance.catch_up_job_loads(spark, small, last="2025-01-20", days_per_step=7, target=f"{tmp_path}/stopped")
+    assert spark_rows(resumed) == spark_rows(whole)
+    days = {dt.date(2025, 1, d).isoformat() for d in range(2, 21)}
+    assert {p.name.removeprefix("run_date=") for p in (tmp_path / "stopped/extracts").iterdir() if p.is_dir()} == days
+
+
+def test_every_day_of_a_step_can_be_read_and_has_the_daily_extract(spark, small, tmp_path):
+    maintenance.catch_up_job_loads(spark, small, last="2025-01-12", days_per_step=30, target=f"{tmp_path}/steps")
+    store = HistoryStore(spark, f"{tmp_path}/steps/history", schemas.ddl("job_versions"))
+    rows = lambda path: sorted(line for p in Path(path).glob("part-*") for line in p.read_text().splitlines()[1:])
+    for day in range(2, 7):
+        date = dt.date(2025, 1, day)
+        daily = versioned.load_jobs_daily(spark, small, date, target=f"{tmp_path}/daily")
+        assert spark_rows(store.history(date)) == spark_rows(daily)
+        assert rows(f"{tmp_path}/steps/extracts/run_date={date}") == rows(f"{tmp_path}/daily/extracts/run_date={date}")
+
+
+def test_a_rerun_replaces_all_rows_of_its_day(spark, small, tmp_path):
+    """The day's records are withdrawn before the rerun, so it closes nothing where the first run closed versions."""
+    (tmp_path / "tables").mkdir()
+    for name in ("job_extracts", "job_versions"):
+        os.symlink(f"{small}/{name}.parquet", tmp_path / f"tables/{name}.parquet")
+    first = versioned.load_jobs_daily(spark, f"{tmp_path}/tables", target=f"{tmp_path}/jobs").count()
+    read_table(spark, small, "job_extracts").limit(0).write.parquet(f"{tmp_path}/empty/job_extracts.parquet")
+    os.symlink(f"{small}/job_versions.parquet", tmp_path / "empty/job_versions.parquet")
+    again = versioned.load_jobs_daily(spark, f"{tmp_path}/empty", target=f"{tmp_path}/jobs")
+    stored = read_table(spark, small, "job_versions")
+    assert spark_rows(again) == spark_rows(stored) and first > stored.count()
