@@ -63,13 +63,17 @@ def document_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def host_verdicts(counts: DataFrame, max_failure_rate: float = 0.5) -> DataFrame:
     """Per known host: documents, failures, the shrunk failure rate and host_rejected.
 
-    The prior's mean and strength come from the mean and variance of the hosts' own rates (method of moments). With
-    one host, or hosts that all agree, the strength is the number of documents of a typical host.
+    The prior's mean and strength come from the hosts' own rates (method of moments). Rates of small hosts differ by
+    chance alone; only what they differ beyond that counts as a difference between hosts. If chance explains it all, every
+    host gets the mean. With one host, or if all fail or none does, the strength is the size of a typical host.
     """
     hosts = counts.filter(F.col("host").isNotNull()).groupBy("host").agg(F.count("*").alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed"))
     rate = F.col("n_failed") / F.col("n_docs")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("spread"), F.avg("n_docs").alias("typical"))
-    strength = F.when(F.col("spread") > 0, F.greatest(F.lit(1.0), F.col("mean") * (1 - F.col("mean")) / F.col("spread") - 1)).otherwise(F.col("typical"))
+    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_samp(rate).alias("spread"), F.avg("n_docs").alias("typical"), F.avg(1 / F.col("n_docs")).alias("chance"))
+    # Beta-binomial rates spread by mean * (1 - mean) * (chance + (1 - chance) * alike), with alike = 1 / (strength + 1).
+    alike = F.try_divide(F.try_divide("spread", F.col("mean") * (1 - F.col("mean"))) - F.col("chance"), 1 - F.col("chance"))
+    strength = (F.when(F.coalesce("spread", F.lit(0.0)) == 0, F.col("typical"))
+                .when(F.coalesce(alike, F.lit(0.0)) <= 1e-9, F.lit(1e9)).otherwise(F.greatest(F.lit(1.0), 1 / alike - 1)))
     # The prior is one row, so this join adds two numbers to each host.
     shrunk = hosts.join(F.broadcast(prior.select("mean", strength.alias("strength"))))
     shrunk = shrunk.withColumn("failure_rate", (F.col("n_failed") + F.col("mean") * F.col("strength")) / (F.col("n_docs") + F.col("strength")))

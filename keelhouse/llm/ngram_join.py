@@ -23,14 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelhouse.llm.texts import id_type, map_texts, saved, small_side, window_hashes, word_hashes
+from keelhouse.llm.texts import id_type, map_texts, mixed, saved, small_side, window_hashes, word_hashes
 
 # An n-gram that so many texts share goes to the end of the order. The order decides the cost of the join, never its
 # result, so only the most frequent of them are looked up.
 COMMON = 5
 MOST_COMMON = 500_000
+# Of the n-grams that a task meets once, one in so many is counted, for that many: enough to find those that many tasks meet.
+ONCE_IN = 32
 # N-grams that a task counts at a time, and rows of a column that one block of the product takes.
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 1_000_000
 BLOCK_ROWS = 200
 # N-grams taken beyond those that must meet once. Linked sets then meet so many times more, and chance repeats rarely do.
 EXTRA_GRAMS = 4
@@ -71,14 +73,17 @@ def text_grams(text: bytes | None, words: int) -> np.ndarray:
 def common_grams(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that many texts share, sorted, and the magnitude (log2) of each one's count.
 
-    Tasks leave out what only one of their texts holds, so little is shuffled and counts are lower bounds.
+    Of what only one text of a task holds, a sample is counted, another one in each task. So little is shuffled, and
+    counts hardly depend on how the texts are dealt to tasks.
     """
 
     def repeated(sets: list[np.ndarray]) -> Iterator[tuple]:
         grams = np.sort(np.concatenate(sets))
         first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
         n = np.diff(np.append(first, len(grams)))
-        yield from zip(grams[first[n > 1]].view(np.int64).tolist(), n[n > 1].tolist())
+        sampled = mixed(grams[first] ^ grams[len(grams) // 2]) % np.uint64(ONCE_IN) == 0
+        counted = (n > 1) | sampled
+        yield from zip(grams[first[counted]].view(np.int64).tolist(), np.where(n > 1, n, ONCE_IN)[counted].tolist())
 
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
         held, size = [], 0
@@ -93,7 +98,7 @@ def common_grams(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
 
     schema = T.StructType([T.StructField("gram", T.LongType()), T.StructField("n", T.LongType())])
     counts = map_texts(docs, id_col, text_col, schema, rows).groupBy("gram").agg(F.sum("n").alias("n"))
-    most = counts.filter(F.col("n") >= COMMON).orderBy(F.desc("n"), "gram").limit(MOST_COMMON).toArrow()
+    most = counts.filter((F.col("n") >= COMMON) & (F.col("n") != ONCE_IN)).orderBy(F.desc("n"), "gram").limit(MOST_COMMON).toArrow()
     grams, n = most["gram"].to_numpy().view(np.uint64), most["n"].to_numpy()
     order = np.argsort(grams)
     return grams[order], np.log2(n[order]).astype(np.int8)
@@ -142,12 +147,34 @@ def contested(rows: DataFrame, owner: str, similarity: Similarity) -> DataFrame:
     return shared.join(small_side(saved(met.select("id").distinct(), "open-sets")), "id", "left_semi")
 
 
-def product(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (a, b) of different classes that share enough of the multiplied n-grams for their sizes."""
+def light_sets(ids: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets of ``ids`` with few n-grams of their own, of which every linked pair has at least one.
+
+    N-grams that no other of these sets holds count towards the difference of any pair. That is at most
+    overlap * (100 - percent) / percent, and the overlap is at most the size of either set, so one of the two has at most
+    half as many for its own size.
+    """
+    sets = grams.join(small_side(saved(ids, "open-sets")), "id", "left_semi")
+    own = sets.select("id", F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1")
+    counted = sets.select("id", F.size("grams").alias("size")).join(own.groupBy("id").agg(F.count("*").alias("own")), "id", "left")
+    few = 2 * similarity.percent * F.coalesce("own", F.lit(0)) <= (100 - similarity.percent) * F.col("size")
+    return saved(counted.filter(few).select("id"), "light-sets")
+
+
+def product(entries: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (a, b) of different classes that share enough of the multiplied n-grams for their sizes.
+
+    Only light sets are joined with the others. Many texts that each differ from one base in places of their own share
+    the base's n-grams without being linked; they would all meet otherwise.
+    """
+    light = light_sets(entries.select("id").distinct(), grams, similarity).withColumn("light", F.lit(True))
+    entries = entries.join(small_side(light), "id", "left").withColumn("light", F.coalesce("light", F.lit(False)))
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    left = entries.select("gram", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), F.col("id").alias("a"), F.col("n_grams").alias("size_a"), F.col("class_id").alias("class_a"))
-    right = entries.select("gram", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("id").alias("b"), F.col("n_grams").alias("size_b"), F.col("class_id").alias("class_b"))
-    met = left.join(right, ["gram", "block"]).filter((F.col("class_a") < F.col("class_b")) & similarity.sizes_fit(F.col("size_a"), F.col("size_b")))
+    left = entries.filter("light").select("gram", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), F.col("id").alias("a"), F.col("n_grams").alias("size_a"), F.col("class_id").alias("class_a"))
+    right = entries.select("gram", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("id").alias("b"), F.col("n_grams").alias("size_b"), F.col("class_id").alias("class_b"), "light")
+    # A pair of light sets is met from both sides, and counted from one.
+    once = (F.col("class_a") < F.col("class_b")) | ~F.col("light") & (F.col("class_a") != F.col("class_b"))
+    met = left.join(right, ["gram", "block"]).filter(once & similarity.sizes_fit(F.col("size_a"), F.col("size_b")))
     counted = met.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("equal"))
     most = F.col("equal") + F.greatest(similarity.unseen(F.col("size_a")), similarity.unseen(F.col("size_b")))
     return counted.filter(similarity.enough(most, F.col("size_a"), F.col("size_b"))).select("a", "b")
@@ -228,7 +255,7 @@ def link_entries(entries: DataFrame, grams: DataFrame, similarity: Similarity) -
         columns = entries.groupBy("gram").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", F.lit(step))).alias("pivot"))
         sized = entries.join(small_side(saved(columns, "columns")), "gram")
         if step == PIVOT_ROUNDS:
-            likely = product(sized, similarity)
+            likely = product(sized, grams, similarity)
         else:
             met = sized.filter("pivot != id").groupBy("id", "n_grams", "pivot").agg(F.count("*").alias("met"))
             best = met.filter(F.col("met") >= similarity.fewest_met(F.col("n_grams"))).groupBy("id").agg(F.max_by("pivot", "met").alias("b"))

@@ -257,3 +257,39 @@ def test_word_hashes_tell_words_apart_as_splitting_does():
     assert len(text_tools.word_hashes(None)) == len(text_tools.word_hashes(b" \n")) == 0
     long = text * (text_tools.BLOCK_BYTES // len(text) + 2)
     assert (text_tools.word_hashes(long) == np.tile(text_tools.word_hashes(text), len(long) // len(text))).all()
+
+
+def host_counts(spark, rates, docs_per_host, seed):
+    """Made-up hosts whose documents fail at the given rates."""
+    failed = np.random.default_rng(seed).random((len(rates), docs_per_host)) < np.array(rates)[:, None]
+    return spark.createDataFrame([(f"h{i}", bool(f)) for i, row in enumerate(failed) for f in row], "host STRING, base_failed BOOLEAN")
+
+
+def test_hosts_are_not_rejected_by_chance(spark):
+    """3,000 hosts of three documents fail alike; some hosts really fail more often than others."""
+    alike = host_quality.host_verdicts(host_counts(spark, [0.3] * 3000, 3, 1))
+    assert alike.filter("host_rejected").count() == 0
+    mixed = host_quality.host_verdicts(host_counts(spark, [0.9] * 20 + [0.1] * 200, 30, 2)).collect()
+    assert {r.host for r in mixed if r.host_rejected} == {f"h{i}" for i in range(20)}
+    assert host_quality.host_verdicts(host_counts(spark, [1.0], 5, 3)).collect()[0].host_rejected
+
+
+def test_texts_that_differ_from_one_base_meet_without_all_pairs(spark):
+    """Made-up texts, each the same base with three words of its own: no two of them link, and few are compared."""
+    base = [f"w{i}" for i in range(80)]
+    texts = []
+    for i in range(200):
+        words = list(base)
+        for at in np.random.default_rng(i).choice(80, 3, replace=False):
+            words[at] = f"own{i}-{at}"
+        texts.append(" ".join(words))
+    texts.append(texts[7] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    found = {r.doc_id: r.class_id for r in ngram_join.link_texts(docs, ngram_join.Similarity(4, 85)).collect()}
+    sets = [set(zip(*(t.split()[k:] for k in range(4)))) for t in texts]
+    links = {(a, b) for a, b in combinations(range(len(texts)), 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert links == {(7, 200)}
+    assert found == {i: 7 if i == 200 else i for i in range(201)}
+    grams = spark.createDataFrame([(i, [hash(g) for g in s]) for i, s in enumerate(sets)], "id LONG, grams ARRAY<LONG>")
+    light = {r.id for r in ngram_join.light_sets(grams.select("id"), grams, ngram_join.Similarity(4, 85)).collect()}
+    assert light & {7, 200} and len(light) < 60
