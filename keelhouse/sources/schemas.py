@@ -111,6 +111,12 @@ RUN_LOGS = "file_name STRING, line_no BIGINT, line STRING"
 
 JOB_RESPONSES = "response_id BIGINT, landed_at TIMESTAMP, body STRING"
 
+TEXT_JOB_VERSIONS = """
+JOB_ID STRING, NAME STRING, JOB_NUMBER STRING, STATUS STRING, COMPANY_NAME STRING, FEE_AMOUNT STRING, SALARY_LOW STRING,
+FTE STRING, IS_DELETED STRING, INTAKE_COMPLETED STRING, OPEN_DATE STRING, CLOSED_DATE STRING, CREATED_DATE_TS STRING,
+EFFECTIVE_DATE STRING, END_DATE STRING
+"""
+
 EVENTS = """
 event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING
 """
@@ -128,6 +134,7 @@ TABLES = {
     "billing_terms": BILLING_TERMS,
     "run_logs": RUN_LOGS,
     "job_responses": JOB_RESPONSES,
+    "text_job_versions": TEXT_JOB_VERSIONS,
     "events": EVENTS,
 }
 

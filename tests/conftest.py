@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = (
     "job_extracts", "job_versions", "placement_extracts", "placement_versions", "user_extracts",
     "contact_records", "company_records", "submittal_pages", "fee_tiers", "billing_terms", "run_logs", "events",
-    "job_responses",
+    "job_responses", "text_job_versions",
 )
 
 

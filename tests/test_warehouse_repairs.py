@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from keelhouse.operators.history import audit_history, history_from_snapshots, repair_dates
 from keelhouse.operators.intervals import overlapping_pairs
+from keelhouse.operators.text_values import typed
 from keelhouse.plans import logs, responses, submittals
 from keelhouse.plans.repairs import enforce_history_dates
 from keelhouse.sources import schemas
@@ -131,3 +132,19 @@ def test_tracebacks_count_for_their_entry_across_blocks_and_sub_folders(spark, t
     assert {tuple(r) for r in got} == {
         ("sub folder/a+b.log", dt.date(2025, 1, 2), 2, 0, 0, 1, at(2, 8), at(2, 23, 59, 59, 999000)),
         ("sub folder/a+b.log", dt.date(2025, 1, 3), 2, 1, 1, 200, at(3, 0, 0, 0, 1000), at(3, 5))}
+
+
+def test_unreadable_texts_become_rejects_and_missing_ones_do_not(spark):
+    """Made-up values in every spelling; each bad one is kept with its column."""
+    values = {
+        "double": {"85000": 85000.0, "8.5e+04": 85000.0, "-.5": -0.5, "85,000": None, "1 000": None, "Infinity": None, "nan": None},
+        "boolean": {"True": True, "0": False, "true": None, "": None},
+        "date": {"2014-02-28": dt.date(2014, 2, 28), "2/3/2014": dt.date(2014, 2, 3), "9999-12-31 00:00:00.000": OPEN, "2014-02-30": None, "TBD": None, "NaT": None},
+        "timestamp_ntz": {"2014-02-28 23:59:59": dt.datetime(2014, 2, 28, 23, 59, 59), "2014-02-28 24:00:01": None, "2014-02-28": None, "None": None},
+    }
+    missing = {"", "nan", "NaT", "None"}
+    for kind, texts in values.items():
+        rows = typed(spark.createDataFrame([(t, t) for t in (*texts, None)], "GIVEN STRING, V STRING"), {"V": kind}).collect()
+        assert {r.GIVEN: r.V for r in rows} == {**texts, None: None}
+        assert {r.GIVEN for r in rows if r.REJECTS} == {t for t, v in texts.items() if v is None and t not in missing}
+        assert all(tuple(x) == ("V", r.GIVEN) for r in rows for x in r.REJECTS)
