@@ -1,6 +1,7 @@
 """Snapshots, repairs, overlapping periods, raw responses and log folders on small made-up rows."""
 
 import datetime as dt
+import os
 from collections import Counter
 from itertools import product
 
@@ -12,10 +13,13 @@ from keelhouse.operators.history import audit_history, history_from_snapshots, r
 from keelhouse.operators.intervals import overlapping_pairs
 from keelhouse.operators.text_values import typed
 from keelhouse.plans import logs, responses, submittals
-from keelhouse.plans.repairs import enforce_history_dates
+from keelhouse.plans.quality import late_change_quarantine
+from keelhouse.plans.repairs import backfill_late_jobs, enforce_history_dates
 from keelhouse.sources import schemas
 from keelhouse.sources.responses import judge_responses
 from keelhouse.sources.tables import read_table
+from keelhouse.streaming.jobs import stream_jobs_history
+from tests.conftest import data_dir, spark_rows
 
 OPEN = dt.date(9999, 12, 31)
 
@@ -148,3 +152,27 @@ def test_unreadable_texts_become_rejects_and_missing_ones_do_not(spark):
         assert {r.GIVEN: r.V for r in rows} == {**texts, None: None}
         assert {r.GIVEN for r in rows if r.REJECTS} == {t for t, v in texts.items() if v is None and t not in missing}
         assert all(tuple(x) == ("V", r.GIVEN) for r in rows for x in r.REJECTS)
+
+
+def test_only_jobs_with_late_records_are_backfilled(spark, small, tmp_path):
+    """Late jobs get one chain of versions from their first rebuilt day on; without late records nothing changes."""
+    tables = data_dir("sf0.01")
+    late = {r.Id for r in late_change_quarantine(spark, tables).where("LastModifiedDate >= 1735707600000").select("Id").distinct().collect()}
+    chosen = F.col("JOB_ID").isin(list(late))
+    start, repaired = stream_jobs_history(spark, tables), backfill_late_jobs(spark, tables)
+    assert late and spark_rows(repaired.where(~chosen)) == spark_rows(start.where(~chosen))
+    rebuilt = repaired.where(chosen & (F.col("EFFECTIVE_DATE") >= "2025-01-02"))
+    assert spark_rows(rebuilt) != spark_rows(start.where(chosen & (F.col("EFFECTIVE_DATE") >= "2025-01-02")))
+    assert audit_history(rebuilt, "JOB_ID").count() == 0
+    last = rebuilt.groupBy("JOB_ID").agg(F.max("END_DATE").alias("last"))
+    assert last.where(F.col("last") != OPEN).count() == 0
+
+    # Made-up feed in which every record landed in time.
+    (tmp_path / "tables").mkdir()
+    os.symlink(f"{small}/job_versions.parquet", tmp_path / "tables/job_versions.parquet")
+    early = [r.Id for r in late_change_quarantine(spark, small).select("Id").distinct().collect()]
+    feed = read_table(spark, small, "job_extracts").where(~F.col("Id").isin(early))
+    feed.write.parquet(f"{tmp_path}/tables/job_extracts.parquet")
+    tables = f"{tmp_path}/tables"
+    assert late_change_quarantine(spark, tables).count() == 0
+    assert spark_rows(backfill_late_jobs(spark, tables)) == spark_rows(stream_jobs_history(spark, tables))
