@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelhouse.llm.spans import SPAN, Rule, masked, with_spans
-from keelhouse.llm.texts import saved, small_side
+from keelhouse.llm.texts import BROADCAST_ROWS, saved, small_side
 
 
 def digits(value: Column) -> Column:
@@ -37,14 +37,16 @@ def small_parts(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda p: F.coalesce(F.regexp_replace(p, "^0+(?=.)", "").try_cast("int"), F.lit(256)) <= 255)
 
 
-# Possessive groups match the same text as greedy ones at a pattern's end, without using the stack per repetition.
+# Possessive repetitions match the same text as greedy ones here, without using the stack or trying shorter runs. A match
+# can only start where a run of its first characters starts or the last match ended, so long runs are read once.
 BASE_RULES = (
-    Rule("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"),
-    Rule("ip", r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)", 0, small_parts),
+    Rule("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    Rule("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0, small_parts),
     Rule("card", r"[0-9](?:[\x20-]?[0-9])++", 0, lambda v: F.length(digits(v)).between(14, 19) & passes_luhn(v)),
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0, lambda v: F.length(digits(v)).between(10, 15)),
 )
-TERM = r"[^\p{L}\p{N}]+"
+# Combining marks belong to the words of many scripts.
+TERM = r"[^\p{L}\p{M}\p{N}]+"
 
 
 @dataclass(frozen=True)
@@ -63,17 +65,22 @@ def revealing_terms(found: DataFrame, limits: Disclosure) -> DataFrame:
     words of the text. Pairs are counted only for entities that occur in enough texts to be disclosed.
     """
     words = F.array_remove(F.array_distinct(F.split(F.lower(masked(F.col("text"), F.col("spans"), lambda kind: F.lit(" "))), TERM)), "")
-    found = found.select("spans", F.xxhash64("text").alias("copy"), words.alias("words"))
+    found = found.withColumn("copy", F.xxhash64("text"))
+    repeated = small_side(saved(found.groupBy("copy").agg(F.count("*").alias("n")).filter("n > 1"), "repeated-texts"))
+    # Each of n copies counts as 1/n, so sums round to the number of distinct texts and no text or word is moved.
+    found = found.join(repeated, "copy", "left").select("spans", words.alias("words"), (1 / F.coalesce("n", F.lit(1))).alias("part"))
+    texts = F.round(F.sum("part")).cast("long")
     entities = F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["kind"], s["value"])))
-    holders = found.filter(F.size("spans") > 0).select("copy", F.explode(entities).alias("entity")).distinct()
-    seen = small_side(saved(holders.groupBy("entity").agg(F.count("*").alias("seen")).filter(F.col("seen") >= limits.contexts), "repeated-entities"))
-    near = found.filter(F.size("spans") > 0).select("copy", "words", F.explode(entities).alias("entity")).join(seen.select("entity"), "entity", "left_semi")
-    texts = near.groupBy("copy").agg(F.first("words").alias("words"), F.collect_set("entity").alias("entities"))
-    pairs = texts.select("words", F.explode("entities").alias("entity")).select("entity", F.explode("words").alias("term"))
-    together = saved(pairs.groupBy("term", "entity").agg(F.count("*").alias("together")).filter(F.col("together") >= limits.contexts), "terms-with-entities")
-    wanted = small_side(saved(together.select("term").distinct(), "terms-to-count"))
-    documents = found.select("copy", F.explode("words").alias("term")).join(wanted, "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("documents"))
-    all_texts = found.select("copy").distinct().agg(F.count("*").alias("texts"))
+    holders = found.filter(F.size("spans") > 0).select("words", "part", F.explode(entities).alias("entity"))
+    seen = small_side(saved(holders.groupBy("entity").agg(texts.alias("seen")).filter(F.col("seen") >= limits.contexts), "repeated-entities"))
+    near = holders.join(seen.select("entity"), "entity", "left_semi").select("entity", "part", F.explode("words").alias("term"))
+    together = saved(near.groupBy("term", "entity").agg(texts.alias("together")).filter(F.col("together") >= limits.contexts), "terms-with-entities")
+    wanted = saved(together.select("term").distinct(), "terms-to-count")
+    terms = found.select("part", F.explode("words").alias("term"))
+    if wanted.count() <= BROADCAST_ROWS:
+        terms = terms.join(F.broadcast(wanted), "term", "left_semi")
+    documents = terms.groupBy("term").agg(texts.alias("documents"))
+    all_texts = found.agg(texts.alias("texts"))
     share = F.col("together") / F.col("documents")
     scored = together.join(documents, "term").join(seen, "entity").join(F.broadcast(all_texts))
     scored = scored.withColumn("share", share).withColumn("bits", F.log2(share * F.col("texts") / F.col("seen")))
@@ -98,7 +105,7 @@ def with_terms(found: DataFrame, terms: DataFrame) -> DataFrame:
     found = found.withColumn("copy", F.xxhash64("text"))
     words = found.select("copy", F.explode(F.array_distinct(F.split(F.lower("text"), TERM))).alias("term"))
     held = words.join(terms, "term").groupBy("copy").agg(F.array_sort(F.collect_set("term")).alias("terms"))
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
     joined = found.join(small_side(saved(held, "texts-with-terms")), "copy", "left")
     matches = F.regexp_extract_all("text", pattern, F.lit(0))
     parts = F.arrays_zip(F.split("text", pattern, -1).alias("before"), matches.alias("match"))

@@ -40,10 +40,12 @@ def matches(text: Column, rule: Rule, rank: int, when: Column | None = None) ->
             start = done["at"] + F.length(part["before"])
             end = start + F.length(part["found"]["match"])
             span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"), part["found"]["value"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+            more = F.concat(done["spans"], F.array(span))
+            # A text may hold very many matches that fail; they leave the array as it is.
+            kept = F.when(rule.keep(part["found"]["value"]), more).otherwise(done["spans"]) if rule.keep else more
+            return F.struct(end.alias("at"), kept.alias("spans"))
 
-        every = F.aggregate(F.filter(parts, lambda x: x["found"].isNotNull()), begin, step)["spans"]
-        kept = F.filter(every, lambda s: rule.keep(s["value"])) if rule.keep else every
+        kept = F.aggregate(F.filter(parts, lambda x: x["found"].isNotNull()), begin, step)["spans"]
         return F.when(F.size(found) > 0, kept).otherwise(F.array().cast(f"array<{SPAN}>"))
 
     return found, spans

@@ -293,3 +293,44 @@ def test_texts_that_differ_from_one_base_meet_without_all_pairs(spark):
     grams = spark.createDataFrame([(i, [hash(g) for g in s]) for i, s in enumerate(sets)], "id LONG, grams ARRAY<LONG>")
     light = {r.id for r in ngram_join.light_sets(grams.select("id"), grams, ngram_join.Similarity(4, 85)).collect()}
     assert light & {7, 200} and len(light) < 60
+
+
+def plain_private_data(text):
+    """The patterns of personal data by plain regex search, each match judged on its own."""
+
+    def luhn(digits):
+        return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    rules = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    ]
+    found = [(m.start(), rank, m.end(), kind) for rank, (kind, pattern, keep) in enumerate(rules) for m in re.finditer(pattern, text) if keep(m[0])]
+    return [(kind, start, end) for start, _, end, kind in sorted(found)]
+
+
+def test_private_data_equals_plain_search(spark):
+    """Made-up texts of fragments that form, break and join addresses and numbers."""
+    parts = ["a", "b.c", "@", "@x", ".com", "_d", "-", " ", "+", "%", "1", "12", ".", "255", "256", "0010", "4111 1111", "1111-1111", "(0)", "é", "\n", "10.0.0.1", "+1 212 555"]
+    random = np.random.default_rng(11)
+    texts = ["".join(parts[i] for i in random.integers(0, len(parts), 14)) for _ in range(1500)] + ["a@b.cc_d@e.ff", "1.2.3.4.5.6.7.8.9", "x@y@z.co", "😀 a@b.co"]
+    found = private_data.find_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING"))
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans if s.kind != "term"] for r in found.collect()}
+    assert got == {i: plain_private_data(t) for i, t in enumerate(texts)}
+
+
+def test_long_runs_are_searched_in_linear_time(spark):
+    """Made-up texts of a million digits, letters or short numbers; at square cost they would take hours."""
+    texts = ["7" * 1_000_000, "a" * 1_000_000 + " @", "12, " * 250_000 + "a@b.co"]
+    found = private_data.find_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING"))
+    assert {r.doc_id: [s.kind for s in r.spans] for r in found.collect()} == {0: [], 1: [], 2: ["email"]}
+
+
+def test_words_with_combining_marks_stay_whole(spark):
+    """Made-up messages: a Hindi name with vowel signs always stands near one address."""
+    rows = [(i, f"note{i} हिन्दी <h@example.com>") for i in range(6)] + [(i, f"plain text {i}") for i in range(6, 200)]
+    found = private_data.find_private_data(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
+    assert [s.value for r in found.collect() for s in r.spans if s.kind == "term"] == ["हिन्दी"] * 6
