@@ -34,6 +34,8 @@ ONCE_IN = 32
 # N-grams that a task counts at a time, and rows of a column that one block of the product takes.
 COUNTED_AT_ONCE = 1_000_000
 BLOCK_ROWS = 200
+# Rows of a column up to which all of its pairs cost less than a look at the whole sets. It never changes a result.
+SHORT_COLUMN = 16
 # N-grams taken beyond those that must meet once. Linked sets then meet so many times more, and chance repeats rarely do.
 EXTRA_GRAMS = 4
 PIVOT_ROUNDS = 2
@@ -136,6 +138,15 @@ def gram_sets(docs: DataFrame, similarity: Similarity, id_col: str, text_col: st
     return map_texts(docs, id_col, text_col, schema, rows)
 
 
+def single_rows(texts: DataFrame, id_col: str) -> DataFrame:
+    """``texts`` without repeated rows. Only rows whose id occurs more than once are compared, and so moved."""
+    repeated = saved(texts.groupBy(id_col).agg(F.count("*").alias("n")).filter("n > 1").select(id_col), "repeated-ids")
+    if repeated.isEmpty():
+        return texts
+    repeated = small_side(repeated)
+    return texts.join(repeated, id_col, "left_anti").union(texts.join(repeated, id_col, "left_semi").distinct())
+
+
 def contested(rows: DataFrame, owner: str, similarity: Similarity) -> DataFrame:
     """The matrix entries of columns that different owners share, of the sets that have enough of them for a link.
 
@@ -147,28 +158,30 @@ def contested(rows: DataFrame, owner: str, similarity: Similarity) -> DataFrame:
     return shared.join(small_side(saved(met.select("id").distinct(), "open-sets")), "id", "left_semi")
 
 
-def light_sets(ids: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets of ``ids`` with few n-grams of their own, of which every linked pair has at least one.
+def heavy_sets(ids: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets of ``ids`` with so many n-grams of their own that no two of them can link.
 
     N-grams that no other of these sets holds count towards the difference of any pair. That is at most
-    overlap * (100 - percent) / percent, and the overlap is at most the size of either set, so one of the two has at most
-    half as many for its own size.
+    overlap * (100 - percent) / percent, and the overlap is at most the size of either set, so one of two linked sets has
+    at most half as many for its own size. An id that stands for several sets is never heavy.
     """
-    sets = grams.join(small_side(saved(ids, "open-sets")), "id", "left_semi")
+    sets = grams.join(small_side(saved(ids, "crowded-sets")), "id", "left_semi")
     own = sets.select("id", F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1")
-    counted = sets.select("id", F.size("grams").alias("size")).join(own.groupBy("id").agg(F.count("*").alias("own")), "id", "left")
-    few = 2 * similarity.percent * F.coalesce("own", F.lit(0)) <= (100 - similarity.percent) * F.col("size")
-    return saved(counted.filter(few).select("id"), "light-sets")
+    sizes = sets.groupBy("id").agg(F.max(F.size("grams")).alias("size"), F.count("*").alias("sets")).filter("sets = 1")
+    many = 2 * similarity.percent * F.col("own") > (100 - similarity.percent) * F.col("size")
+    return saved(own.groupBy("id").agg(F.count("*").alias("own")).join(sizes, "id").filter(many).select("id"), "heavy-sets")
 
 
 def product(entries: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs (a, b) of different classes that share enough of the multiplied n-grams for their sizes.
 
-    Only light sets are joined with the others. Many texts that each differ from one base in places of their own share
-    the base's n-grams without being linked; they would all meet otherwise.
+    Heavy sets are not joined with each other. Many texts that each differ from one base in places of their own share the
+    base's n-grams without being linked; they would all meet otherwise. They stand in long columns, so the sets that only
+    stand in short ones need no such test.
     """
-    light = light_sets(entries.select("id").distinct(), grams, similarity).withColumn("light", F.lit(True))
-    entries = entries.join(small_side(light), "id", "left").withColumn("light", F.coalesce("light", F.lit(False)))
+    crowded = entries.filter(F.col("n") > SHORT_COLUMN).select("id").distinct()
+    heavy = heavy_sets(crowded, grams, similarity).withColumn("light", F.lit(False))
+    entries = entries.join(small_side(heavy), "id", "left").withColumn("light", F.coalesce("light", F.lit(True)))
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     left = entries.filter("light").select("gram", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), F.col("id").alias("a"), F.col("n_grams").alias("size_a"), F.col("class_id").alias("class_a"))
     right = entries.select("gram", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("id").alias("b"), F.col("n_grams").alias("size_b"), F.col("class_id").alias("class_b"), "light")
@@ -217,7 +230,7 @@ def link_texts(docs: DataFrame, similarity: Similarity = Similarity(), id_col: s
 
     Words are runs without ASCII white space, with A-Z in lower case. A text with fewer words than an n-gram is one
     n-gram; a null, empty or blank text has none and links with nothing. Repeated rows repeat their result. Rows with a
-    null id link with nothing.
+    null id link with nothing. An id with several texts links where any of them does.
     """
     texts = docs.filter(F.col(id_col).isNotNull())
     profiles = saved(profiles_of(docs, similarity, id_col, text_col), "gram-profiles")
@@ -229,7 +242,7 @@ def link_texts(docs: DataFrame, similarity: Similarity = Similarity(), id_col: s
     entries = different.select("id", "n_grams", F.explode("first_grams").alias("gram"))
     entries = saved(contested(entries, "id", similarity), "shared-entries")
     members = small_side(saved(entries.select(F.col("id").alias(id_col)).distinct(), "entry-members"))
-    grams = saved(gram_sets(texts.select(id_col, text_col).join(members, id_col, "left_semi"), similarity, id_col, text_col).dropDuplicates(["id"]), "member-grams")
+    grams = saved(gram_sets(single_rows(texts.select(id_col, text_col), id_col).join(members, id_col, "left_semi"), similarity, id_col, text_col), "member-grams")
     classes = link_entries(entries, grams, similarity)
 
     # From sets back to texts: every copy of a set takes the class of the set's first text.

@@ -94,6 +94,7 @@ def test_similarity_classes_equal_brute_force(docs, texts, tile, monkeypatch):
     if tile:
         monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 1)
         monkeypatch.setattr(ngram_join, "PIVOT_ROUNDS", 0)
+        monkeypatch.setattr(ngram_join, "SHORT_COLUMN", 1)
     sets = []
     for t in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -291,10 +292,18 @@ def test_texts_that_differ_from_one_base_meet_without_all_pairs(spark):
     assert links == {(7, 200)}
     assert found == {i: 7 if i == 200 else i for i in range(201)}
     grams = spark.createDataFrame([(i, [hash(g) for g in s]) for i, s in enumerate(sets)], "id LONG, grams ARRAY<LONG>")
-    light = {r.id for r in ngram_join.light_sets(grams.select("id"), grams, ngram_join.Similarity(4, 85)).collect()}
+    light = set(range(len(sets))) - {r.id for r in ngram_join.heavy_sets(grams.select("id"), grams, ngram_join.Similarity(4, 85)).collect()}
     assert light & {7, 200} and len(light) < 60
 
 
+def test_an_id_with_several_texts_links_where_any_does(spark):
+    """Made-up texts; id 3 stands for two of them, one of which is repeated."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (2, b), (3, a + " end"), (3, b + " end"), (3, b + " end"), (4, c)]
+    found = ngram_join.link_texts(spark.createDataFrame(rows, "doc_id LONG, text STRING"), ngram_join.Similarity(4, 85)).collect()
+    assert sorted((r.doc_id, r.class_id) for r in found) == [(1, 1), (2, 1), (3, 1), (3, 1), (3, 1), (4, 4)]
+
+
 def plain_private_data(text):
     """The patterns of personal data by plain regex search, each match judged on its own."""
 
