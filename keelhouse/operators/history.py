@@ -139,6 +139,23 @@ def open_versions(history: DataFrame, key: str) -> DataFrame:
     return latest_per_key(opened, key, [EFFECTIVE, *rest])
 
 
+def open_version_columns(history: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The key, the start and ``columns`` of each key's open version, as ``open_versions`` chooses it.
+
+    Only these columns are read, unless versions with one key and start differ in them: a first job looks for such
+    keys, and only then are whole rows compared, for these keys alone.
+    """
+    opened = history.where(F.col(END) == dates.open_end())
+    narrow = opened.select(key, EFFECTIVE, *[c for c in columns if c not in (key, EFFECTIVE)])
+    values = F.struct(*[F.col(c) for c in narrow.columns])
+    tied = narrow.groupBy(key, EFFECTIVE).agg(F.min(values).alias("_low"), F.max(values).alias("_high")).where(
+        ~F.col("_low").eqNullSafe(F.col("_high"))).select(key).distinct()
+    if tied.isEmpty():
+        return latest_per_key(narrow, key, [EFFECTIVE])
+    chosen = open_versions(opened.join(tied, key, "left_semi"), key).select(narrow.columns)
+    return latest_per_key(narrow.join(tied, key, "left_anti"), key, [EFFECTIVE]).unionByName(chosen)
+
+
 def detect_changes(batch: DataFrame, history: DataFrame, key: str, tracked: tuple[str, ...]) -> DataFrame:
     """Label each batch key 'new', 'changed' or 'unchanged' against its open version.
 
