@@ -61,11 +61,12 @@ def count_checks(spark: SparkSession, tables_dir: str, run_date: dt.date, cutoff
         spark, tables_dir, "job_extracts", "job_versions", "placement_extracts", "placement_versions",
         "submittal_pages", "contact_records")
     keep = not_deleted() & retained("CLOSED_DATE", cutoff)
-    state = materialize(state_at(job_x, job_v, specs.JOBS, run_date).select("JOB_ID", "IS_DELETED", "CLOSED_DATE"))
+    state = materialize(state_at(job_x, job_v, specs.JOBS, run_date, ("IS_DELETED", "CLOSED_DATE")))
     warehouse_jobs = job_v.where(is_open_version() & keep)
 
     _, instant = dates.window_bounds_ms(run_date)
-    latest_p = latest_per_key(pl_x.where(F.col("LastModifiedDate") < F.lit(instant)), "Id", LATEST).where(
+    placements = pl_x.select("Id", "Job__c", "IsDeleted", *LATEST)
+    latest_p = latest_per_key(placements.where(F.col("LastModifiedDate") < F.lit(instant)), "Id", LATEST).where(
         not_deleted("IsDeleted"))
     state_keys = state.select(F.col("JOB_ID").alias("_sj"), keep.alias("_kept"))
     p_src = latest_p.join(state_keys, latest_p["Job__c"] == state_keys["_sj"], "left").where(
@@ -140,7 +141,7 @@ def jobs_count_log(spark: SparkSession, tables_dir: str, run_date: dt.date | str
     run_date, cutoff = day(run_date), day(cutoff)
     job_x, job_v = load(spark, tables_dir, "job_extracts", "job_versions")
     keep = not_deleted() & retained("CLOSED_DATE", cutoff)
-    source = _side(state_at(job_x, job_v, specs.JOBS, run_date).where(keep), "Jobs", "source", F.count(F.lit(1)))
+    source = _side(state_at(job_x, job_v, specs.JOBS, run_date, ("IS_DELETED", "CLOSED_DATE")).where(keep), "Jobs", "source", F.count(F.lit(1)))
     warehouse = _side(job_v.where(is_open_version() & keep), "Jobs", "warehouse", F.count(F.lit(1)))
     row = source.unionByName(warehouse).agg(
         F.sum("SOURCE_COUNT").cast("long").alias("TR_Job_count"),
