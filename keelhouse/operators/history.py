@@ -23,12 +23,13 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from keelhouse.functions import dates
-from keelhouse.operators.relational import latest_per_key
+from keelhouse.operators.relational import latest_per_key, row_hash
 from keelhouse.session import materialize
 
 EFFECTIVE = "EFFECTIVE_DATE"
 END = "END_DATE"
 CHANGE = "CHANGE_TYPE"
+CHUNK = "_chunk"
 
 
 def _q(c: str) -> Column:
@@ -271,14 +272,22 @@ def snapshot_as_of(history: DataFrame, day: dt.date | str) -> DataFrame:
     return history.where((F.col(EFFECTIVE) <= d) & (F.col(END) >= d))
 
 
-def clean_versions(history: DataFrame) -> DataFrame:
-    """History without inverted rows and with identical rows made one."""
-    return history.where(F.col(END) >= F.col(EFFECTIVE)).dropDuplicates()
+def by_month(history: DataFrame, key: str) -> DataFrame:
+    """History dealt by key and month of start (``_chunk``), so that the steps within a key's month move no row again."""
+    if CHUNK in history.columns:
+        return history
+    month = F.year(EFFECTIVE) * 12 + F.month(EFFECTIVE)
+    return history.withColumn(CHUNK, month).repartition(key, CHUNK)
+
+
+def clean_versions(history: DataFrame, key: str) -> DataFrame:
+    """History without inverted rows and with identical rows made one, dealt ``by_month``."""
+    return by_month(history.where(F.col(END) >= F.col(EFFECTIVE)), key).dropDuplicates()
 
 
 def version_order(history: DataFrame, key: str) -> list[Column]:
     """Order of a key's versions: start, end, then the remaining columns (nulls first) to settle ties."""
-    rest = [c for c in history.columns if c not in (key, EFFECTIVE, END)]
+    rest = [c for c in history.columns if c not in (key, EFFECTIVE, END, CHUNK)]
     return [F.col(EFFECTIVE).asc(), F.col(END).asc()] + [F.col(f"`{c}`").asc_nulls_first() for c in rest]
 
 
@@ -327,18 +336,18 @@ def consecutive_pairs(history: DataFrame, key: str, columns: list[str]) -> DataF
 
     Versions follow ``version_order``. Pairs inside one (key, month of start)
     come from a window over that month; each month's first version is paired
-    with the key's previous month's last version, one row per month, so no task
-    orders all versions of one key.
+    with the key's previous month's last version, at most two rows per month,
+    so no task orders all versions of one key.
     """
-    order = version_order(history, key)
-    rows = (history.withColumn("_chunk", F.year(EFFECTIVE) * 12 + F.month(EFFECTIVE))
-            .withColumn("_v", F.struct(*[F.col(f"`{c}`") for c in columns]))
-            .withColumn("_o", F.struct(*order_keys(history, key))))
-    inner = W.partitionBy(key, "_chunk").orderBy(*order)
-    within = rows.select(key, F.lag("_v").over(inner).alias("_prev"), F.col("_v").alias("_cur"))
-    chunks = rows.groupBy(key, "_chunk").agg(F.min_by("_v", "_o").alias("_first"), F.max_by("_v", "_o").alias("_last"))
-    across = W.partitionBy(key).orderBy("_chunk")
-    between = chunks.select(key, F.lag("_last").over(across).alias("_prev"), F.col("_first").alias("_cur"))
+    inner = W.partitionBy(key, CHUNK).orderBy(*version_order(history, key))
+    value = F.struct(*[F.col(f"`{c}`") for c in columns])
+    rows = by_month(history, key).select(
+        key, CHUNK, value.alias("_cur"), F.lag(value).over(inner).alias("_prev"), F.lead(F.lit(True)).over(inner).isNull().alias("_is_last"))
+    within = rows.select(key, "_prev", "_cur")
+    is_first = F.col("_prev").isNull()
+    edges = rows.where(is_first | F.col("_is_last")).select(key, CHUNK, "_cur", is_first.alias("_is_first"))
+    across = W.partitionBy(key).orderBy(F.col(CHUNK), F.col("_is_first").desc())
+    between = edges.select(key, F.lag("_cur").over(across).alias("_prev"), "_cur", "_is_first").where("_is_first").drop("_is_first")
     return within.unionByName(between).where(F.col("_prev").isNotNull())
 
 

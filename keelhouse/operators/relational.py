@@ -67,6 +67,12 @@ def limit_preview(df: DataFrame, key: str, n: int = 2) -> DataFrame:
     return df.orderBy(F.col(key).asc()).limit(n)
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of a whole row, in which nulls count."""
+    nulls = F.concat(*[F.col(f"`{c}`").isNull().cast("int").cast("string") for c in df.columns])
+    return F.xxhash64(nulls, *[F.col(f"`{c}`") for c in df.columns])
+
+
 def distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of each distinct row of ``df``: rows that differ in another column only stay apart.
 

@@ -67,18 +67,18 @@ def audit_placement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def job_status_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per job, the periods over which its status stayed the same (exact text; null equals null)."""
-    return value_spans(clean_versions(load(spark, tables_dir, "job_versions")), "JOB_ID", ["STATUS"])
+    return value_spans(clean_versions(load(spark, tables_dir, "job_versions"), "JOB_ID"), "JOB_ID", ["STATUS"])
 
 
 def placement_status_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per placement, the periods over which its falloff and assignment-ended flags both stayed the same."""
-    return value_spans(clean_versions(load(spark, tables_dir, "placement_versions")), "PLACEMENT_ID",
+    return value_spans(clean_versions(load(spark, tables_dir, "placement_versions"), "PLACEMENT_ID"), "PLACEMENT_ID",
                        ["FALLOFF", "ASSIGNMENT_ENDED"])
 
 
 def change_frequency(history: DataFrame, key: str, tracked: list[str]) -> DataFrame:
     """How often each tracked column changes between consecutive versions (exact, null-safe)."""
-    pairs = consecutive_pairs(clean_versions(history), key, tracked)
+    pairs = consecutive_pairs(clean_versions(history, key), key, tracked)
     counts = pairs.agg(
         F.count(F.lit(1)).alias("TRANSITIONS"),
         *[F.count_if(~F.col("_cur").getField(c).eqNullSafe(F.col("_prev").getField(c))).alias(c) for c in tracked],
