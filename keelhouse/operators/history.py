@@ -300,35 +300,31 @@ def value_spans(history: DataFrame, key: str, values: list[str]) -> DataFrame:
     END_DATE (end of the span's last version) and VERSIONS.
 
     Runs in two levels so that no task orders all versions of one key: versions
-    are ordered within (key, month of start), and each month's first and last
-    values and inner span count are carried across that key's months, one row
-    per month.
+    are ordered and joined into spans within (key, month of start), and each
+    month's first and last values and span count are carried across that key's
+    months, one row per month. Whole rows are moved once.
     """
-    order = version_order(history, key)
-    month = F.year(EFFECTIVE) * 12 + F.month(EFFECTIVE)
-    cur = F.struct(*[F.col(f"`{c}`") for c in values])
-    rows = history.withColumn("_chunk", month).withColumn("_v", cur)
-    inner = W.partitionBy(key, "_chunk").orderBy(*order)
+    inner = W.partitionBy(key, CHUNK).orderBy(*version_order(history, key))
+    # Both readers of these rows join on key and month; with nulls left out here they share one shuffle.
+    rows = by_month(history, key).where(F.col(key).isNotNull() & F.col(CHUNK).isNotNull()).withColumn("_v", F.struct(*[F.col(f"`{c}`") for c in values]))
     prev = F.lag("_v").over(inner)
     rows = rows.withColumn("_flag", F.when(prev.isNotNull() & ~prev.eqNullSafe(F.col("_v")), 1).otherwise(0))
-    rows = rows.select(key, *values, EFFECTIVE, END, "_chunk", "_v", "_flag",
-                       F.sum("_flag").over(inner.rowsBetween(W.unboundedPreceding, 0)).alias("_inner"),
-                       F.struct(*order_keys(history, key)).alias("_o"))
-    chunks = rows.groupBy(key, "_chunk").agg(
-        F.min_by("_v", "_o").alias("_first"), F.max_by("_v", "_o").alias("_last"), F.sum("_flag").alias("_inner_n"))
-    across = W.partitionBy(key).orderBy("_chunk")
-    prev_last = F.lag("_last").over(across)
+    rows = rows.select(key, CHUNK, "_v", EFFECTIVE, END, F.sum("_flag").over(inner.rowsBetween(W.unboundedPreceding, 0)).alias("_inner"))
+    parts = rows.groupBy(key, CHUNK, "_inner").agg(
+        F.first("_v").alias("_v"), F.min(EFFECTIVE).alias("_start"), F.max(F.struct(EFFECTIVE, END)).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    chunks = parts.groupBy(key, CHUNK).agg(
+        F.min_by("_v", "_inner").alias("_first"), F.max_by("_v", "_inner").alias("_last_v"), F.max("_inner").alias("_inner_n"))
+    across = W.partitionBy(key).orderBy(CHUNK)
+    prev_last = F.lag("_last_v").over(across)
     first_starts = F.when(prev_last.isNull() | ~prev_last.eqNullSafe(F.col("_first")), 1).otherwise(0)
-    chunks = chunks.select(key, "_chunk", first_starts.alias("_fs"), "_inner_n")
+    chunks = chunks.select(key, CHUNK, first_starts.alias("_fs"), "_inner_n")
     chunks = chunks.withColumn("_before", F.coalesce(
         F.sum(F.col("_fs") + F.col("_inner_n")).over(across.rowsBetween(W.unboundedPreceding, -1)), F.lit(0)))
-    spans = rows.join(chunks, [key, "_chunk"]).withColumn("_span", F.col("_before") + F.col("_fs") + F.col("_inner"))
+    spans = parts.join(chunks.drop("_inner_n"), [key, CHUNK]).withColumn("_span", F.col("_before") + F.col("_fs") + F.col("_inner"))
     return spans.groupBy(key, "_span").agg(
-        *[F.first(f"`{c}`", ignorenulls=False).alias(c) for c in values],
-        F.min(EFFECTIVE).alias("START_DATE"),
-        F.max(F.struct(EFFECTIVE, END)).getField(END).alias("END_DATE"),
-        F.count(F.lit(1)).alias("VERSIONS"),
-    ).drop("_span")
+        F.first("_v").alias("_v"), F.min("_start").alias("START_DATE"), F.max("_last").getField(END).alias("END_DATE"),
+        F.sum("_n").alias("VERSIONS"),
+    ).select(key, *[F.col("_v").getField(c).alias(c) for c in values], "START_DATE", "END_DATE", "VERSIONS")
 
 
 def consecutive_pairs(history: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -351,12 +347,6 @@ def consecutive_pairs(history: DataFrame, key: str, columns: list[str]) -> DataF
     return within.unionByName(between).where(F.col("_prev").isNotNull())
 
 
-def order_keys(history: DataFrame, key: str) -> list[Column]:
-    """The ``version_order`` columns as plain values, for struct comparison (struct fields order nulls lowest)."""
-    rest = [c for c in history.columns if c not in (key, EFFECTIVE, END)]
-    return [F.col(EFFECTIVE), F.col(END)] + [F.col(f"`{c}`") for c in rest]
-
-
 def audit_history(history: DataFrame, key: str) -> DataFrame:
     """Validity faults per key: duplicate, inverted, multiple_open, overlap and gap.
 

@@ -30,3 +30,7 @@ def test_change_frequency_deals_versions_by_key_and_month(spark, tmp_path):
     df = history_reports.change_frequency(stored(spark, tmp_path / "t"), "K", ["STATUS", "NOTE"])
     assert not [x for x in exchanges(df) if "NOTE" in x]
     assert sorted(map(tuple, df.collect())) == [("NOTE", 1, 1), ("STATUS", 1, 1)]
+def test_spans_deal_versions_by_key_and_month(spark, tmp_path):
+    df = h.value_spans(h.clean_versions(stored(spark, tmp_path / "t"), "K"), "K", ["STATUS"])
+    assert not [x for x in exchanges(df) if "NOTE" in x]
+    assert sorted((r.K, r.STATUS, r.VERSIONS) for r in df.collect()) == [("a", "x", 1), ("a", "y", 1), ("b", "x", 1)]
