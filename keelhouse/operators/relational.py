@@ -78,6 +78,4 @@ def distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
 
     Only ``columns`` and a hash of the whole row are shuffled.
     """
-    nulls = F.concat(*[F.col(f"`{c}`").isNull().cast("int").cast("string") for c in df.columns])
-    rows = df.select(*columns, F.xxhash64(nulls, *[F.col(f"`{c}`") for c in df.columns]).alias("_row"))
-    return rows.dropDuplicates().drop("_row")
+    return df.select(*columns, row_hash(df).alias("_row")).dropDuplicates().drop("_row")

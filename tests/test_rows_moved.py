@@ -34,3 +34,7 @@ def test_spans_deal_versions_by_key_and_month(spark, tmp_path):
     df = h.value_spans(h.clean_versions(stored(spark, tmp_path / "t"), "K"), "K", ["STATUS"])
     assert not [x for x in exchanges(df) if "NOTE" in x]
     assert sorted((r.K, r.STATUS, r.VERSIONS) for r in df.collect()) == [("a", "x", 1), ("a", "y", 1), ("b", "x", 1)]
+def test_audit_moves_only_keys_and_dates(spark, tmp_path):
+    df = h.audit_history(stored(spark, tmp_path / "t"), "K")
+    assert not [x for x in exchanges(df) if "NOTE" in x]
+    assert [(r.K, r.FAULT) for r in df.collect()] == [("b", "duplicate")]
