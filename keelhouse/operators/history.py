@@ -411,7 +411,8 @@ def repair_dates(history: DataFrame, key: str) -> DataFrame:
     columns in table order, nulls lowest). Every version then lasts until the next begins.
     """
     rest = [c for c in history.columns if c not in (key, EFFECTIVE, END)]
-    kept = latest_per_key(history, [key, EFFECTIVE], [END, *rest])
+    # The chain needs a key's versions together, so they are dealt by key once, for both steps.
+    kept = latest_per_key(history.repartition(key), [key, EFFECTIVE], [END, *rest])
     return kept.select(*[_until_next(key).alias(END) if c == END else _q(c) for c in history.columns])
 
 

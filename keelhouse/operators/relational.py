@@ -1,6 +1,6 @@
 """Keyed reductions, joins and unions used by the loads and reports.
 
-Reductions to one row per key use ``max_by`` aggregates rather than a
+Reductions to one row per key use ``max`` aggregates rather than a
 ``row_number`` window: the aggregate is partially computed before the shuffle,
 so a key holding a large share of the rows is reduced on every map task instead
 of arriving whole at one reducer.
@@ -12,23 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _cols(df: DataFrame) -> list[str]:
-    return df.columns
-
-
 def latest_per_key(df: DataFrame, keys: str | list[str], order: list[str | Column]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (nulls lowest).
 
-    Rows tied on the whole order tuple must be identical for the choice to be
-    unique; ties are broken arbitrarily otherwise.
+    Rows tied on the whole order tuple are told apart by their remaining
+    columns, so the choice never depends on data layout.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    cols = _cols(df)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    picked = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.struct(*order_cols)).alias("_row")
-    )
-    return picked.select(*[F.col("_row").getField(c).alias(c) for c in cols])
+    first = [F.col(f"`{o}`") if isinstance(o, str) else o.alias(f"_order_{i}") for i, o in enumerate(order) if not (isinstance(o, str) and o in keys)]
+    rest = [F.col(f"`{c}`") for c in df.columns if c not in keys and c not in [o for o in order if isinstance(o, str)]]
+    # The order columns come first in the row itself, so each row is moved once and not beside a copy of them.
+    picked = df.groupBy(*keys).agg(F.max(F.struct(*first, *rest)).alias("_row"))
+    return picked.select(*[F.col(f"`{c}`") if c in keys else F.col("_row").getField(c).alias(c) for c in df.columns])
 
 
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:

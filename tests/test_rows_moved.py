@@ -38,3 +38,7 @@ def test_audit_moves_only_keys_and_dates(spark, tmp_path):
     df = h.audit_history(stored(spark, tmp_path / "t"), "K")
     assert not [x for x in exchanges(df) if "NOTE" in x]
     assert [(r.K, r.FAULT) for r in df.collect()] == [("b", "duplicate")]
+def test_date_repair_moves_versions_once(spark, tmp_path):
+    df = h.repair_dates(stored(spark, tmp_path / "t"), "K")
+    assert len(exchanges(df)) == 1
+    assert df.count() == 3
