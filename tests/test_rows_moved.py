@@ -42,3 +42,20 @@ def test_date_repair_moves_versions_once(spark, tmp_path):
     df = h.repair_dates(stored(spark, tmp_path / "t"), "K")
     assert len(exchanges(df)) == 1
     assert df.count() == 3
+def job_history(spark, rows):
+    """``rows`` open job versions that differ in their id only."""
+    names = [f.name for f in spark.createDataFrame([], schemas.ddl("job_versions")).schema.fields]
+    empty = spark.createDataFrame([(None,) * len(names)], schemas.ddl("job_versions"))
+    return spark.range(0, rows, 1, 1).crossJoin(empty).select(
+        *[F.col("id").cast("string").alias(c) if c == "JOB_ID" else F.lit(OPEN).alias(c) if c == "END_DATE"
+          else F.lit(dt.date(2024, 1, 1)).alias(c) if c == "EFFECTIVE_DATE" else F.col(c) for c in names])
+
+
+def test_backfill_reads_stored_history_once_for_its_result(spark, tmp_path):
+    job_history(spark, 3).write.parquet(str(tmp_path / "t"))
+    versions = spark.read.schema(schemas.ddl("job_versions")).parquet(str(tmp_path / "t"))
+    feed = spark.createDataFrame([], schemas.ddl("job_extracts"))
+    repaired = maintenance.backfill(versions, feed, specs.JOBS, 0, 1)
+    plan = repaired._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 1
+    assert repaired.count() == 3
