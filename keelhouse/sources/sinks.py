@@ -97,10 +97,14 @@ def sink_daily_extract(df: DataFrame, folder: str, run_date: dt.date | str) -> s
     return path
 
 
-def write_csv_lossless(df: DataFrame, path: str) -> None:
+# A file whose values span lines is read by one task, so a backup's files stay small, whatever the table's are.
+ROWS_PER_FILE = 50_000
+
+
+def write_csv_lossless(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """One CSV folder with header; fails if it exists, so an earlier backup is never overwritten."""
     texts = {f.name: _marked(F.col(f"`{f.name}`")) for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-    df.withColumns(texts).write.mode("errorifexists").options(**LOSSLESS_CSV).csv(path)
+    df.withColumns(texts).write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).options(**LOSSLESS_CSV).csv(path)
 
 
 def _marked(text):

@@ -59,3 +59,7 @@ def test_backfill_reads_stored_history_once_for_its_result(spark, tmp_path):
     plan = repaired._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") <= 1
     assert repaired.count() == 3
+def test_backup_of_a_long_table_has_files_that_several_tasks_can_read(spark, tmp_path):
+    path = str(tmp_path / "backup")
+    sinks.write_csv_lossless(spark.range(0, 120_000, 1, 1), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
