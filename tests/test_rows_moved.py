@@ -63,3 +63,8 @@ def test_backup_of_a_long_table_has_files_that_several_tasks_can_read(spark, tmp
     path = str(tmp_path / "backup")
     sinks.write_csv_lossless(spark.range(0, 120_000, 1, 1), path)
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+def test_table_is_restored_from_many_files(spark, tmp_path):
+    table, backup = job_history(spark, 25), str(tmp_path / "backup")
+    sinks.write_csv_lossless(table, backup, rows_per_file=10)
+    restored = maintenance.restore_table(spark, backup, "job_versions", str(tmp_path / "restored"))
+    assert restored.exceptAll(table).isEmpty() and restored.count() == 25
