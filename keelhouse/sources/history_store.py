@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelhouse.functions import dates
-from keelhouse.sources.sinks import table_exists
+from keelhouse.sources.sinks import table_exists, unsorted_partitions
 
 LOG = "RUN_DATE DATE, LAST_DATE DATE, RUN STRING, RUN_NO INT"
 
@@ -82,7 +82,8 @@ class HistoryStore:
         """Store a run's result in one write, not yet visible: rows no longer open as closed, the rest as the open set."""
         run = uuid.uuid4().hex
         kind = F.when(F.col("END_DATE") == dates.open_end(), F.lit("open")).otherwise(F.lit("closed"))
-        rows.withColumn("kind", kind).withColumn("run", F.lit(run)).write.mode("append").partitionBy("kind", "run").parquet(self.rows_path)
+        with unsorted_partitions(self.spark):
+            rows.withColumn("kind", kind).withColumn("run", F.lit(run)).write.mode("append").partitionBy("kind", "run").parquet(self.rows_path)
         return run
 
     def written(self, run: str) -> DataFrame:

@@ -10,6 +10,7 @@ from a long lineage.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +59,21 @@ def sink_append(df: DataFrame, path: str) -> DataFrame:
     return read_back(df, path)
 
 
+@contextmanager
+def unsorted_partitions(spark, writers: int = 4):
+    """Write partitioned tables without sorting each task's rows first, for tables with few partitions.
+
+    A task keeps up to ``writers`` files open; only with more partitions than that does it sort its remaining rows.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, writers)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def table_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -68,3 +68,17 @@ def test_table_is_restored_from_many_files(spark, tmp_path):
     sinks.write_csv_lossless(table, backup, rows_per_file=10)
     restored = maintenance.restore_table(spark, backup, "job_versions", str(tmp_path / "restored"))
     assert restored.exceptAll(table).isEmpty() and restored.count() == 25
+def test_history_store_writes_both_parts_without_sorting(spark, tmp_path):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen = spark.conf.get(name), []
+    store = HistoryStore(spark, str(tmp_path / "store"), COLUMNS)
+    rows = stored(spark, tmp_path / "t")
+
+    class Watched:
+        def withColumn(self, *args):
+            seen.append(int(spark.conf.get(name)))
+            return rows.withColumn(*args)
+
+    run = store.write(Watched())
+    assert seen and seen[0] >= 2 and spark.conf.get(name) == before
+    assert store.written(run).exceptAll(rows).isEmpty() and store.written(run).count() == 4
