@@ -72,6 +72,14 @@ def classify_days(rows: DataFrame, key: str, day: str, tracked: tuple[str, ...],
     ).drop("_prev", "_cur")
 
 
+def with_ends(classified: DataFrame, key: str, day: str, seed_end: str | None = None) -> DataFrame:
+    """Add the validity that each classified day row has if it is a version: until the day before the key's next one."""
+    backwards = W.partitionBy(key).orderBy(F.col(day).desc(), F.col("_seed").asc()).rowsBetween(W.unboundedPreceding, -1)
+    nxt = F.last(F.when(F.col(CHANGE) != "unchanged", F.col(day)), ignorenulls=True).over(backwards)
+    end_when_last = F.when(F.col("_seed"), F.col(seed_end)).otherwise(dates.open_end()) if seed_end else dates.open_end()
+    return classified.withColumn(END, F.when(nxt.isNotNull(), F.date_sub(nxt, 1)).otherwise(end_when_last)).withColumn(EFFECTIVE, F.col(day))
+
+
 def versions_from(classified: DataFrame, key: str, day: str, seed_end: str | None = None) -> DataFrame:
     """Turn classified day rows into versions.
 
@@ -80,14 +88,7 @@ def versions_from(classified: DataFrame, key: str, day: str, seed_end: str | Non
     own start; it ends the day before the first version after it, or keeps
     ``seed_end`` (its stored end) when none follows.
     """
-    kept = classified.where(F.col(CHANGE) != "unchanged")
-    w = W.partitionBy(key).orderBy(F.col(day).asc(), F.col("_seed").desc())
-    nxt = F.lead(F.col(day)).over(w)
-    end_when_last = F.col(seed_end) if seed_end else dates.open_end()
-    end = F.when(nxt.isNotNull(), F.date_sub(nxt, 1)).otherwise(
-        F.when(F.col("_seed"), end_when_last).otherwise(dates.open_end())
-    )
-    return kept.withColumn(END, end).withColumn(EFFECTIVE, F.col(day))
+    return with_ends(classified, key, day, seed_end).where(F.col(CHANGE) != "unchanged")
 
 
 def replay(day_rows: DataFrame, key: str, day: str, tracked: tuple[str, ...], columns: tuple[str, ...],
@@ -235,8 +236,9 @@ def merge_days(history: DataFrame, day_rows: DataFrame, key: str, tracked: tuple
         F.col("_start").isNull() | (F.col("_day") > F.col("_start"))).drop("_k", "_start")
     seed_rows = seeds.select(*[_q(c) for c in columns], F.col(EFFECTIVE).alias("_day"), F.lit(True).alias("_seed"),
                              F.col(END).alias("_seed_end"))
-    classified = materialize(classify_days(rows.unionByName(seed_rows), key, "_day", tracked))
-    versions = versions_from(classified, key, "_day", seed_end="_seed_end")
+    # The ends are found in the same pass over a key's days, so that the stored result is not moved again.
+    classified = materialize(with_ends(classify_days(rows.unionByName(seed_rows), key, "_day", tracked), key, "_day", "_seed_end"))
+    versions = classified.where(F.col(CHANGE) != "unchanged")
     ends = versions.where(F.col(CHANGE) == "seed").where(F.col(END) != F.col("_seed_end")).select(
         key, F.col(END).alias("_new_end")).join(seeds.select(key, whole_row(history).alias("_open")), key)
     appended = versions.where(F.col(CHANGE) != "seed").select(*[_q(c) for c in columns], EFFECTIVE, END)
