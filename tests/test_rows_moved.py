@@ -30,18 +30,26 @@ def test_change_frequency_deals_versions_by_key_and_month(spark, tmp_path):
     df = history_reports.change_frequency(stored(spark, tmp_path / "t"), "K", ["STATUS", "NOTE"])
     assert not [x for x in exchanges(df) if "NOTE" in x]
     assert sorted(map(tuple, df.collect())) == [("NOTE", 1, 1), ("STATUS", 1, 1)]
+
+
 def test_spans_deal_versions_by_key_and_month(spark, tmp_path):
     df = h.value_spans(h.clean_versions(stored(spark, tmp_path / "t"), "K"), "K", ["STATUS"])
     assert not [x for x in exchanges(df) if "NOTE" in x]
     assert sorted((r.K, r.STATUS, r.VERSIONS) for r in df.collect()) == [("a", "x", 1), ("a", "y", 1), ("b", "x", 1)]
+
+
 def test_audit_moves_only_keys_and_dates(spark, tmp_path):
     df = h.audit_history(stored(spark, tmp_path / "t"), "K")
     assert not [x for x in exchanges(df) if "NOTE" in x]
     assert [(r.K, r.FAULT) for r in df.collect()] == [("b", "duplicate")]
+
+
 def test_date_repair_moves_versions_once(spark, tmp_path):
     df = h.repair_dates(stored(spark, tmp_path / "t"), "K")
     assert len(exchanges(df)) == 1
     assert df.count() == 3
+
+
 def job_history(spark, rows):
     """``rows`` open job versions that differ in their id only."""
     names = [f.name for f in spark.createDataFrame([], schemas.ddl("job_versions")).schema.fields]
@@ -59,15 +67,21 @@ def test_backfill_reads_stored_history_once_for_its_result(spark, tmp_path):
     plan = repaired._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") <= 1
     assert repaired.count() == 3
+
+
 def test_backup_of_a_long_table_has_files_that_several_tasks_can_read(spark, tmp_path):
     path = str(tmp_path / "backup")
     sinks.write_csv_lossless(spark.range(0, 120_000, 1, 1), path)
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+
+
 def test_table_is_restored_from_many_files(spark, tmp_path):
     table, backup = job_history(spark, 25), str(tmp_path / "backup")
     sinks.write_csv_lossless(table, backup, rows_per_file=10)
     restored = maintenance.restore_table(spark, backup, "job_versions", str(tmp_path / "restored"))
     assert restored.exceptAll(table).isEmpty() and restored.count() == 25
+
+
 def test_history_store_writes_both_parts_without_sorting(spark, tmp_path):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before, seen = spark.conf.get(name), []
@@ -82,3 +96,13 @@ def test_history_store_writes_both_parts_without_sorting(spark, tmp_path):
     run = store.write(Watched())
     assert seen and seen[0] >= 2 and spark.conf.get(name) == before
     assert store.written(run).exceptAll(rows).isEmpty() and store.written(run).count() == 4
+
+
+def test_ending_versions_leaves_closed_ones_out_of_the_join(spark, tmp_path):
+    rows = stored(spark, tmp_path / "t")
+    opened = h.open_versions(rows, "K").where("K = 'a'")
+    ends = opened.select("K", h.whole_row(rows).alias("_open"), F.lit(dt.date(2024, 2, 1)).alias("_new_end"))
+    ended = h.end_versions(rows, ends, "K")
+    assert "Union" in ended._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.K, r.END_DATE) for r in ended.collect()) == [
+        ("a", dt.date(2024, 1, 9)), ("a", dt.date(2024, 2, 1)), ("b", OPEN), ("b", OPEN)]
