@@ -150,10 +150,13 @@ def single_rows(texts: DataFrame, id_col: str) -> DataFrame:
 def contested(rows: DataFrame, owner: str, similarity: Similarity) -> DataFrame:
     """The matrix entries of columns that different owners share, of the sets that have enough of them for a link.
 
-    Columns are summed up before they are shuffled, and a long one may be split among tasks when it is joined back.
+    Columns are summed up before they are shuffled, and a long one may be split among tasks when it is joined back. Most
+    columns belong to one set, so the few entries that are left are stored, not looked up among all a second time.
     """
-    columns = rows.groupBy("gram").agg(F.min(owner).alias("low"), F.max(owner).alias("high")).filter("low != high").select("gram")
-    shared = rows.join(small_side(saved(columns, "shared-columns")), "gram")
+    # Each set enters a column once, so while sets own themselves a count tells as much as the owners do.
+    several = F.count("*") > 1 if owner == "id" else F.min(owner) != F.max(owner)
+    columns = rows.groupBy("gram").agg(several.alias("several")).filter("several").select("gram")
+    shared = saved(rows.join(small_side(saved(columns, "shared-columns")), "gram"), "column-entries")
     met = shared.groupBy("id", "n_grams").agg(F.count("*").alias("met")).filter(F.col("met") >= similarity.fewest_met(F.col("n_grams")))
     return shared.join(small_side(saved(met.select("id").distinct(), "open-sets")), "id", "left_semi")
 
@@ -176,10 +179,11 @@ def product(entries: DataFrame, grams: DataFrame, similarity: Similarity) -> Dat
     """The pairs (a, b) of different classes that share enough of the multiplied n-grams for their sizes.
 
     Heavy sets are not joined with each other. Many texts that each differ from one base in places of their own share the
-    base's n-grams without being linked; they would all meet otherwise. They stand in long columns, so the sets that only
-    stand in short ones need no such test.
+    base's n-grams without being linked; they would all meet otherwise. They stand in long columns. A set is only tested if
+    it would meet more rows there than it has n-grams, so the test never costs more than the pairs it may save.
     """
-    crowded = entries.filter(F.col("n") > SHORT_COLUMN).select("id").distinct()
+    meetings = entries.filter(F.col("n") > SHORT_COLUMN).groupBy("id").agg(F.sum("n").alias("rows"), F.max("n_grams").alias("size"))
+    crowded = meetings.filter("rows > size").select("id")
     heavy = heavy_sets(crowded, grams, similarity).withColumn("light", F.lit(False))
     entries = entries.join(small_side(heavy), "id", "left").withColumn("light", F.coalesce("light", F.lit(True)))
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")

@@ -297,6 +297,16 @@ def test_texts_that_differ_from_one_base_meet_without_all_pairs(spark):
     assert light & {7, 200} and len(light) < 60
 
 
+def test_long_sets_that_meet_few_others_are_not_moved_whole(spark, monkeypatch):
+    """Twenty sets of 100 n-grams share one n-gram; looking at 2,000 n-grams would cost more than their 190 pairs."""
+    tested, heavy_sets = [], ngram_join.heavy_sets
+    monkeypatch.setattr(ngram_join, "heavy_sets", lambda ids, *rest: tested.append(ids.count()) or heavy_sets(ids, *rest))
+    entries = spark.createDataFrame([(i, 100, 7, 20, i) for i in range(20)], "id LONG, n_grams LONG, gram LONG, n LONG, class_id LONG")
+    grams = spark.createDataFrame([(i, [7, *range(100 * i + 100, 100 * i + 199)]) for i in range(20)], "id LONG, grams ARRAY<LONG>")
+    assert ngram_join.product(entries, grams, ngram_join.Similarity(4, 85)).isEmpty()
+    assert tested == [0]
+
+
 def test_an_id_with_several_texts_links_where_any_does(spark):
     """Made-up texts; id 3 stands for two of them, one of which is repeated."""
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
