@@ -9,7 +9,8 @@ The join is a blocked product of the sparse document by n-gram matrix with itsel
    is below the bound their sizes give are discarded, and the others get their exact overlap from the whole sets.
 
 A group of near copies is compared with a few of its members first, not pair by pair. What remains are pairs of
-different classes that share one of the n-grams; all of those are compared too, so no link between classes is missed.
+different classes that share one of the n-grams. Of two near copies of one text, only what each changed in it is compared;
+all other pairs are compared by their n-grams, so no link between classes is missed.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ BLOCK_ROWS = 200
 SHORT_COLUMN = 16
 # N-grams taken beyond those that must meet once. Linked sets then meet so many times more, and chance repeats rarely do.
 EXTRA_GRAMS = 4
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 1
 
 
 @dataclass(frozen=True)
@@ -161,6 +162,57 @@ def contested(rows: DataFrame, owner: str, similarity: Similarity) -> DataFrame:
     return shared.join(small_side(saved(met.select("id").distinct(), "open-sets")), "id", "left_semi")
 
 
+def bases(entries: DataFrame, grams: DataFrame) -> DataFrame:
+    """Per set (id) of a long column the set it is described by (base), and the n-grams that only one of both has (parts).
+
+    Of the pivots that a set meets, its base is the one that most sets meet, so near copies of one text get the same base.
+    A set much unlike its base, and an id that stands for several sets, have none. A base describes itself.
+    """
+    met = saved(entries.filter(F.col("n") > SHORT_COLUMN).select("id", "pivot").distinct(), "met-pivots")
+    followers = small_side(saved(met.groupBy("pivot").agg(F.count("*").alias("followers")).filter(F.col("followers") > SHORT_COLUMN), "bases"))
+    several = small_side(saved(grams.groupBy("id").agg(F.count("*").alias("sets")).filter("sets > 1").select("id"), "ids-of-several-sets"))
+    chosen = met.join(several, "id", "left_anti").join(several.withColumnRenamed("id", "pivot"), "pivot", "left_anti").join(followers, "pivot")
+    chosen = chosen.groupBy("id").agg(F.max(F.struct("followers", "pivot")).alias("most")).select("id", "most.*")
+    chosen = small_side(saved(chosen, "set-bases"))
+    blocks = F.ceil(F.col("followers") / BLOCK_ROWS).cast("int")
+    sets = grams.join(chosen, "id").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    own = chosen.groupBy("pivot").agg(F.max("followers").alias("followers")).withColumnRenamed("pivot", "id")
+    own = grams.join(own, "id").select(F.col("id").alias("pivot"), F.col("grams").alias("base_grams"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    parts = F.concat(F.array_except("grams", "base_grams"), F.array_except("base_grams", "grams"))
+    size, base_size = F.size("grams"), F.size("base_grams")
+    described = sets.join(own, ["pivot", "block"]).select("id", F.col("pivot").alias("base"), size.alias("size"), base_size.alias("base_size"), parts.alias("parts"))
+    return saved(described.filter(3 * F.size("parts") <= F.col("size") + F.col("base_size")), "described-sets")
+
+
+def pairs_of_one_base(described: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (a, b) of sets with the same base that may link, other than through the base.
+
+    Sets differ in all parts (n-grams that only a set or its base has) but those they share. So two sets link if they share
+    at least (excess_a + excess_b) / 2 parts, where a set's excess is the number of its parts beyond its share in the
+    difference that a link allows. No excess is below that of the base itself. Sets that link with the base are of one class;
+    if one of two sets does not, the pair needs a part in common. Chance edits rarely have that, so few sets are left to join.
+    """
+    allowed, scale = 100 - similarity.percent, 100 + similarity.percent
+    least = allowed * F.col("base_size")
+    rated = described.withColumn("excess", scale * F.size("parts") - allowed * F.col("size")).withColumn("near", F.col("excess") <= least)
+    # Parts needed in common with a set of no less excess (a set near the base: with one that is not), and with any set.
+    upward = F.when(F.col("near"), F.ceil((F.col("excess") + least + 1) / (2 * scale))).otherwise(F.ceil(F.col("excess") / scale))
+    rated = rated.select("id", "base", "excess", "near", upward.alias("upward"), F.ceil((F.col("excess") - least) / (2 * scale)).alias("any"), F.explode("parts").alias("gram"))
+    columns = saved(rated.groupBy("base", "gram").agg(F.count("*").alias("n")).filter("n > 1"), "shared-parts")
+    shared = rated.join(small_side(columns), ["base", "gram"]).groupBy("id", "base", "excess", "near", "upward", "any").agg(F.sort_array(F.collect_list(F.struct("n", "gram"))).alias("parts"))
+    shared = saved(shared.filter(F.size("parts") >= F.when(F.col("near"), F.col("upward")).otherwise(F.col("any"))), "open-parts")
+
+    def first(needed: str) -> DataFrame:
+        # Rare parts come first. Sets that share as many as needed meet in the first ones of each.
+        some = F.slice("parts", F.lit(1), F.greatest(F.lit(0), F.size("parts") - F.col(needed) + 1).cast("int"))
+        return shared.select("id", "base", "excess", "near", F.explode(some).alias("part")).select("*", "part.*").drop("part")
+
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    left = first("upward").select("base", "gram", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), F.col("id").alias("a"), F.struct("excess", "id").alias("rank_a"))
+    right = first("any").filter("NOT near").select("base", "gram", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("id").alias("b"), F.struct("excess", "id").alias("rank_b"))
+    return left.join(right, ["base", "gram", "block"]).filter("rank_a < rank_b").select("a", "b").distinct()
+
+
 def heavy_sets(ids: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets of ``ids`` with so many n-grams of their own that no two of them can link.
 
@@ -175,23 +227,38 @@ def heavy_sets(ids: DataFrame, grams: DataFrame, similarity: Similarity) -> Data
     return saved(own.groupBy("id").agg(F.count("*").alias("own")).join(sizes, "id").filter(many).select("id"), "heavy-sets")
 
 
-def product(entries: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
+def product(entries: DataFrame, grams: DataFrame, similarity: Similarity, described: DataFrame | None = None) -> DataFrame:
     """The pairs (a, b) of different classes that share enough of the multiplied n-grams for their sizes.
 
-    Heavy sets are not joined with each other. Many texts that each differ from one base in places of their own share the
-    base's n-grams without being linked; they would all meet otherwise. They stand in long columns. A set is only tested if
-    it would meet more rows there than it has n-grams, so the test never costs more than the pairs it may save.
+    Near copies of one text would all meet in its n-grams. They have one base (in ``described``), so the sets of a column's
+    most frequent base are only joined with the others there; pairs_of_one_base finds those among them that may link.
+
+    Heavy sets are not joined with each other either. Many texts that each differ from one base in places of their own share
+    the base's n-grams without being linked. A set is only tested if it would meet more rows in long columns than it has
+    n-grams, so the test never costs more than the pairs it may save.
     """
-    meetings = entries.filter(F.col("n") > SHORT_COLUMN).groupBy("id").agg(F.sum("n").alias("rows"), F.max("n_grams").alias("size"))
-    crowded = meetings.filter("rows > size").select("id")
-    heavy = heavy_sets(crowded, grams, similarity).withColumn("light", F.lit(False))
+    if described is None:
+        entries = entries.withColumns({"base": F.lit(None).cast("long"), "other": F.lit(True), "others": F.col("n")})
+    else:
+        entries = saved(entries.join(small_side(saved(described.select("id", "base"), "bases-of-sets")), "id", "left"), "based-entries")
+        inside = entries.filter("base IS NOT NULL").groupBy("gram", "base").agg(F.count("*").alias("inside"))
+        main = saved(inside.groupBy("gram").agg(F.max(F.struct("inside", "base")).alias("main")), "main-bases")
+        entries = entries.join(small_side(main), "gram", "left").withColumns({
+            "other": F.coalesce(F.col("base") != F.col("main.base"), F.lit(True)), "others": F.col("n") - F.coalesce("main.inside", F.lit(0)),
+        }).filter("others > 0")
+    meetings = entries.filter(F.col("n") > SHORT_COLUMN).groupBy("id").agg(F.sum(F.when(F.col("other"), F.col("n")).otherwise(F.col("others"))).alias("rows"), F.max("n_grams").alias("size"))
+    heavy = heavy_sets(meetings.filter("rows > size").select("id"), grams, similarity).withColumn("light", F.lit(False))
     entries = entries.join(small_side(heavy), "id", "left").withColumn("light", F.coalesce("light", F.lit(True)))
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    left = entries.filter("light").select("gram", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), F.col("id").alias("a"), F.col("n_grams").alias("size_a"), F.col("class_id").alias("class_a"))
-    right = entries.select("gram", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("id").alias("b"), F.col("n_grams").alias("size_b"), F.col("class_id").alias("class_b"), "light")
-    # A pair of light sets is met from both sides, and counted from one.
-    once = (F.col("class_a") < F.col("class_b")) | ~F.col("light") & (F.col("class_a") != F.col("class_b"))
-    met = left.join(right, ["gram", "block"]).filter(once & similarity.sizes_fit(F.col("size_a"), F.col("size_b")))
+    blocks = F.ceil(F.col("others") / BLOCK_ROWS).cast("int")
+    # Light sets look for light and for heavy ones, heavy sets for light ones only.
+    sought = F.explode(F.when(F.col("light"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("light")
+    sides = [[F.col(c).alias(f"{new}_{x}") for c, new in (("n_grams", "size"), ("class_id", "class"), ("base", "base"))] for x in "ab"]
+    left = entries.filter("other").select("gram", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), sought, F.col("id").alias("a"), *sides[0])
+    right = entries.select("gram", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "light", F.col("id").alias("b"), *sides[1], "other")
+    # A pair of two others is met from both sides, and counted from one.
+    once = (F.col("class_a") < F.col("class_b")) | ~F.col("other") & (F.col("class_a") != F.col("class_b"))
+    apart = F.coalesce(F.col("base_a") != F.col("base_b"), F.lit(True))
+    met = left.join(right, ["gram", "block", "light"]).filter(once & apart & similarity.sizes_fit(F.col("size_a"), F.col("size_b")))
     counted = met.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("equal"))
     most = F.col("equal") + F.greatest(similarity.unseen(F.col("size_a")), similarity.unseen(F.col("size_b")))
     return counted.filter(similarity.enough(most, F.col("size_a"), F.col("size_b"))).select("a", "b")
@@ -259,20 +326,24 @@ def link_texts(docs: DataFrame, similarity: Similarity = Similarity(), id_col: s
 def link_entries(entries: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
     """Classes of the sets whose matrix entries (id, n_grams, gram) are given: per linked id its class.
 
-    Each column names one of its sets as pivot, another one each round. The first rounds compare every set with the pivot
-    it meets most often, which joins most of a large group at little cost. Then all remaining pairs of different classes
-    are compared.
+    Each column names as pivot the set with the fewest n-grams of its own: of near copies, the one least edited. First every
+    set is compared with the pivot it meets most often, which joins most of a large group at little cost. Then all remaining
+    pairs of different classes are compared.
     """
-    entries, links = entries.withColumn("class_id", F.col("id")), None
+    size = F.max("n_grams")
+    own = saved(entries.groupBy("id").agg((size - similarity.unseen(size) - F.count("*")).alias("own")), "own-grams")
+    entries, links = entries.join(small_side(own), "id").withColumn("class_id", F.col("id")), None
     for step in range(PIVOT_ROUNDS + 1):
         if step:
             entries = saved(contested(entries, "class_id", similarity), "open-entries")
         if entries.isEmpty():
             break
-        columns = entries.groupBy("gram").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", F.lit(step))).alias("pivot"))
+        columns = entries.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("own", F.xxhash64("id"), "id"))["id"].alias("pivot"))
         sized = entries.join(small_side(saved(columns, "columns")), "gram")
         if step == PIVOT_ROUNDS:
-            likely = product(sized, grams, similarity)
+            described = bases(sized, grams)
+            with_base = described.filter("id != base").select(F.col("id").alias("a"), F.col("base").alias("b"))
+            likely = product(sized, grams, similarity, described).union(pairs_of_one_base(described, similarity)).union(with_base)
         else:
             met = sized.filter("pivot != id").groupBy("id", "n_grams", "pivot").agg(F.count("*").alias("met"))
             best = met.filter(F.col("met") >= similarity.fewest_met(F.col("n_grams"))).groupBy("id").agg(F.max_by("pivot", "met").alias("b"))
@@ -281,7 +352,7 @@ def link_entries(entries: DataFrame, grams: DataFrame, similarity: Similarity) -
         links = new if links is None else links.union(new)
         classes = classes_of(links)
         found = small_side(classes.withColumnRenamed("class_id", "found"))
-        entries = entries.join(found, "id", "left").select("id", "n_grams", "gram", F.coalesce("found", "id").alias("class_id"))
+        entries = entries.join(found, "id", "left").select("id", "n_grams", "own", "gram", F.coalesce("found", "id").alias("class_id"))
     return classes if links is not None else entries.select("id", "class_id").limit(0)
 
 

@@ -297,6 +297,29 @@ def test_texts_that_differ_from_one_base_meet_without_all_pairs(spark):
     assert light & {7, 200} and len(light) < 60
 
 
+def test_near_copies_are_compared_by_their_changes(spark, monkeypatch):
+    """Made-up texts: 150 copies of one text with up to eight changed words, some of which several copies share."""
+    rng, texts = np.random.default_rng(5), []
+    for i in range(150):
+        words = [f"w{k}" for k in range(100)]
+        for at in rng.choice(100, i % 9, replace=False):
+            words[at] = f"own{i}-{at}" if i % 4 else f"shared{at}"
+        if i > 120:
+            words = texts[i - 60].split() + [f"end{i}"]
+        texts.append(" ".join(words))
+    sets = [set(zip(*(t.split()[k:] for k in range(4)))) for t in texts]
+    least = list(range(150))
+    links = [(a, b) for a, b in combinations(range(150), 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in range(10):
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    compared, linked = [], ngram_join.linked
+    monkeypatch.setattr(ngram_join, "linked", lambda likely, *rest: compared.append(likely.count()) or linked(likely, *rest))
+    found = ngram_join.link_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING"), ngram_join.Similarity(4, 85)).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(least)) and len(set(least)) > 20
+    assert sum(compared) < 150 * 149 / 2 / 10
+
+
 def test_long_sets_that_meet_few_others_are_not_moved_whole(spark, monkeypatch):
     """Twenty sets of 100 n-grams share one n-gram; looking at 2,000 n-grams would cost more than their 190 pairs."""
     tested, heavy_sets = [], ngram_join.heavy_sets
