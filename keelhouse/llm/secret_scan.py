@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelhouse.llm.spans import Rule, masked, with_spans
+from keelhouse.llm.texts import saved, small_side
 
 LONG_VALUE = lambda value: F.length(value) >= 12
 
@@ -115,7 +116,8 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "
     """
     indexed = [r for r in rules if trigram_query(r.pattern)]
     trigrams = sorted({t for r in indexed for alternatives in trigram_query(r.pattern) for one in alternatives for t in one})
-    found = candidates(trigram_postings(docs, trigrams, id_col, text_col, block_rows), indexed)
+    # Few documents are candidates. They are stored first, so that their short list is sent to the texts, not the texts moved.
+    found = small_side(saved(candidates(trigram_postings(docs, trigrams, id_col, text_col, block_rows), indexed), "secret-candidates"))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.struct(*docs.columns).alias("row")).join(found, "id", "left")
     meets = {r.kind: F.col("id").isNull() | F.array_contains("kinds", r.kind) for r in indexed}
     return with_spans(texts, rules, "text", meets).select(F.col("id").alias(id_col), F.col("text").alias(text_col), "spans", "row")

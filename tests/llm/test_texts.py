@@ -297,6 +297,20 @@ def test_texts_that_differ_from_one_base_meet_without_all_pairs(spark):
     assert light & {7, 200} and len(light) < 60
 
 
+def test_texts_are_not_moved_to_meet_their_secrets(spark):
+    """A made-up token in one of many texts; joins are only broadcast where the code asks for it."""
+    docs = spark.createDataFrame([(i, "token = abcdefghijkl123" if i == 7 else f"text {i}") for i in range(50)], "doc_id LONG, text STRING")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        clean = secret_scan.without_secrets(docs)
+        plan = clean._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {r.doc_id for r in clean.collect() if "<ASSIGN>" in r.text} == {7}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_near_copies_are_compared_by_their_changes(spark, monkeypatch):
     """Made-up texts: 150 copies of one text with up to eight changed words, some of which several copies share."""
     rng, texts = np.random.default_rng(5), []
