@@ -6,7 +6,9 @@ The join is a blocked product of the sparse document by n-gram matrix with itsel
 2. All sets list their n-grams in one order, those that many texts share last. Two linked sets differ in so few n-grams
    that the first ones of each, as many as its size tells, must meet. Only these columns of a row are multiplied.
 3. A column with many rows is dealt into blocks. The product counts the n-grams that two rows share; pairs whose count
-   is below the bound their sizes give are discarded, and the others get their exact overlap from the whole sets.
+   is below the bound their sizes give are discarded.
+4. A sketch of each set, a tenth of its size, bounds the overlap of the pairs that are left. Only the sets of pairs that
+   may still link are read whole, for their exact overlap.
 
 A group of near copies is compared with a few of its members first, not pair by pair. What remains are pairs of
 different classes that share one of the n-grams. Of two near copies of one text, only what each changed in it is compared;
@@ -15,10 +17,12 @@ all other pairs are compared by their n-grams, so no link between classes is mis
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +44,9 @@ SHORT_COLUMN = 16
 # N-grams taken beyond those that must meet once. Linked sets then meet so many times more, and chance repeats rarely do.
 EXTRA_GRAMS = 4
 PIVOT_ROUNDS = 1
+# Bits of the table that tells which n-grams several sets hold: so many for each of them, up to a fixed size (16 MB).
+BITS_PER_COLUMN = 16
+MOST_BITS = 1 << 27
 
 
 @dataclass(frozen=True)
@@ -73,6 +80,22 @@ def text_grams(text: bytes | None, words: int) -> np.ndarray:
     return grams[np.append(True, grams[1:] != grams[:-1])] if len(grams) else grams
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """One bit for each of 4 to 8 places per n-gram: whether any n-gram of the set falls there."""
+    places = 1 << max(6, (4 * len(grams) - 1).bit_length())
+    taken = np.zeros(places, bool)
+    taken[grams & np.uint64(places - 1)] = True
+    return np.packbits(taken, bitorder="little").tobytes()
+
+
+def most_overlap(a: bytes, b: bytes, size_a: int, size_b: int) -> int:
+    """The most n-grams that sets with these sketches and sizes can share: each place that one of them leaves free costs the other one."""
+    width = min(len(a), len(b))
+    # The places of a longer sketch are those of a shorter one, several times over.
+    a, b = (np.bitwise_or.reduce(np.frombuffer(x, np.uint8).reshape(-1, width)) for x in (a, b))
+    return min(size_a - int(np.bitwise_count(a & ~b).sum()), size_b - int(np.bitwise_count(b & ~a).sum()))
+
+
 def common_grams(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that many texts share, sorted, and the magnitude (log2) of each one's count.
 
@@ -108,7 +131,7 @@ def common_grams(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
 
 
 def profiles_of(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """Per text: set size, a 128-bit key of the set, and the n-grams that the product takes."""
+    """Per text: set size, a 128-bit key of the set, the n-grams that the product takes, and the set's sketch."""
     shared = docs.sparkSession.sparkContext.broadcast(common_grams(docs, similarity, id_col, text_col))
 
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
@@ -119,11 +142,11 @@ def profiles_of(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
             if size and len(common):
                 at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
                 first = grams[np.argsort(np.where(common[at] == grams, magnitude[at], 0), kind="stable")]
-            yield key, size, name, first[: size - similarity.unseen(size)].view(np.int64) if size else first.view(np.int64)
+            yield key, size, name, first[: size - similarity.unseen(size)].view(np.int64) if size else first.view(np.int64), sketch(grams)
 
     schema = T.StructType([
         T.StructField("id", id_type(docs, id_col)), T.StructField("n_grams", T.LongType()), T.StructField("set_key", T.BinaryType()),
-        T.StructField("first_grams", T.ArrayType(T.LongType())),
+        T.StructField("first_grams", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType()),
     ])
     return map_texts(docs, id_col, text_col, schema, rows)
 
@@ -148,16 +171,48 @@ def single_rows(texts: DataFrame, id_col: str) -> DataFrame:
     return texts.join(repeated, id_col, "left_anti").union(texts.join(repeated, id_col, "left_semi").distinct())
 
 
-def contested(rows: DataFrame, owner: str, similarity: Similarity) -> DataFrame:
-    """The matrix entries of columns that different owners share, of the sets that have enough of them for a link.
-
-    Columns are summed up before they are shuffled, and a long one may be split among tasks when it is joined back. Most
-    columns belong to one set, so the few entries that are left are stored, not looked up among all a second time.
-    """
+def shared_columns(rows: DataFrame, owner: str) -> DataFrame:
+    """The columns (gram) in which different owners have entries. They are summed up before they are shuffled."""
     # Each set enters a column once, so while sets own themselves a count tells as much as the owners do.
     several = F.count("*") > 1 if owner == "id" else F.min(owner) != F.max(owner)
-    columns = rows.groupBy("gram").agg(several.alias("several")).filter("several").select("gram")
-    shared = saved(rows.join(small_side(saved(columns, "shared-columns")), "gram"), "column-entries")
+    return saved(rows.groupBy("gram").agg(several.alias("several")).filter("several").select("gram"), "shared-columns")
+
+
+def likely_entries(sets: DataFrame, columns: DataFrame, similarity: Similarity) -> DataFrame:
+    """The matrix entries (id, n_grams, gram) of ``sets`` in ``columns``, and a few others.
+
+    Most columns belong to one set. A table of bits, whose size is bounded, tells nearly all of them, so their entries are
+    not moved to be looked up. So are those of sets with too few others for a link.
+    """
+    bits = min(MOST_BITS, 1 << max(6, (BITS_PER_COLUMN * columns.count()).bit_length()))
+    words = columns.groupBy(F.expr(f"shiftright(gram & {bits - 1}L, 6)").alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(gram & 63 AS INT)))").alias("bits")).toArrow()
+    held = np.zeros(bits // 64, np.uint64)
+    held[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    shared = sets.sparkSession.sparkContext.broadcast(held)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = shared.value
+        for batch in batches:
+            grams = batch["first_grams"].flatten().to_numpy()
+            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["first_grams"]).to_numpy())
+            place = grams.view(np.uint64) & np.uint64(bits - 1)
+            hit = held[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
+            enough = np.bincount(row[hit], minlength=batch.num_rows) >= batch["fewest"].to_numpy()
+            hit &= enough[row]
+            at = pa.array(row[hit])
+            yield pa.RecordBatch.from_arrays([batch["id"].take(at), batch["n_grams"].take(at), pa.array(grams[hit])], ["id", "n_grams", "gram"])
+
+    schema = T.StructType([sets.schema["id"], T.StructField("n_grams", T.LongType()), T.StructField("gram", T.LongType())])
+    return sets.select("id", "n_grams", "first_grams", similarity.fewest_met(F.col("n_grams")).alias("fewest")).mapInArrow(entries, schema)
+
+
+def contested(rows: DataFrame, columns: DataFrame, similarity: Similarity) -> DataFrame:
+    """The matrix entries in ``columns``, which different owners share, of the sets that have enough of them for a link.
+
+    A long column may be split among tasks when it is joined. The few entries that are left are stored, not looked up a
+    second time.
+    """
+    shared = saved(rows.join(small_side(columns), "gram"), "column-entries")
     met = shared.groupBy("id", "n_grams").agg(F.count("*").alias("met")).filter(F.col("met") >= similarity.fewest_met(F.col("n_grams")))
     return shared.join(small_side(saved(met.select("id").distinct(), "open-sets")), "id", "left_semi")
 
@@ -264,13 +319,27 @@ def product(entries: DataFrame, grams: DataFrame, similarity: Similarity, descri
     return counted.filter(similarity.enough(most, F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
-def linked(likely: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose exact overlap links them. Only the sets of these pairs are moved."""
-    likely = small_side(saved(likely, "likely-pairs"))
-    sets = [
-        grams.join(small_side(saved(likely.select(F.col(x).alias("id")).distinct(), "paired-sets")), "id", "left_semi")
-        .select(F.col("id").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab"
-    ]
+def may_link(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (a, b) whose sketches do not rule a link out."""
+    ids = small_side(saved(pairs.select(F.col("b").alias("id")).distinct(), "paired-sets"))
+    first, second = (rows.select(F.col("id").alias(x), F.col("n_grams").alias(f"size_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+                     for x, rows in (("a", sketches), ("b", sketches.join(ids, "id", "left_semi"))))
+    both = pairs.join(first, "a").join(second, "b").filter(similarity.sizes_fit(F.col("size_a"), F.col("size_b")))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [batch[f"size_{x}"].to_pylist() for x in "ab"]
+            most = map(most_overlap, *(batch[f"sketch_{x}"].to_pylist() for x in "ab"), *sizes)
+            yield batch.select(["a", "b"]).filter(pa.array([similarity.enough(*x) for x in zip(most, *sizes)], pa.bool_()))
+
+    return both.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(likely, pairs.select("a", "b").schema).distinct()
+
+
+def linked(likely: DataFrame, sketches: DataFrame, sets_of: Callable[[DataFrame], DataFrame], similarity: Similarity) -> DataFrame:
+    """The pairs whose exact overlap links them. Only the sets that sketches leave in question are read and moved."""
+    likely = small_side(saved(may_link(small_side(saved(likely, "likely-pairs")), sketches, similarity), "open-pairs"))
+    grams = sets_of(likely.select(F.explode(F.array("a", "b")).alias("id")))
+    sets = [grams.select(F.col("id").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab"]
     size_a, size_b = F.size("grams_a"), F.size("grams_b")
     both = likely.join(sets[0], "a").join(sets[1], "b").filter(similarity.sizes_fit(size_a, size_b))
     return both.filter(similarity.enough(F.size(F.array_intersect("grams_a", "grams_b")), size_a, size_b)).select("a", "b")
@@ -310,11 +379,15 @@ def link_texts(docs: DataFrame, similarity: Similarity = Similarity(), id_col: s
     repeated = small_side(saved(copies.filter("n > 1").select("set_key", F.col("id").alias("first")), "repeated-sets"))
     # Copies are left out; rows that repeat an id and its text only raise the counts that bound its pairs.
     different = sets.join(repeated, "set_key", "left").filter("first IS NULL OR first = id")
-    entries = different.select("id", "n_grams", F.explode("first_grams").alias("gram"))
-    entries = saved(contested(entries, "id", similarity), "shared-entries")
-    members = small_side(saved(entries.select(F.col("id").alias(id_col)).distinct(), "entry-members"))
-    grams = saved(gram_sets(single_rows(texts.select(id_col, text_col), id_col).join(members, id_col, "left_semi"), similarity, id_col, text_col), "member-grams")
-    classes = link_entries(entries, grams, similarity)
+    columns = shared_columns(different.select("id", F.explode("first_grams").alias("gram")), "id")
+    entries = saved(contested(likely_entries(different, columns, similarity), columns, similarity), "shared-entries")
+    single = single_rows(texts.select(id_col, text_col), id_col)
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        chosen = small_side(saved(ids.select(F.col("id").alias(id_col)).distinct(), "chosen-sets"))
+        return saved(gram_sets(single.join(chosen, id_col, "left_semi"), similarity, id_col, text_col), "gram-sets")
+
+    classes = link_entries(entries, sets.select("id", "n_grams", "sketch"), sets_of, similarity)
 
     # From sets back to texts: every copy of a set takes the class of the set's first text.
     of_set = copies.join(classes, "id", "left").select("set_key", "id", "n", F.coalesce("class_id", "id").alias("class_id"))
@@ -323,9 +396,11 @@ def link_texts(docs: DataFrame, similarity: Similarity = Similarity(), id_col: s
     return out.select(F.col("id").alias(id_col), "n_grams", F.when(F.col("id").isNotNull(), F.coalesce("class_id", "id")).alias("class_id"))
 
 
-def link_entries(entries: DataFrame, grams: DataFrame, similarity: Similarity) -> DataFrame:
+def link_entries(entries: DataFrame, sketches: DataFrame, sets_of: Callable[[DataFrame], DataFrame], similarity: Similarity) -> DataFrame:
     """Classes of the sets whose matrix entries (id, n_grams, gram) are given: per linked id its class.
 
+    ``sketches`` has a row (id, n_grams, sketch) per set; ``sets_of`` reads the whole sets (id, grams) of some ids.
+
     Each column names as pivot the set with the fewest n-grams of its own: of near copies, the one least edited. First every
     set is compared with the pivot it meets most often, which joins most of a large group at little cost. Then all remaining
     pairs of different classes are compared.
@@ -335,12 +410,14 @@ def link_entries(entries: DataFrame, grams: DataFrame, similarity: Similarity) -
     entries, links = entries.join(small_side(own), "id").withColumn("class_id", F.col("id")), None
     for step in range(PIVOT_ROUNDS + 1):
         if step:
-            entries = saved(contested(entries, "class_id", similarity), "open-entries")
+            entries = saved(contested(entries, shared_columns(entries, "class_id"), similarity), "open-entries")
         if entries.isEmpty():
             break
         columns = entries.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("own", F.xxhash64("id"), "id"))["id"].alias("pivot"))
         sized = entries.join(small_side(saved(columns, "columns")), "gram")
         if step == PIVOT_ROUNDS:
+            # Only sets in long columns are described by others, or tested for n-grams of their own.
+            grams = sets_of(sized.filter(F.col("n") > SHORT_COLUMN).select("id"))
             described = bases(sized, grams)
             with_base = described.filter("id != base").select(F.col("id").alias("a"), F.col("base").alias("b"))
             likely = product(sized, grams, similarity, described).union(pairs_of_one_base(described, similarity)).union(with_base)
@@ -348,7 +425,7 @@ def link_entries(entries: DataFrame, grams: DataFrame, similarity: Similarity) -
             met = sized.filter("pivot != id").groupBy("id", "n_grams", "pivot").agg(F.count("*").alias("met"))
             best = met.filter(F.col("met") >= similarity.fewest_met(F.col("n_grams"))).groupBy("id").agg(F.max_by("pivot", "met").alias("b"))
             likely = best.select(F.col("id").alias("a"), "b")
-        new = saved(linked(likely, grams, similarity), "links")
+        new = saved(linked(likely, sketches, sets_of, similarity), "links")
         links = new if links is None else links.union(new)
         classes = classes_of(links)
         found = small_side(classes.withColumnRenamed("class_id", "found"))

@@ -344,6 +344,29 @@ def test_long_sets_that_meet_few_others_are_not_moved_whole(spark, monkeypatch):
     assert tested == [0]
 
 
+def test_texts_that_share_a_passage_are_not_read_whole(spark, monkeypatch):
+    """Made-up texts: ten pairs that share a sixth of their words, and one pair that links."""
+    passage = [" ".join(f"p{i}-{k}" for k in range(20)) for i in range(10)]
+    texts = [f"{passage[i // 2]} {' '.join(f'own{i}-{k}' for k in range(100))}" for i in range(20)]
+    texts.append(texts[3] + " end")
+    read, gram_sets = [], ngram_join.gram_sets
+    monkeypatch.setattr(ngram_join, "gram_sets", lambda docs, *rest: read.extend(r.doc_id for r in docs.collect()) or gram_sets(docs, *rest))
+    found = ngram_join.link_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING"), ngram_join.Similarity(4, 85)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: 3 if i == 20 else i for i in range(21)}
+    assert set(read) == {3, 20}
+
+
+def test_sketches_never_rule_out_what_sets_share():
+    """Random sets of like sizes: the bound is never below the true overlap, and close to it."""
+    random = np.random.default_rng(4)
+    for size in [1, 2, 15, 16, 17, 250, 256, 257, 3000]:
+        for share in (0, 0.5, 0.9, 1):
+            both = random.integers(0, 2**63, int(size * share), np.uint64)
+            a, b = (np.unique(np.concatenate([both, random.integers(0, 2**63, n - len(both), np.uint64)])) for n in (size, size + size // 8))
+            most = ngram_join.most_overlap(ngram_join.sketch(a), ngram_join.sketch(b), len(a), len(b))
+            assert len(both) <= most <= len(both) + 6 + 0.35 * (size - len(both))
+
+
 def test_an_id_with_several_texts_links_where_any_does(spark):
     """Made-up texts; id 3 stands for two of them, one of which is repeated."""
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
