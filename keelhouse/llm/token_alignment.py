@@ -29,11 +29,14 @@ from keelhouse.llm.texts import id_type, saved
 
 # A space between two visible characters: no token of either tokenizer reaches across its start.
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
-ODD_SPACE = re.compile(r"\s |^\s| \s|\s\Z")
+# White space next to a space or at an edge of the text. It starts with the one class, so a search skips all other characters.
+ODD_SPACE = re.compile(r"\s(?: |\Z|(?<=\A\s)|(?<= \s))")
 MARK = "▁"
 # Bytes of text aligned together, and ends merged per piece.
 BATCH_BYTES = 4_000_000
 PIECE = 1 << 16
+# Words that the piece model encodes at a time: its work per word grows with the length of the text.
+ENCODED_AT_ONCE = 64
 # Groups with more links are counted by their different ids.
 LARGE_GROUP = 1 << 16
 
@@ -70,7 +73,8 @@ class Tokenizers:
     def align(self, words: list[str]) -> Aligned | None:
         """Encode words as one text and group their tokens; None if a tokenizer does not give its bytes back."""
         text = " ".join(words)
-        a, b = encode_text(self.encoding, " " + text).astype(np.int64), self.model.encode(text)
+        a = encode_text(self.encoding, " " + text).astype(np.int64)
+        b = [i for k in range(0, len(words), ENCODED_AT_ONCE) for i in self.model.encode(" ".join(words[k : k + ENCODED_AT_ONCE]))]
         if not b"".join(map(self.bytes_a.__getitem__, a.tolist())) == (" " + text).encode() == b"".join(map(self.bytes_b.__getitem__, b)):
             return None
         b = np.array(b, np.int64)
@@ -99,11 +103,11 @@ class Words(dict):
 
     def learn(self, texts: list[list[str]]) -> list[Aligned]:
         """Give each new word of some texts a place, and return what was aligned, in the order of the places."""
-        new = list({w for words in texts for w in words}.difference(self))
+        new = set().union(*texts).difference(self)
         self.characters += sum(map(len, new))
         # Words with white space at an edge, or with the mark that stands for a space, are encoded on their own.
         apart = [w for w in new if MARK in w or w != w.strip()]
-        return [*self._learn([w for w in new if not (MARK in w or w != w.strip())]), *(f for w in apart for f in self._learn([w]))]
+        return [*self._learn(list(new.difference(apart))), *(f for w in apart for f in self._learn([w]))]
 
     def _learn(self, words: list[str]) -> list[Aligned]:
         found = self.tokenizers.align(words) if words else None

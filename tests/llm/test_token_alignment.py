@@ -91,3 +91,24 @@ def test_large_groups_are_counted_by_their_different_ids(monkeypatch):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id LONG, text STRING")
     assert token_alignment.align_documents(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")).count() == 0
+
+
+def test_the_piece_model_never_gets_all_words_as_one_text():
+    """Made-up words: they are encoded a few at a time, with the tokens that they have in one long text."""
+    import sentencepiece
+
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        ranks, special = token_alignment.byte_ranks(file.read())
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
+        tokenizers = token_alignment.Tokenizers(ranks, special, file.read())
+    words, lengths, model = [f"word{i}-é" for i in range(5000)], [], tokenizers.model
+
+    class Watched:
+        def encode(self, text):
+            lengths.append(len(text))
+            return model.encode(text)
+
+    tokenizers.model = Watched()
+    found = tokenizers.align(words)
+    assert found.b.tolist() == sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model")).encode(" ".join(words))
+    assert max(lengths) < 1000
